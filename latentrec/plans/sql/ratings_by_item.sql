@@ -1,0 +1,7 @@
+WITH v AS (
+  SELECT user_id, item_id, rating, ts FROM ratings
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL AND isfinite(rating)
+)
+SELECT item_id, CAST(count(*) AS BIGINT) AS n,
+       list_sort(list({'user_id': user_id, 'rating': rating})) AS ratings
+FROM v GROUP BY item_id

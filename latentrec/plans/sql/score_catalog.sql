@@ -1,0 +1,3 @@
+WITH t AS (SELECT DISTINCT user_id FROM target_users WHERE user_id IS NOT NULL)
+SELECT t.user_id, p.item_id, list_dot_product(u.features, p.features) AS score
+FROM t JOIN user_factors u ON t.user_id = u.user_id CROSS JOIN item_factors p

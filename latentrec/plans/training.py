@@ -297,7 +297,7 @@ def model_quality_vs_baseline(spark: SparkSession, folder: str, rank: int = 5, r
     )
 
 
-def planted_recovery_frame(planted: DataFrame, rank: int = 3, reg: float = 1e-4, iterations: int = 30,
+def planted_recovery_frame(planted: DataFrame, rank: int = 3, reg: float = 0.01, iterations: int = 10,
                            min_train_rows: int = 5) -> DataFrame:
     """Train a rank-``rank`` model on the train split of ``planted(user_id, item_id,
     rating, ts)`` and score test rows whose user and item each have at least

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.columns import hashed_vector, time_bucket_col
 from latentrec.operators import scoring
-from latentrec.operators.catalog import score_all_items, top_k_items, top_k_per_user
+from latentrec.operators.catalog import approximate_top_k_items, score_all_items, top_k_items, top_k_per_user
 from latentrec.operators.factors import (
     merge_factors,
     normal_equation_sums,
@@ -169,6 +169,14 @@ def top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> Data
     return top.where(F.col("position") <= n).select("user_id", "position", "item_id", "score")
 
 
+def approx_top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Per requesting user, n high-scoring items from a cluster-pruned search that scores
+    only the most promising part of the catalogue; scores are exact u.p."""
+    m = load_saved_model(spark, folder)
+    top = approximate_top_k_items(_requesting_users(spark, folder, m), _item_vectors(m), n)
+    return top.select("user_id", "item_id", "score")
+
+
 def top_n_unrated_with_titles(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per requesting user, the n best catalogue movies with a vector that the user has no
     ratings row for, with titles.

@@ -12,6 +12,8 @@ in Arrow batches, where NumPy solves a whole batch at once.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +39,17 @@ def feature_columns(rank: int, prefix: str = "f") -> list[str]:
 
 def spread_features(vector: Column | str, rank: int, prefix: str = "f") -> list[Column]:
     """One scalar column per vector element, so the aggregates below read plain doubles."""
-    vector = F.col(vector) if isinstance(vector, str) else vector
+    if isinstance(vector, str):
+        return list(_spread_named(vector, rank, prefix))
     return [vector.getItem(d).alias(name) for d, name in enumerate(feature_columns(rank, prefix))]
 
 
+@lru_cache(maxsize=64)
+def _spread_named(vector: str, rank: int, prefix: str) -> tuple[Column, ...]:
+    v = F.col(vector)
+    return tuple(v.getItem(d).alias(name) for d, name in enumerate(feature_columns(rank, prefix)))
+
+
 def gram_names(rank: int) -> list[str]:
     return [f"g{i}" for i in range(len(upper_triangle_pairs(rank)))]
 
@@ -51,18 +60,31 @@ def rhs_names(rank: int) -> list[str]:
 
 def normal_equation_sums(rank: int, rating: str = "rating", prefix: str = "f") -> list[Column]:
     """Aggregates over rows holding ``rating`` and scalar vector columns ``f0..f{rank-1}``:
-    the row count, the upper triangle of sum y y^T (row-major) and sum rating * y."""
+    the row count, the upper triangle of sum y y^T (row-major) and sum rating * y.
+
+    The expressions are unresolved, so they are built once per rank and reused by every
+    half-step instead of being rebuilt column by column."""
+    return list(_normal_equation_sums(rank, rating, prefix))
+
+
+@lru_cache(maxsize=64)
+def _normal_equation_sums(rank: int, rating: str, prefix: str) -> tuple[Column, ...]:
     f = [F.col(c) for c in feature_columns(rank, prefix)]
     r = F.col(rating)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(f[a] * f[b]).alias(name) for (a, b), name in zip(upper_triangle_pairs(rank), gram_names(rank))]
     aggs += [F.sum(r * f[d]).alias(name) for d, name in enumerate(rhs_names(rank))]
-    return aggs
+    return tuple(aggs)
 
 
 def combine_sums(rank: int) -> list[Column]:
     """Re-aggregate partial normal-equation sums (the second level of a salted sum)."""
-    return [F.sum("n").alias("n")] + [F.sum(c).alias(c) for c in gram_names(rank) + rhs_names(rank)]
+    return list(_combine_sums(rank))
+
+
+@lru_cache(maxsize=64)
+def _combine_sums(rank: int) -> tuple[Column, ...]:
+    return tuple([F.sum("n").alias("n")] + [F.sum(c).alias(c) for c in gram_names(rank) + rhs_names(rank)])
 
 
 def pack_normal_equations(sums: DataFrame, key: str, rank: int, reg: float) -> DataFrame:

@@ -16,8 +16,9 @@ by a deterministic salt. A half-step then runs as:
   clustered by the fixed id, so the rating rows themselves never move for the join; the
   joined rows are re-clustered by (solved id, salt), summed there and summed again per id.
 
-Every half-step's result is materialised (a reliable checkpoint when a checkpoint folder
-is configured), keeping plans and recovery bounded across iterations.
+Half-step results are cut from their lineage by a reliable checkpoint every second
+iteration and at the end (see :mod:`latentrec.plans.lineage`), keeping plans and recovery
+bounded across iterations.
 """
 
 from __future__ import annotations
@@ -179,14 +180,15 @@ def train_als(
     items = materialize(items)
     users = None
     for it in range(start_iteration, iterations + 1):
-        users = materialize(layout.half_step("user", items, rank, reg, broadcast_bytes))
+        last = it == iterations
+        users = materialize(layout.half_step("user", items, rank, reg, broadcast_bytes), final=last)
         if on_half_step:
             on_half_step(it, "user", users, items)
-        items = materialize(layout.half_step("item", users, rank, reg, broadcast_bytes))
+        items = materialize(layout.half_step("item", users, rank, reg, broadcast_bytes), final=last)
         if on_half_step:
             on_half_step(it, "item", users, items)
     if users is None:
-        users = materialize(layout.half_step("user", items, rank, reg, broadcast_bytes))
+        users = materialize(layout.half_step("user", items, rank, reg, broadcast_bytes), final=True)
     return ALSModel(users, items, rank, reg, iterations, seed, layout.n_entities["user"], layout.n_entities["item"])
 
 

@@ -98,6 +98,9 @@ class RatingLayout:
             side: materialize.persist(hot_keys(self.counts[side], KEYS[side], self.n_rows, self.partitions))
             for side in ("user", "item")
         }
+        # A side without hot ids is clustered by the id alone; Spark then knows the cached
+        # copy is partitioned by it and aggregates per id without another shuffle.
+        self.salted = {side: self.hot[side].limit(1).count() > 0 for side in ("user", "item")}
         self.base = (
             base.join(F.broadcast(self.hot["user"].withColumnRenamed("n_salt", "nu")), "user_id", "left")
             .join(F.broadcast(self.hot["item"].withColumnRenamed("n_salt", "ni")), "item_id", "left")
@@ -114,10 +117,14 @@ class RatingLayout:
     def ids(self, side: str) -> DataFrame:
         return self.counts[side].select(F.col(KEYS[side]).alias("id"))
 
+    def cluster_keys(self, side: str) -> list[str]:
+        return [KEYS[side], SALTS[side]] if self.salted[side] else [KEYS[side]]
+
     def copy(self, side: str) -> DataFrame:
-        """Ratings hash-clustered by (id, salt) of ``side``; built and cached on first use."""
+        """Ratings hash-clustered by the id (and salt, if the side has hot ids) of ``side``;
+        built and cached on first use."""
         if side not in self._copies:
-            c = self.base.repartition(self.partitions, KEYS[side], SALTS[side])
+            c = self.base.repartition(self.partitions, *self.cluster_keys(side))
             c = self.materialize.persist(c)
             c.count()
             self._copies[side] = c
@@ -126,16 +133,22 @@ class RatingLayout:
     def normal_equation_sums(self, side: str, fixed: DataFrame, rank: int, broadcast_bytes: int | None = None) -> DataFrame:
         """Per-entity sums for ``side`` with the other side's ``fixed(id, features)``."""
         x, other = KEYS[side], OTHER[side]
-        y, ysalt, xsalt = KEYS[other], SALTS[other], SALTS[side]
+        y, ysalt = KEYS[other], SALTS[other]
         vecs = fixed.select(F.col("id").alias(y), "features")
         if fits_broadcast(self.n_entities[other], rank, broadcast_bytes):
             joined = self.copy(side).join(F.broadcast(vecs), y)
             spread = joined.select(x, "rating", *spread_features("features", rank))
             return spread.groupBy(x).agg(*normal_equation_sums(rank))
-        expanded = expand_by_salt(vecs, y, self.hot[other]).withColumnRenamed("salt", ysalt)
-        joined = self.copy(other).join(expanded.hint("shuffle_hash"), [y, ysalt])
-        spread = joined.select(x, xsalt, "rating", *spread_features("features", rank))
-        partial = spread.repartition(self.partitions, x, xsalt).groupBy(x, xsalt).agg(*normal_equation_sums(rank))
+        if self.salted[other]:
+            expanded = expand_by_salt(vecs, y, self.hot[other]).withColumnRenamed("salt", ysalt)
+            joined = self.copy(other).join(expanded.hint("shuffle_hash"), [y, ysalt])
+        else:
+            joined = self.copy(other).join(vecs.hint("shuffle_hash"), y)
+        keys = self.cluster_keys(side)
+        spread = joined.select(*keys, "rating", *spread_features("features", rank))
+        partial = spread.repartition(self.partitions, *keys).groupBy(*keys).agg(*normal_equation_sums(rank))
+        if not self.salted[side]:
+            return partial
         return partial.groupBy(x).agg(*combine_sums(rank))
 
     def half_step(self, side: str, fixed: DataFrame, rank: int, reg: float, broadcast_bytes: int | None = None) -> DataFrame:

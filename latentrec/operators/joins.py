@@ -9,8 +9,6 @@ several partitions by a deterministic salt, and their vectors are copied to each
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,5 +98,12 @@ def attach_vectors(
     return salted.join(expanded, [key, "salt"], how).drop("salt")
 
 
-def ceil_div(a: int, b: int) -> int:
-    return int(math.ceil(a / b))
+def join_small(rows: DataFrame, small: DataFrame, on, how: str = "inner", row_bytes: int = 64,
+               broadcast_bytes: int | None = None) -> DataFrame:
+    """Join ``small`` to ``rows``, broadcasting it only when its exact row count times
+    ``row_bytes`` fits the broadcast limit; otherwise a shuffle join, where adaptive
+    execution splits skewed partitions of ``rows``."""
+    limit = DEFAULT_BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
+    if small.count() * row_bytes <= limit:
+        return rows.join(F.broadcast(small), on, how)
+    return rows.join(small, on, how)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from latentrec.functions.columns import SPLIT_NAMES, valid_rating_row
+from latentrec.operators.joins import join_small
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def unseen_ids_in_holdout(split_rows: DataFrame) -> DataFrame:
     held = split_rows.where(F.col("split") != "train")
     tu = train.select("user_id").distinct().withColumn("_su", F.lit(True))
     ti = train.select("item_id").distinct().withColumn("_si", F.lit(True))
-    flagged = held.join(tu, "user_id", "left").join(ti, "item_id", "left")
+    flagged = join_small(join_small(held, tu, "user_id", "left"), ti, "item_id", "left")
     return flagged.select(
         "split", "user_id", "item_id", "rating", "ts",
         F.col("_su").isNull().alias("unseen_user"),
@@ -200,9 +201,8 @@ def baseline_predictor_error(split_rows: DataFrame) -> DataFrame:
     scored = (
         held.withColumn("_one", F.lit(1))
         .join(F.broadcast(g.withColumn("_one", F.lit(1))), "_one")
-        .join(um, "user_id", "left")
-        .join(im, "item_id", "left")
     )
+    scored = join_small(join_small(scored, um, "user_id", "left"), im, "item_id", "left")
 
     def sq(pred):
         return F.pow(F.col("rating") - pred, 2)

@@ -24,7 +24,7 @@ from latentrec.operators.factors import (
     solve_from_sums,
     spread_features,
 )
-from latentrec.operators.joins import attach_vectors, fits_broadcast
+from latentrec.operators.joins import attach_vectors, fits_broadcast, join_small
 from latentrec.sources.sinks import fresh_output_path, write_table
 from latentrec.sources.tables import (
     read_factors,
@@ -189,14 +189,11 @@ def top_n_unrated_with_titles(spark: SparkSession, folder: str, n: int = 10) ->
     movies = read_movies(spark, folder).select("item_id", "title")
     candidates = _item_vectors(m).join(movies.select("item_id"), "item_id")
     users = _requesting_users(spark, folder, m)
-    rated = (
-        read_table(spark, folder, "ratings")
-        .select("user_id", "item_id")
-        .where(F.col("item_id").isNotNull())
-        .join(F.broadcast(users.select("user_id")), "user_id")
-        .join(candidates.select("item_id"), "item_id", "left_semi")
-        .distinct()
-    )
+    raw = read_table(spark, folder, "ratings").select("user_id", "item_id").where(F.col("item_id").isNotNull())
+    rated = join_small(
+        join_small(raw, users.select("user_id"), "user_id", "left_semi", row_bytes=16),
+        candidates.select("item_id"), "item_id", "left_semi", row_bytes=16,
+    ).distinct()
     n_rated = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
     users = users.join(n_rated, "user_id", "left").withColumn("n_rated", F.coalesce("n_rated", F.lit(0)))
     partial = top_k_items(users, candidates, m.rank, n, extra_k="n_rated")

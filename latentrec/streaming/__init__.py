@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving ratings and raw rating lines."""

@@ -90,3 +90,38 @@ def test_write_then_read_round_trip(spark, scratch_dir):
         write_ratings(df, out)
     write_ratings(df, out, mode="append")
     assert L.valid_lines(L.read_text_lines(spark, out)).count() == 2 * len(rows)
+
+
+def test_export_nested_slices_writes_crlf_outputs(spark, data_dir, scratch_dir):
+    from latentrec.plans import line_ingest
+
+    folder = os.path.join(data_dir, "odd")
+    out = os.path.join(scratch_dir, "slices")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    summary = {r["slice"]: r for r in line_ingest.export_nested_slices(spark, folder, out, quarantine=quarantine).collect()}
+    assert sorted(summary) == [1, 2, 3, 4, 5]
+    counts = [summary[i]["n_rows"] for i in range(1, 6)]
+    assert counts == sorted(counts) and counts[-1] == line_ingest.read_ratings(spark, folder).count()
+    for i in range(1, 6):
+        if summary[i]["n_rows"] == 0:
+            continue
+        part_dir = os.path.join(out, f"slice={i}")
+        data = b"".join(open(os.path.join(part_dir, f), "rb").read() for f in os.listdir(part_dir) if f.startswith("part-"))
+        lines = data.split(b"\r\n")
+        assert lines[-1] == b"" and len(lines) - 1 == summary[i]["n_rows"]
+        assert not any(b"\n" in line for line in lines)
+    assert spark.read.parquet(quarantine).count() == line_ingest.quarantine_invalid_lines(
+        spark, folder, os.path.join(scratch_dir, "q2")).count()
+    with pytest.raises(Exception):
+        line_ingest.export_nested_slices(spark, folder, out, quarantine=os.path.join(scratch_dir, "q3"))
+
+
+def test_write_predictions_refuses_to_overwrite(spark, data_dir, scratch_dir):
+    from latentrec.plans import saved_model
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch_dir, "pred")
+    first = saved_model.write_predictions(spark, folder, out).count()
+    with pytest.raises(Exception):
+        saved_model.write_predictions(spark, folder, out)
+    assert saved_model.write_predictions(spark, folder, out, mode="overwrite").count() == first

@@ -199,7 +199,9 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, folder: str, outp
                                           max_files: int | None = None, window: str = "1 hour",
                                           delay: str = "1 day") -> DataFrame:
     """Ratings per event-time window; a window is emitted once the watermark (latest event
-    time minus ``delay``) passes its end, and rows older than the watermark are dropped."""
+    time minus ``delay``) passes its end, and rows older than the watermark are dropped.
+    As in any Spark stateful query, a row is judged late against the watermark reached
+    by the end of the previous micro-batch."""
     out = _paths(spark, "stream_windows", output)
     rows = ratings_stream(spark, folder, max_files).where(
         (F.col("ts") >= 0) & (F.col("ts") < F.lit(YEAR_2100))

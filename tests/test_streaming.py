@@ -81,3 +81,29 @@ def test_daily_counts_cover_valid_rows(spark, folder, scratch_dir):
     r = read_ratings_table(spark, folder)
     n_in_range = r.where("ts >= 0 and ts < 4102444800").count()
     assert sum(x["n_rows"] for x in got.collect()) == n_in_range
+
+
+def test_watermark_drops_late_rows_and_emits_closed_windows(spark, scratch_dir):
+    import time
+
+    day = 86400
+    src = os.path.join(scratch_dir, "src", "ratings.parquet")
+    schema = "user_id bigint, item_id bigint, rating double, ts bigint"
+    # Made-up arrivals, one file per micro-batch: rows on day 10, then a row on day 12, then
+    # a row from day 8. A row is judged late against the watermark of the batch before, so
+    # the day-8 row in the third batch falls behind it and is dropped.
+    batches = [
+        [(1, 1, 4.0, 10 * day + 60), (2, 1, 3.0, 10 * day + 120), (3, 2, 5.0, 10 * day + 3700)],
+        [(4, 2, 2.0, 12 * day + 60)],
+        [(5, 3, 1.0, 8 * day + 60)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.5)
+    out = S.stream_windowed_counts_with_watermark(spark, os.path.dirname(src), os.path.join(scratch_dir, "w"),
+                                                  max_files=1)
+    got = {r["window_start"]: r["n_rows"] for r in out.collect()}
+    assert 8 * day not in got
+    assert 12 * day not in got
+    assert got.get(10 * day) == 2
+    assert got.get(10 * day + 3600) == 1

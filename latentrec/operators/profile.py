@@ -82,7 +82,10 @@ def item_popularity_top_k(ratings: DataFrame, movies: DataFrame, k: int = 100) -
         "position", F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("item_id"))).cast("int")
     )
     titles = movies.select("item_id", "title")
-    return ranked.join(titles, "item_id", "left").select("position", "item_id", "n_rows", "mean_rating", "title")
+    # The ranked list holds at most k rows, so it is the side to broadcast; the catalogue
+    # stays where it is.
+    joined = titles.join(F.broadcast(ranked), "item_id", "right")
+    return joined.select("position", "item_id", "n_rows", "mean_rating", "title")
 
 
 def catalog_coverage(ratings: DataFrame, movies: DataFrame, item_factors: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ by a deterministic salt. A half-step then runs as:
   broadcast to the copy clustered by the solved id; the normal-equation sums are partially
   aggregated inside each partition, so only about one row per solved entity is shuffled;
 * otherwise: the fixed vectors (copied once per salt for hot ids) shuffle to the copy
-  clustered by the fixed id, so the rating rows themselves never move for the join; the
-  joined rows are re-clustered by (solved id, salt), summed there and summed again per id.
+  clustered by the fixed id, so the rating rows themselves never move for the join. When
+  the solved side has few ids the joined rows are summed inside each partition and only
+  partial sums shuffle; otherwise the joined rows are re-clustered by (solved id, salt),
+  summed there and summed again per id. The choice follows exact row and entity counts.
 
 Half-step results are cut from their lineage by a reliable checkpoint every second
 iteration and at the end (see :mod:`latentrec.plans.lineage`), keeping plans and recovery
@@ -29,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latentrec.functions.columns import dot, squared_norm
+from latentrec.functions.columns import dot, squared_norm, upper_triangle_pairs
 from latentrec.operators.factors import (
     combine_sums,
     init_factors,
@@ -144,6 +146,13 @@ class RatingLayout:
             joined = self.copy(other).join(expanded.hint("shuffle_hash"), [y, ysalt])
         else:
             joined = self.copy(other).join(vecs.hint("shuffle_hash"), y)
+        # Either sum inside each partition first and shuffle partial sums (at most one row per
+        # solved id per partition, the better choice when the solved side has few ids), or
+        # shuffle the joined rows to the solved id's partition and sum there.
+        sums_width = len(upper_triangle_pairs(rank)) + rank + 1
+        if self.partitions * self.n_entities[side] * sums_width <= self.n_rows * (rank + 3):
+            spread = joined.select(x, "rating", *spread_features("features", rank))
+            return spread.groupBy(x).agg(*normal_equation_sums(rank))
         keys = self.cluster_keys(side)
         spread = joined.select(*keys, "rating", *spread_features("features", rank))
         partial = spread.repartition(self.partitions, *keys).groupBy(*keys).agg(*normal_equation_sums(rank))

@@ -26,14 +26,17 @@ log = logging.getLogger(__name__)
 
 
 def read_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines table: line_id, file, line_no, value."""
     return read_table(spark, folder, "rating_lines").select("line_id", "file", "line_no", "value")
 
 
 def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-header line, unchanged."""
     return L.drop_header_lines(read_rating_lines(spark, folder)).select("line_id", "value")
 
 
 def parse_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-header line with a validity flag and its typed fields."""
     return L.parse_ratings(read_rating_lines(spark, folder)).select(
         "line_id", "is_valid", "user_id", "item_id", "rating", "ts"
     )
@@ -53,10 +56,12 @@ def quarantine_invalid_lines(spark: SparkSession, folder: str, output: str | Non
 
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of raw lines, headers and broken lines included."""
     return L.count_lines(read_rating_lines(spark, folder))
 
 
 def ingest_report_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uploaded file: lines, header lines, valid and invalid lines, CRLF or not."""
     return L.ingest_report(read_rating_lines(spark, folder))
 
 

@@ -19,15 +19,18 @@ _ROW_OVERHEAD_BYTES = 48
 
 
 def factor_table_bytes(n_rows: int, rank: int) -> int:
+    """Upper bound of the bytes a factor table of ``n_rows`` takes in memory."""
     return int(n_rows) * (8 * int(rank) + _ROW_OVERHEAD_BYTES)
 
 
 def fits_broadcast(n_rows: int, rank: int, limit_bytes: int | None = None) -> bool:
+    """True when a factor table of this size may be broadcast."""
     limit = DEFAULT_BROADCAST_BYTES if limit_bytes is None else limit_bytes
     return factor_table_bytes(n_rows, rank) <= limit
 
 
 def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, used to size hot-key salting."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

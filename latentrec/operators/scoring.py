@@ -35,6 +35,7 @@ def predict(
 
 
 def squared_error():
+    """(rating - prediction)^2."""
     return F.pow(F.col("rating") - F.col("prediction"), 2)
 
 

@@ -47,6 +47,7 @@ class SavedModel:
 
 
 def load_saved_model(spark: SparkSession, folder: str) -> SavedModel:
+    """The saved user and item vectors with their row counts and rank."""
     users = read_factors(spark, folder, "user")
     items = read_factors(spark, folder, "item")
     first = items.select(F.size("features").alias("k")).limit(1).collect()
@@ -87,10 +88,12 @@ def join_actual_predicted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_user_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, scored rows and error of the saved model per user."""
     return scoring.error_by(_predicted(spark, folder), "user_id")
 
 
 def per_item_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, scored rows and error of the saved model per item."""
     return scoring.error_by(_predicted(spark, folder), "item_id")
 
 

@@ -29,6 +29,7 @@ RANK, REG, ITERATIONS, SEED = 10, 0.01, 10, 42
 
 
 def model_predictions(model: ALSModel, rows: DataFrame, how: str = "left") -> DataFrame:
+    """Rows with the trained model's prediction (null or dropped without both vectors)."""
     return scoring.predict(rows, model.user_factors, model.item_factors, how, model.n_users, model.n_items, model.rank)
 
 
@@ -93,6 +94,7 @@ def objective_by_half_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_split(ratings: DataFrame) -> DataFrame:
+    """Add the hold-out split of each rating."""
     return ratings.withColumn("split", split_col(time_bucket_col("ts")))
 
 
@@ -105,6 +107,7 @@ def holdout_fit_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_errors(predicted: DataFrame) -> DataFrame:
+    """n_scored, n_dropped, mse and rmse per hold-out split, all three present."""
     spark = predicted.sparkSession
     per = predicted.groupBy("split").agg(*scoring.error_aggregates())
     names = spark.createDataFrame([(s,) for s in SPLIT_NAMES], "split string")
@@ -251,6 +254,7 @@ def slice_scaling_fit(spark: SparkSession, folder: str, n_slices: int = 5) -> Da
 
 
 def training_error_on(model: ALSModel, rows: DataFrame) -> DataFrame:
+    """The trained model's error summary on ``rows``."""
     return scoring.error_summary(model_predictions(model, rows))
 
 

@@ -15,10 +15,12 @@ from latentrec.functions.columns import RATING_COLUMNS, valid_rating_row
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` (stored as ``<name>.parquet``) in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -44,4 +46,5 @@ def read_target_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie catalogue: item_id, title, genres."""
     return read_table(spark, folder, "movies").select("item_id", "title", "genres")

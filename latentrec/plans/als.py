@@ -211,7 +211,11 @@ def train_als(
             on_half_step(it, "item", users, items)
     if users is None:
         users = materialize(layout.half_step("user", items, rank, reg, broadcast_bytes), final=True)
-    return ALSModel(users, items, rank, reg, iterations, seed, layout.n_entities["user"], layout.n_entities["item"])
+    model = ALSModel(users, items, rank, reg, iterations, seed, layout.n_entities["user"], layout.n_entities["item"])
+    # Release the cached inputs and intermediate vectors; the returned tables are either
+    # checkpointed or kept cached. A layout passed in belongs to the caller.
+    materialize.release(keep=(users, items))
+    return model
 
 
 def training_objective(ratings: DataFrame, users: DataFrame, items: DataFrame, reg: float, rank: int,

@@ -136,7 +136,8 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     rows = with_split(read_ratings_table(spark, folder))
     train = rows.where(F.col("split") == "train")
     valid = rows.where(F.col("split") == "validation")
-    layout = RatingLayout(train, Materializer(spark))
+    layout_cache = Materializer(spark)
+    layout = RatingLayout(train, layout_cache)
     results = []
     order = 0
     for rank in GRID_RANKS:
@@ -156,6 +157,7 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
                 n_scored, mse = scores[iters]
                 results.append((rank, float(reg), iters, n_scored, mse, order))
                 order += 1
+    layout_cache.release()
     best = min(
         (r for r in results if r[4] is not None), key=lambda r: (r[4], r[5]), default=None
     )

@@ -97,9 +97,9 @@ def pairwise_error(rows: DataFrame, predicted_pairs: DataFrame) -> DataFrame:
 
 def join_actual_predicted(rows: DataFrame, per_row_predictions: DataFrame) -> DataFrame:
     """Inner join of rating rows to per-row predictions on (user_id, item_id), many to many:
-    a pair on m rows yields m^2 rows. Each side's repeats of a pair carry the same
-    prediction, so the m^2 rows are produced by replicating each rating once per prediction
-    row of its pair rather than by a skew-prone self-join on the pair key."""
+    a pair on m rows yields m^2 rows. All prediction rows of a pair carry the same value,
+    so they are first reduced to one row per pair with their count; each rating then joins
+    that single row (a many-to-one join) and is replicated once per prediction row."""
     preds = per_row_predictions.groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("_m"), F.first("prediction").alias("prediction")
     )

@@ -158,13 +158,21 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
                 results.append((rank, float(reg), iters, n_scored, mse, order))
                 order += 1
     layout_cache.release()
-    best = min(
-        (r for r in results if r[4] is not None), key=lambda r: (r[4], r[5]), default=None
-    )
-    out = [(r[0], r[1], r[2], r[3], r[4], best is not None and r[5] == best[5]) for r in results]
+    best = best_setting([r[4] for r in results])
+    out = [(r[0], r[1], r[2], r[3], r[4], i == best) for i, r in enumerate(results)]
     return spark.createDataFrame(out, "rank int, reg double, iterations int, n_scored bigint, mse double, is_best boolean")
 
 
+def best_setting(errors: list) -> int | None:
+    """Position of the lowest error among settings listed in grid order; ties go to the
+    earliest setting, and settings without an error never win."""
+    best = None
+    for i, e in enumerate(errors):
+        if e is not None and (best is None or e < errors[best]):
+            best = i
+    return best
+
+
 def recommend_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Train on all ratings, then score every item with a vector for every requesting user
     with a vector (unranked, rated items included)."""

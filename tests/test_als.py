@@ -160,3 +160,11 @@ def test_holdout_reports_every_split(spark, data_dir):
     assert set(out) == {"train", "validation", "test"}
     assert out["train"]["n_dropped"] == 0
     assert out["train"]["mse"] < out["validation"]["mse"]
+
+
+def test_grid_best_setting_prefers_earliest_on_ties():
+    assert training.best_setting([0.5, 0.4, 0.4, 0.9]) == 1
+    assert training.best_setting([None, 0.7, 0.7]) == 1
+    assert training.best_setting([None, None]) is None
+    assert training.best_setting([0.3, 0.3, 0.3]) == 0
+    assert [(r, g, i) for r in training.GRID_RANKS for g in training.GRID_REGS for i in training.GRID_ITERATIONS][0] == (8, 0.1, 7)

@@ -91,9 +91,14 @@ class RatingLayout:
             side: materialize.persist(base.groupBy(KEYS[side]).agg(F.count(F.lit(1)).alias("n")))
             for side in ("user", "item")
         }
-        ustats = self.counts["user"].agg(F.count(F.lit(1)).alias("e"), F.sum("n").alias("t")).first()
-        self.n_entities = {"user": int(ustats["e"]), "item": int(self.counts["item"].count())}
-        self.n_rows = int(ustats["t"] or 0)
+        stats = {
+            side: self.counts[side].agg(
+                F.count(F.lit(1)).alias("e"), F.sum("n").alias("t"), F.max("n").alias("m")
+            ).first()
+            for side in ("user", "item")
+        }
+        self.n_entities = {side: int(stats[side]["e"]) for side in ("user", "item")}
+        self.n_rows = int(stats["user"]["t"] or 0)
         if self.n_rows == 0:
             raise ValueError("no valid ratings to train on")
         self.hot = {
@@ -102,7 +107,8 @@ class RatingLayout:
         }
         # A side without hot ids is clustered by the id alone; Spark then knows the cached
         # copy is partitioned by it and aggregates per id without another shuffle.
-        self.salted = {side: self.hot[side].limit(1).count() > 0 for side in ("user", "item")}
+        fair = max(1.0, self.n_rows / max(1, self.partitions))
+        self.salted = {side: float(stats[side]["m"] or 0) > fair for side in ("user", "item")}
         self.base = (
             base.join(F.broadcast(self.hot["user"].withColumnRenamed("n_salt", "nu")), "user_id", "left")
             .join(F.broadcast(self.hot["item"].withColumnRenamed("n_salt", "ni")), "item_id", "left")

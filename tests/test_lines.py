@@ -125,3 +125,21 @@ def test_write_predictions_refuses_to_overwrite(spark, data_dir, scratch_dir):
     with pytest.raises(Exception):
         saved_model.write_predictions(spark, folder, out)
     assert saved_model.write_predictions(spark, folder, out, mode="overwrite").count() == first
+
+
+def test_text_files_with_bom_mid_file_header_and_mixed_line_ends(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "upload")
+    os.makedirs(folder)
+    # Made-up uploaded files: one with CRLF ends and a repeated header, one starting with a
+    # byte-order mark before its header, one without a header.
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write(b"userId,movieId,rating,timestamp\r\n1,10,4.0,100\r\nuserId,movieId,rating,timestamp\r\n2,20,3.5,200\r\n")
+    with open(os.path.join(folder, "b.csv"), "wb") as f:
+        f.write("﻿userId,movieId,rating,timestamp\n3,30,5,300\n".encode("utf-8"))
+    with open(os.path.join(folder, "c.csv"), "wb") as f:
+        f.write(b"4,40,1.0,-13\n")
+    lines = L.read_text_lines(spark, folder)
+    valid = sorted(tuple(r)[1:] for r in L.valid_lines(lines).collect())
+    assert valid == [(1, 10, 4.0, 100), (2, 20, 3.5, 200), (3, 30, 5.0, 300), (4, 40, 1.0, -13)]
+    # Reading files strips a leading byte-order mark, so that header is recognised too.
+    assert L.quarantine_lines(lines).count() == 0

@@ -3,8 +3,9 @@
 Sources are Parquet folders (or files) read as file streams. Every query keeps its progress
 in a checkpoint location, so a stopped job restarts where it left off:
 
-* append-only outputs (typed ratings, quarantine, split routing, de-duplicated rows,
-  closed windows) go to file sinks, which commit each micro-batch exactly once;
+* append-only outputs (split routing, de-duplicated rows, closed windows) go to file
+  sinks, which commit each micro-batch exactly once; raw-line ingest parses each batch
+  once and writes both of its outputs under the batch id;
 * running state (bounds, per-item statistics, per-user sums) lives in Spark's state
   store; changed rows are appended by ``foreachBatch`` to an upsert log under a folder
   named by the batch id, so a replayed batch overwrites itself instead of duplicating,
@@ -105,20 +106,32 @@ def _complete_snapshot_writer(path: str):
 
 def stream_ingest_rating_lines(spark: SparkSession, folder: str, output: str | None = None,
                                max_files: int | None = None) -> DataFrame:
-    """Parse arriving raw lines into a typed ratings sink and a quarantine sink, each an
-    exactly-once file sink; returns the ratings sink."""
+    """Parse arriving raw lines once per micro-batch into a typed ratings sink and a
+    quarantine sink; returns the ratings sink.
+
+    Each batch is written under ``batch=<id>`` in both sinks; a batch replayed after a
+    restart overwrites its own folders, so lines are neither lost nor repeated."""
     out = _paths(spark, "stream_ingest", output)
+    ratings_path = os.path.join(out, "ratings")
+    quarantine_path = os.path.join(out, "quarantine")
     lines = _file_stream(spark, table_path(folder, "rating_lines"), LINES_SCHEMA, max_files)
-    parsed = L.parse_ratings(lines)
-    good = parsed.where("is_valid").select("line_id", "user_id", "item_id", "rating", "ts")
-    bad = parsed.where(~F.col("is_valid")).select("line_id", "value")
-    _run(good.writeStream.format("parquet").option("path", os.path.join(out, "ratings")),
-         os.path.join(out, "_checkpoints", "ratings"))
-    _run(bad.writeStream.format("parquet").option("path", os.path.join(out, "quarantine")),
-         os.path.join(out, "_checkpoints", "quarantine"))
-    return spark.read.schema(
-        "line_id bigint, user_id bigint, item_id bigint, rating double, ts bigint"
-    ).parquet(os.path.join(out, "ratings"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = L.parse_ratings(batch).persist()
+        try:
+            parsed.where("is_valid").select("line_id", "user_id", "item_id", "rating", "ts").write.mode(
+                "overwrite").parquet(os.path.join(ratings_path, f"batch={batch_id}"))
+            parsed.where(~F.col("is_valid")).select("line_id", "value").write.mode(
+                "overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id}"))
+        finally:
+            parsed.unpersist()
+
+    _run(lines.writeStream.foreachBatch(write), os.path.join(out, "_checkpoint"))
+    schema = "line_id bigint, user_id bigint, item_id bigint, rating double, ts bigint, batch bigint"
+    try:
+        return spark.read.schema(schema).parquet(ratings_path).drop("batch")
+    except Exception:
+        return spark.createDataFrame([], schema).drop("batch")
 
 
 def stream_running_id_bounds(spark: SparkSession, folder: str, output: str | None = None,

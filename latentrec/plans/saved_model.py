@@ -180,6 +180,24 @@ def approx_top_n_recommendations(spark: SparkSession, folder: str, n: int = 10)
     return top.select("user_id", "item_id", "score")
 
 
+def approx_top_n_recall_report(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Per requesting user, how many of the n items the cluster-pruned search returns are in
+    the exact top n: user_id, n_returned, n_found, recall. Watches search quality as the
+    catalogue grows."""
+    m = load_saved_model(spark, folder)
+    users = _requesting_users(spark, folder, m)
+    items = _item_vectors(m)
+    approx = approximate_top_k_items(users, items, n).select("user_id", "item_id")
+    exact = top_k_items(users, items, m.rank, n).where(F.col("position") <= n).select(
+        "user_id", "item_id", F.lit(1).alias("_hit")
+    )
+    per_user = approx.join(exact, ["user_id", "item_id"], "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_returned"),
+        F.count("_hit").cast("bigint").alias("n_found"),
+    )
+    return per_user.withColumn("recall", F.col("n_found") / F.lit(float(n)))
+
+
 def top_n_unrated_with_titles(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per requesting user, the n best catalogue movies with a vector that the user has no
     ratings row for, with titles.

@@ -23,3 +23,14 @@ def test_pruned_search_recall(spark, data_dir, tables):
     for r in approx:
         if (r["user_id"], r["item_id"]) in scores:
             assert r["score"] == pytest.approx(scores[(r["user_id"], r["item_id"])], rel=1e-12)
+
+
+def test_recall_report_counts_exact_hits(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    rows = saved_model.approx_top_n_recall_report(spark, folder).collect()
+    exact_users = {r["user_id"] for r in saved_model.top_n_recommendations(spark, folder).collect()}
+    assert {r["user_id"] for r in rows} == exact_users
+    for r in rows:
+        assert r["n_returned"] == 10 and 0 <= r["n_found"] <= 10
+        assert r["recall"] == pytest.approx(r["n_found"] / 10)
+    assert sum(r["recall"] for r in rows) / len(rows) >= 0.9

@@ -8,11 +8,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latentrec.llm.conversations import collapse_snapshots, render_chat
 from latentrec.llm.line_dedup import drop_common_lines
+from latentrec.llm.main_text import extract_main_text
 from latentrec.llm.packing import pack_documents
 from latentrec.llm.quality import judge_quality
+from latentrec.llm.url_rules import HostRule, judge_urls
 from latentrec.sources.tables import read_table
 
+HOST_RULES = (
+    HostRule("allow", "org", "/"),
+    HostRule("block", "example.org", "/es/"),
+    HostRule("block", "example.org", "/en/1"),
+    HostRule("allow", "com", "/fr/"),
+    HostRule("block", "com", "/de/"),
+)
+
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -34,3 +45,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its quality statistics and whether it is worth keeping."""
     judged = judge_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "quality.*")
+
+
+def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations that are not the beginning of a longer one, as chat training text."""
+    return render_chat(collapse_snapshots(read_table(spark, folder, "conversations")))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, read_table(spark, folder, "labels"), HOST_RULES)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages"))

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.llm.conversations import collapse_snapshots, render_chat
+from latentrec.llm.decontaminate import contaminated_documents
 from latentrec.llm.line_dedup import drop_common_lines
 from latentrec.llm.main_text import extract_main_text
 from latentrec.llm.packing import pack_documents
 from latentrec.llm.quality import judge_quality
+from latentrec.llm.simhash import near_duplicate_groups
 from latentrec.llm.url_rules import HostRule, judge_urls
 from latentrec.sources.tables import read_table
 
@@ -61,3 +63,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near duplicates it belongs to."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold passages of benchmark items, and which items."""
+    return contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

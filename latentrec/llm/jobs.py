@@ -14,6 +14,7 @@ from latentrec.llm.line_dedup import drop_common_lines
 from latentrec.llm.main_text import extract_main_text
 from latentrec.llm.packing import pack_documents
 from latentrec.llm.quality import judge_quality
+from latentrec.llm.repeats import drop_repeats
 from latentrec.llm.simhash import near_duplicate_groups
 from latentrec.llm.url_rules import HostRule, judge_urls
 from latentrec.sources.tables import read_table
@@ -73,3 +74,15 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold passages of benchmark items, and which items."""
     return contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its words, those in 20-word passages seen earlier, and the digest of the rest."""
+    kept = drop_repeats(read_table(spark, folder, "documents"), "word", 20)
+    return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its bytes, those in 100-byte strings seen earlier, and the digest of the rest."""
+    kept = drop_repeats(read_table(spark, folder, "documents"), "byte", 100)
+    return kept.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -98,9 +98,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             members = batch.column(0)
-            rows = members.flatten()
-            found = rows.field("fingerprint").to_numpy().view(np.uint64)
-            ids = rows.field("id").to_numpy()
+            found, ids = (x.to_numpy() for x in members.flatten().flatten())
+            found = found.view(np.uint64)
             lists = np.repeat(np.arange(batch.num_rows), np.diff(members.offsets.to_numpy()))
             for a, b in _close_pairs(found, lists, max_bits):
                 if len(a):

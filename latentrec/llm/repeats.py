@@ -8,6 +8,7 @@ Comparing every window would mean moving each text many times over, so suffixes
 short prefix that windows choose from their own content: the run of ``prefix`` symbols with the
 smallest hash inside the window. Equal windows choose the same prefix at the same place. Then:
 
+0. Set whole copies of earlier texts aside: they go completely.
 1. Count every chosen prefix. One that occurs once belongs to windows that occur once.
 2. Send only the windows with a repeated prefix to the group of that prefix. A group that is too
    large for one task is split; each part finds its first windows, and the parts' first windows
@@ -27,6 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latentrec.llm.text import hash_pair
+
 # Symbols looked at together; longer texts are read in overlapping stretches of this size.
 _STRETCH = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
@@ -118,9 +121,9 @@ def _places(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-_GROUPS = "doc_id long, version long, prefix long, start int, windows int"
-_MEMBERS = "doc_id long, version long, prefix long, start int, windows int, parts int, payload binary"
-_SEEN = "doc_id long, version long, prefix long, start int, windows int, parts int, payload binary, spans array<struct<start:int,end:int>>"
+_GROUPS = "doc_id long, version int, prefix long, start int, windows int"
+_MEMBERS = "doc_id long, version int, prefix long, start int, windows int, parts int, payload binary"
+_SEEN = "doc_id long, version int, prefix long, start int, windows int, parts int, payload binary, spans array<struct<start:int,end:int>>"
 
 
 def _batch(schema: str, columns: list) -> pa.RecordBatch:
@@ -130,7 +133,8 @@ def _batch(schema: str, columns: list) -> pa.RecordBatch:
 def _window_groups(symbols: Symbols):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [symbols.groups(symbols.values(symbols.split(t))) for t in batch.column(2).to_pylist()]
+            texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            found = [symbols.groups(symbols.values(symbols.split("" if copy else t))) for t, copy in texts]
             if found:
                 rows = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
                 prefix, start, windows = (np.concatenate(x) for x in zip(*found))
@@ -188,10 +192,23 @@ def _repeats_in_groups(symbols: Symbols):
     return read
 
 
+def mark_copies(texts: DataFrame) -> DataFrame:
+    """``texts(doc_id, version, text)`` with ``copy``: true where a smaller ``doc_id`` has the same
+    text, null elsewhere.
+
+    The texts are dealt by document here, once; every later step that reads them or joins
+    something to them finds them in place."""
+    key = hash_pair(F.col("text"))
+    hashed = texts.select("doc_id", "version", *key)
+    first = hashed.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = hashed.join(first, ["hash_a", "hash_b"]).where("doc_id > first").select("doc_id", "version").distinct()
+    return texts.join(copies.withColumn("copy", F.lit(True)), ["doc_id", "version"], "left")
+
+
 def repeated_spans(texts: DataFrame, symbols: Symbols, group_rows: int = 50_000) -> DataFrame:
-    """``doc_id, version, spans`` of the symbols to remove, for ``texts(doc_id, version, text)``.
-    ``group_rows`` bounds the rows of a group that one task compares."""
-    groups = texts.where("doc_id is not null and version is not null").mapInArrow(_window_groups(symbols), _GROUPS)
+    """``doc_id, version, spans`` of the symbols to remove from texts that are no copies, for the
+    result of ``mark_copies``. ``group_rows`` bounds the rows of a group that one task compares."""
+    groups = texts.select("doc_id", "version", "text", "copy").mapInArrow(_window_groups(symbols), _GROUPS).where("doc_id is not null")
     repeated = groups.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix", F.ceil(F.col("n") / group_rows).cast("int").alias("parts"))
     wanted = groups.join(repeated, "prefix").groupBy("doc_id", "version").agg(F.collect_list(F.struct("prefix", "start", "windows", "parts")).alias("wanted"))
     members = texts.join(wanted, ["doc_id", "version"], "left").select("doc_id", "version", "text", "wanted").mapInArrow(_members(symbols), _MEMBERS)
@@ -220,14 +237,19 @@ def drop_repeats(documents: DataFrame, unit: str, window: int) -> DataFrame:
     documents of their own, in a fixed order. Rows without a ``doc_id`` are returned whole.
     """
     symbols = Symbols(unit, window)
-    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.coalesce("text", F.lit("")).alias("text"))
+    # Sixteen bits tell rows that share a doc_id apart, and travel with every window.
+    version = F.xxhash64("text").bitwiseAND(0xFFFF).cast("int").alias("version")
+    texts = mark_copies(documents.select(F.col("doc_id").cast("long"), version, F.coalesce("text", F.lit("")).alias("text")))
     gone = repeated_spans(texts, symbols)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2)):
+            for text, copy, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3)):
                 parts = symbols.split(text)
+                if copy and len(parts) >= window:
+                    out.append((b"", len(parts), len(parts), 1))
+                    continue
                 keep, removed, runs, end = [], 0, 0, 0
                 if spans.is_valid:
                     start, stop = (x.to_numpy() for x in spans.values.flatten())
@@ -243,5 +265,5 @@ def drop_repeats(documents: DataFrame, unit: str, window: int) -> DataFrame:
                 kept, *counts = zip(*out)
                 yield pa.record_batch([batch.column(0), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)], ["doc_id", "kept", "n_units", "n_removed", "n_spans"])
 
-    rows = texts.join(gone, ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+    rows = texts.join(gone, ["doc_id", "version"], "left").select("doc_id", "text", "copy", "spans")
     return rows.mapInArrow(cut, "doc_id long, kept binary, n_units long, n_removed long, n_spans long")

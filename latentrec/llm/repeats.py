@@ -44,21 +44,27 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = _mixed(_mixed(np.arange(1, 257, dtype=np.uint64) * _ODD))
 
 
+# One odd factor for each doubling of a run and one for joining runs of unlike length.
+_FACTORS = _mixed(_mixed(np.arange(300, 364, dtype=np.uint64) * _ODD)) | np.uint64(1)
+
+
 def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` symbols, built from runs of doubling length."""
-    power, size, out, done = symbols, 1, None, 0
+    """A hash of every run of ``length`` symbols, summed up from runs of doubling length."""
+    power, level, out, done = symbols, 0, None, 0
     while True:
+        size = 1 << level
         if length & size:
             if out is None:
                 out = power
             else:
-                n = len(power) - done
-                out = _mixed(out[:n] * _ODD + power[done:]) if n > 0 else power[:0]
+                n = max(0, len(power) - done)
+                out = out[:n] * _FACTORS[32 + level] + power[len(power) - n :]
             done += size
         if done == length:
-            return out
-        power = _mixed(power[:-size] * _ODD + power[size:]) if len(power) > size else power[:0]
-        size *= 2
+            return _mixed(out)
+        n = max(0, len(power) - size)
+        power = power[:n] * _FACTORS[level] + power[len(power) - n :]
+        level += 1
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,7 +82,7 @@ class Symbols:
     def __init__(self, unit: str, window: int, prefix: int | None = None):
         if unit not in ("word", "byte"):
             raise ValueError("unit must be 'word' or 'byte'")
-        self.unit, self.window, self.prefix = unit, window, prefix or max(1, window * 3 // 10)
+        self.unit, self.window, self.prefix = unit, window, prefix or 1 << max(0, (window * 2 // 5).bit_length() - 1)
 
     def split(self, text: str) -> list[bytes] | bytes:
         return text.encode().split() if self.unit == "word" else text.encode()

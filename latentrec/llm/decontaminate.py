@@ -28,7 +28,7 @@ def _marked_words(text: Column, values: bool) -> Column:
     a number, and a capitalised word inside a sentence become their slot's character, followed
     by their own text if ``values`` are wanted."""
     own = (lambda group: f"${group}") if values else (lambda group: " ")
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{Lu}(?<=[\p{L}\p{N},;] .)[\p{L}\p{M}]+)", f"{_NAME}{own(1)}")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{Lu}(?<=[\p{L}\p{N},;] .)\p{Ll}[\p{L}\p{M}]*)", f"{_NAME}{own(1)}")
     text = F.regexp_replace(F.lower(text), r"(\p{N}+(?:[.,]\p{N}+)*)", f" {_NUMBER}{own(1)} ")
     text = F.regexp_replace(text, rf"({_NUMBER}\S*\s+)({'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])", f"$1{_UNIT}{own(2)}")
     inside = r"(?:(?<!\p{N})[.,]|[.,](?!\p{N})|[^\p{L}\p{M}\p{N}.,%s-%s])+" if values else r"[^\p{L}\p{M}\p{N}%s-%s]+"

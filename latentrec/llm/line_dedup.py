@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.llm.text import WHITE_SPACE, ascii_lower, hash_pair
+from latentrec.plans.lineage import Materializer
 
 
 def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
@@ -39,6 +40,8 @@ def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents:
         .where(F.col("n") >= min_documents)
         .select("hash_a", "hash_b", "keeper")
     )
+    # Written out, the short table meets the lines as a plain join whose hot keys Spark can split.
+    common = Materializer(documents.sparkSession, cut_every=1)(common, final=True)
     gone = (
         long_enough.join(common, ["hash_a", "hash_b"])
         .where(F.col("doc_id") != F.col("keeper"))

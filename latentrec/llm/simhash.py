@@ -121,7 +121,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     """
     keep = Materializer(documents.sparkSession, cut_every=1)
     found = keep(fingerprints(documents, shingle_words), final=True)
-    prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    prints = keep(found.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), final=True)
     same_id = found.where("doc_id is not null").join(prints, "fingerprint").where("doc_id <> id")
     repeated = found.groupBy("doc_id").agg(F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y")).where("x <> y").select("doc_id")
     links = close_fingerprints(prints.where("id is not null"), max_bits)

@@ -90,36 +90,27 @@ def judge_quality(documents: DataFrame, thresholds: tuple[Threshold, ...] = THRE
     and fails; repeated rows are judged alike; all other columns pass through (a column
     already named ``quality`` is replaced).
 
-    Everything is one projection: no shuffle and no user function.
+    Everything is one expression: no shuffle and no user function. Its parts are bound to the
+    values they share, so a filter on the verdict evaluates the text's statistics once, too.
     """
-    m = F.col("_measures")
-    n = F.greatest(m["n_words"], F.lit(1))
-    ratios = {
-        "mean_word_chars": m["word_chars"] / n,
-        "symbols_per_word": m["n_symbols"] / n,
-        "stop_word_ratio": m["n_stop_words"] / n,
-        "alpha_word_ratio": m["n_alpha_words"] / n,
-        "dup_line_ratio": m["lines"]["dup"] / F.greatest(m["lines"]["n"], F.lit(1)),
-    }
-
-    def missed(t: Threshold) -> Column:
-        bounds = [ratios[t.measure] < t.lowest] * (t.lowest is not None) + [ratios[t.measure] > t.highest] * (t.highest is not None)
-        out = bounds[0] if len(bounds) == 1 else bounds[0] | bounds[1]
-        return F.when(out, F.lit(t.measure))
-
-    base_failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
-    failed = F.array_compact(F.array(*[missed(t) for t in thresholds])) if thresholds else F.array().cast("array<string>")
-    return (
-        documents.withColumn("_measures", _measures(F.coalesce(F.col(text), F.lit(""))))
-        .withColumn("_failed", failed)
-        .withColumn(
-            "quality",
-            F.struct(
-                m["n_words"], m["word_chars"], m["n_symbols"], m["lines"]["dup"].alias("n_dup_lines"), m["n_repeat_words"],
-                *[v.alias(k) for k, v in ratios.items()],
-                base_failed.alias("base_failed"), F.col("_failed").alias("failed"),
-                (~base_failed & (F.size("_failed") == 0)).alias("kept"),
-            ),
+
+    def judged(m: Column) -> Column:
+        n = F.greatest(m["n_words"], F.lit(1))
+        ratios = {
+            "mean_word_chars": m["word_chars"] / n,
+            "symbols_per_word": m["n_symbols"] / n,
+            "stop_word_ratio": m["n_stop_words"] / n,
+            "alpha_word_ratio": m["n_alpha_words"] / n,
+            "dup_line_ratio": m["lines"]["dup"] / F.greatest(m["lines"]["n"], F.lit(1)),
+        }
+        limits = [(t.measure, ratios[t.measure] < t.lowest) for t in thresholds if t.lowest is not None]
+        limits += [(t.measure, ratios[t.measure] > t.highest) for t in thresholds if t.highest is not None]
+        missed = F.array_compact(F.array(F.lit(None).cast("string"), *[F.when(outside, F.lit(name)) for name, outside in limits]))
+        base_failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
+        return F.struct(
+            m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
+            m["lines"]["dup"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"), *[v.alias(k) for k, v in ratios.items()],
+            base_failed.alias("base_failed"), missed.alias("failed"), (~base_failed & (F.size(missed) == 0)).alias("kept"),
         )
-        .drop("_measures", "_failed")
-    )
+
+    return documents.withColumn("quality", let(_measures(F.coalesce(F.col(text), F.lit(""))), judged))

@@ -82,9 +82,10 @@ def item_popularity_top_k(ratings: DataFrame, movies: DataFrame, k: int = 100) -
         "position", F.row_number().over(Window.orderBy(F.desc("n_rows"), F.asc("item_id"))).cast("int")
     )
     titles = movies.select("item_id", "title")
-    # The ranked list holds at most k rows, so it is the side to broadcast; the catalogue
-    # stays where it is.
-    joined = titles.join(F.broadcast(ranked), "item_id", "right")
+    # The ranked list holds at most k rows, so it goes to the catalogue, and at most k titles
+    # come back.
+    titled = titles.join(F.broadcast(ranked.select("item_id")), "item_id", "left_semi")
+    joined = ranked.join(titled, "item_id", "left")
     return joined.select("position", "item_id", "n_rows", "mean_rating", "title")
 
 
@@ -116,7 +117,7 @@ def duplicate_pairs(ratings: DataFrame) -> DataFrame:
         ratings.groupBy("user_id", "item_id")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-            F.countDistinct("rating").cast("bigint").alias("n_distinct_ratings"),
+            F.size(F.collect_set("rating")).cast("bigint").alias("n_distinct_ratings"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
             F.min("ts").alias("first_ts"),

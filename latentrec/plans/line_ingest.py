@@ -106,6 +106,7 @@ def fit_and_evaluate(spark: SparkSession, folder: str, quarantine: str | None =
     lines = read_rating_lines(spark, folder)
     q_out = quarantine or fresh_output_path(spark, "fit_quarantine")
     write_table(L.quarantine_lines(lines), q_out)
+    log.warning("invalid lines are in %s", q_out)
     valid = L.valid_lines(lines).select("user_id", "item_id", "rating")
     model = train_als(valid, RANK, REG, ITERATIONS, SEED)
     return scoring.error_summary(model_predictions(model, valid))
@@ -119,6 +120,7 @@ def fit_and_evaluate_pairwise(spark: SparkSession, folder: str, quarantine: str
     n_lines = L.count_lines(lines)
     q_out = quarantine or fresh_output_path(spark, "pairwise_quarantine")
     write_table(L.quarantine_lines(lines), q_out)
+    log.warning("invalid lines are in %s", q_out)
     valid = L.valid_lines(lines).select("user_id", "item_id", "rating")
     model = train_als(valid, RANK, REG, ITERATIONS, SEED)
     pairs = valid.select("user_id", "item_id").distinct()
@@ -126,7 +128,7 @@ def fit_and_evaluate_pairwise(spark: SparkSession, folder: str, quarantine: str
     per_row = model_predictions(model, valid, "inner")
     preview = scoring.join_actual_predicted(valid, per_row).limit(preview_rows).collect()
     for row in preview:
-        log.info("preview %s", row)
+        log.warning("preview %s", row)
     err = scoring.pairwise_error(valid, preds)
     return one_row(n_lines, err).select("n_lines", "n_joined", "mse")
 

@@ -46,7 +46,7 @@ def fit_and_evaluate_ratings(spark: SparkSession, folder: str) -> DataFrame:
     training error. The number of skipped invalid rows is logged."""
     raw = read_table(spark, folder, "ratings")
     n_skipped = raw.where(~F.coalesce(valid_rating_row(), F.lit(False))).count()
-    log.info("skipped %d invalid ratings rows", n_skipped)
+    log.warning("skipped %d invalid ratings rows", n_skipped)
     return fit_and_evaluate_frame(read_ratings_table(spark, folder))
 
 

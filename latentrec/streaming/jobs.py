@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,12 +87,23 @@ def upsert_log_writer(path: str):
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest version of every key in an upsert log (empty when nothing was written)."""
+def _read_written(spark: SparkSession, path: str, schema: str, given: str | None = None) -> DataFrame:
+    """The Parquet output at ``path``, or no rows of ``schema`` when nothing was written there.
+    Every other failure to read is raised."""
+    reader = spark.read.schema(given) if given else spark.read
     try:
-        log = spark.read.parquet(path)
-    except Exception:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Newest version of every key in an upsert log (empty when nothing was written)."""
+    log = _read_written(spark, path, schema)
+    if "batch" not in log.columns:
+        return log
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -128,10 +140,7 @@ def stream_ingest_rating_lines(spark: SparkSession, folder: str, output: str | N
 
     _run(lines.writeStream.foreachBatch(write), os.path.join(out, "_checkpoint"))
     schema = "line_id bigint, user_id bigint, item_id bigint, rating double, ts bigint, batch bigint"
-    try:
-        return spark.read.schema(schema).parquet(ratings_path).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema).drop("batch")
+    return _read_written(spark, ratings_path, schema, given=schema).drop("batch")
 
 
 def stream_running_id_bounds(spark: SparkSession, folder: str, output: str | None = None,

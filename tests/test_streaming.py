@@ -107,3 +107,14 @@ def test_watermark_drops_late_rows_and_emits_closed_windows(spark, scratch_dir):
     assert 12 * day not in got
     assert got.get(10 * day) == 2
     assert got.get(10 * day + 3600) == 1
+
+
+def test_only_a_missing_output_reads_as_empty(spark, scratch_dir):
+    schema = "user_id bigint, n bigint"
+    assert S.read_latest(spark, os.path.join(scratch_dir, "never-written"), ["user_id"], schema).count() == 0
+    broken = os.path.join(scratch_dir, "batch=0")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("made up for this test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        S.read_latest(spark, scratch_dir, ["user_id"], schema).count()

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.llm.text import hash_pair
-from latentrec.plans.lineage import Materializer
 
 # Symbols looked at together; longer texts are read in overlapping stretches of this size.
 _STRETCH = 1 << 22
@@ -216,10 +215,13 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, group_rows: int = 50_000)
     """``doc_id, version, spans`` of the symbols to remove from texts that are no copies, for the
     result of ``mark_copies``. ``group_rows`` bounds the rows of a group that one task compares."""
     groups = texts.select("doc_id", "version", "text", "copy").mapInArrow(_window_groups(symbols), _GROUPS).where("doc_id is not null")
-    repeated = groups.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix", F.ceil(F.col("n") / group_rows).cast("int").alias("parts"))
-    # Written out, it meets the groups as a plain join whose hot keys Spark can split.
-    repeated = Materializer(texts.sparkSession, cut_every=1)(repeated, final=True)
-    wanted = groups.join(repeated, "prefix").groupBy("doc_id", "version").agg(F.collect_list(F.struct("prefix", "start", "windows", "parts")).alias("wanted"))
+    # The counts are dealt by prefix already. Joined on another form of it they are dealt anew, and
+    # Spark can split the hot keys of a join only where both sides are. Writing the counts out would
+    # do so too, but the texts would be shuffled, and their shuffle kept on disk, twice.
+    key = F.bitwise_not("prefix").alias("key")
+    parts = F.ceil(F.col("n") / group_rows).cast("int").alias("parts")
+    repeated = groups.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select(key, parts)
+    wanted = groups.select("*", key).join(repeated, "key").groupBy("doc_id", "version").agg(F.collect_list(F.struct("prefix", "start", "windows", "parts")).alias("wanted"))
     members = texts.join(wanted, ["doc_id", "version"], "left").select("doc_id", "version", "text", "wanted").mapInArrow(_members(symbols), _MEMBERS)
 
     order = ["prefix", "doc_id", "version", "start"]

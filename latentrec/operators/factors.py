@@ -145,19 +145,6 @@ def solve_from_sums(sums: DataFrame, key: str, rank: int, reg: float) -> DataFra
     return sums.select(*cols).mapInArrow(_ridge_solver(key, rank, float(reg)), f"{key} bigint, features array<double>")
 
 
-def solve_against(
-    rows: DataFrame,
-    key: str,
-    other_vectors: str,
-    rank: int,
-    reg: float,
-) -> DataFrame:
-    """One ridge regression per ``key`` over ``rows(key, rating, other_vectors)``."""
-    spread = rows.select(key, "rating", *spread_features(other_vectors, rank))
-    sums = spread.groupBy(key).agg(*normal_equation_sums(rank))
-    return solve_from_sums(sums, key, rank, reg)
-
-
 def merge_factors(saved: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """Replace saved vectors by fresh ones for the ids that were solved; keep the rest.
     Returns ``(key, features, source)`` with source 'new' or 'saved'."""

@@ -64,6 +64,21 @@ def expand_by_salt(factors: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     )
 
 
+def hot_ids(rows: DataFrame, keys: list[str], partitions: int) -> dict[str, DataFrame]:
+    """``hot_keys`` of several id columns of ``rows``, from one pass over them. Each result has
+    at most ``partitions`` rows, which pass through the driver."""
+    ids = F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("bigint").alias("id")) for k in keys])
+    counts = rows.select(F.explode(ids).alias("x")).groupBy("x.key", "x.id").agg(F.count(F.lit(1)).alias("n")).persist()
+    total = counts.where(F.col("key") == keys[0]).agg(F.sum("n")).first()[0] or 0
+    found = {}
+    for k in keys:
+        own = counts.where((F.col("key") == k) & F.col("id").isNotNull()).select(F.col("id").alias(k), "n")
+        hot = [tuple(r) for r in hot_keys(own, k, total, partitions).collect()]
+        found[k] = rows.sparkSession.createDataFrame(hot, f"{k} bigint, n_salt int")
+    counts.unpersist()
+    return found
+
+
 def attach_vectors(
     rows: DataFrame,
     factors: DataFrame,
@@ -73,11 +88,13 @@ def attach_vectors(
     n_factor_rows: int | None = None,
     rank: int | None = None,
     broadcast_bytes: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``factors(id, features)`` to ``rows`` on ``rows[key] = id``, adding ``out_col``.
 
     ``how`` is 'inner' or 'left'. When the factor table's checked size fits the broadcast
-    limit it is broadcast; otherwise rows and vectors shuffle on (key, salt).
+    limit it is broadcast; otherwise rows and vectors shuffle on (key, salt). ``hot`` is the
+    key's result of ``hot_ids``; without it, ``rows`` are read once more to find the hot ids.
     """
     vecs = factors.select(F.col("id").alias(key), F.col("features").alias(out_col))
     if n_factor_rows is None:
@@ -87,10 +104,8 @@ def attach_vectors(
         rank = first[0]["k"] if first else 1
     if fits_broadcast(n_factor_rows, rank, broadcast_bytes):
         return rows.join(F.broadcast(vecs), key, how)
-    partitions = shuffle_partitions(rows)
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col(key).isNotNull())
-    total = rows.count()
-    hot = hot_keys(counts, key, total, partitions)
+    if hot is None:
+        hot = hot_ids(rows, [key], shuffle_partitions(rows))[key]
     spread = [F.col(c) for c in rows.columns if c != key] or [F.lit(0)]
     salted = (
         rows.join(F.broadcast(hot), key, "left")

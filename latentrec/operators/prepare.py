@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latentrec.functions.columns import DEFAULT_SPLIT_CUTS, RATING_COLUMNS, split_col, time_bucket_col
+from latentrec.functions.columns import DEFAULT_SPLIT_CUTS, split_col, time_bucket_col
 
 
 def time_bucket(ratings: DataFrame, modulus: int = 10) -> DataFrame:
@@ -36,11 +36,6 @@ def max_user_id(ratings: DataFrame) -> int | None:
     return ratings.agg(F.max("user_id").alias("m")).first()["m"]
 
 
-def slice_bound(max_user: int, i: int, n: int):
-    """max_user * i / n computed in doubles (the bound is inclusive)."""
-    return F.lit(float(max_user)) * F.lit(float(i)) / F.lit(float(n))
-
-
 def user_fraction(ratings: DataFrame, fraction: float, max_user: int | None = None) -> DataFrame:
     """Rows whose user id is at most ``max_user * fraction``: a cut by id range, not by row
     or user counts."""
@@ -84,8 +79,3 @@ def ratings_by_user(ratings: DataFrame) -> DataFrame:
 def ratings_by_item(ratings: DataFrame) -> DataFrame:
     """Each item's sorted (user_id, rating) list."""
     return ratings_by(ratings, "item_id", "user_id")
-
-
-def select_ratings(df: DataFrame) -> DataFrame:
-    """The four rating columns in their usual order."""
-    return df.select(*RATING_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.functions.columns import dot
-from latentrec.operators.joins import attach_vectors
+from latentrec.operators.joins import attach_vectors, fits_broadcast, hot_ids, shuffle_partitions
 
 
 def predict(
@@ -27,10 +27,19 @@ def predict(
     """Add ``prediction`` = u.p to ``rows(user_id, item_id, ...)``.
 
     With ``how='left'`` every row is kept and the prediction is null when a vector is
-    missing; with ``how='inner'`` such rows are dropped.
+    missing; with ``how='inner'`` such rows are dropped. ``rows`` are read once, and once more
+    to find hot ids if a vector table is too large to broadcast.
     """
-    with_u = attach_vectors(rows, user_factors, "user_id", "_u", how, n_users, rank, broadcast_bytes)
-    with_p = attach_vectors(with_u, item_factors, "item_id", "_p", how, n_items, rank, broadcast_bytes)
+    n_users = user_factors.count() if n_users is None else n_users
+    n_items = item_factors.count() if n_items is None else n_items
+    if rank is None:
+        first = item_factors.select(F.size("features")).limit(1).collect()
+        rank = first[0][0] if first else 1
+    # Hot ids are counted on the given rows, for both joins at once, not on what the first join returns.
+    large = [k for k, n in (("user_id", n_users), ("item_id", n_items)) if not fits_broadcast(n, rank, broadcast_bytes)]
+    hot = hot_ids(rows, large, shuffle_partitions(rows)) if large else {}
+    with_u = attach_vectors(rows, user_factors, "user_id", "_u", how, n_users, rank, broadcast_bytes, hot.get("user_id"))
+    with_p = attach_vectors(with_u, item_factors, "item_id", "_p", how, n_items, rank, broadcast_bytes, hot.get("item_id"))
     return with_p.withColumn("prediction", dot("_u", "_p")).drop("_u", "_p")
 
 

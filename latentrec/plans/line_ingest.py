@@ -100,15 +100,16 @@ def export_nested_slices(spark: SparkSession, folder: str, output: str | None =
     )
 
 
-def fit_and_evaluate(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Read raw lines, quarantine invalid ones, train the default model on the valid ones
-    and report the training error."""
+def fit_and_evaluate(spark: SparkSession, folder: str, quarantine: str | None = None, rank: int = RANK,
+                     reg: float = REG, iterations: int = ITERATIONS) -> DataFrame:
+    """Read raw lines, quarantine invalid ones, train a model on the valid ones and report the
+    training error."""
     lines = read_rating_lines(spark, folder)
     q_out = quarantine or fresh_output_path(spark, "fit_quarantine")
     write_table(L.quarantine_lines(lines), q_out)
     log.warning("invalid lines are in %s", q_out)
     valid = L.valid_lines(lines).select("user_id", "item_id", "rating")
-    model = train_als(valid, RANK, REG, ITERATIONS, SEED)
+    model = train_als(valid, rank, reg, iterations, SEED)
     return scoring.error_summary(model_predictions(model, valid))
 
 

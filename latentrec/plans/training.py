@@ -41,13 +41,14 @@ def fit_and_evaluate_frame(ratings: DataFrame, rank: int = RANK, reg: float = RE
     return scoring.error_summary(model_predictions(model, ratings))
 
 
-def fit_and_evaluate_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship job: train the default model on every valid rating and report its
-    training error. The number of skipped invalid rows is logged."""
+def fit_and_evaluate_ratings(spark: SparkSession, folder: str, rank: int = RANK, reg: float = REG,
+                             iterations: int = ITERATIONS) -> DataFrame:
+    """The flagship job: train a model on every valid rating and report its training error.
+    The number of skipped invalid rows is logged."""
     raw = read_table(spark, folder, "ratings")
     n_skipped = raw.where(~F.coalesce(valid_rating_row(), F.lit(False))).count()
     log.warning("skipped %d invalid ratings rows", n_skipped)
-    return fit_and_evaluate_frame(read_ratings_table(spark, folder))
+    return fit_and_evaluate_frame(read_ratings_table(spark, folder), rank, reg, iterations)
 
 
 def train_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +127,8 @@ GRID_REGS = (0.1, 0.01)
 GRID_ITERATIONS = (7, 10)
 
 
-def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+def grid_search(spark: SparkSession, folder: str, ranks: tuple[int, ...] = GRID_RANKS, regs: tuple[float, ...] = GRID_REGS,
+                iteration_counts: tuple[int, ...] = GRID_ITERATIONS) -> DataFrame:
     """Train every (rank, reg, iterations) setting of the grid on the train split and score
     it on validation; the lowest mse is best, ties to the earliest setting.
 
@@ -140,9 +142,9 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     layout = RatingLayout(train, layout_cache)
     results = []
     order = 0
-    for rank in GRID_RANKS:
-        for reg in GRID_REGS:
-            wanted = set(GRID_ITERATIONS)
+    for rank in ranks:
+        for reg in regs:
+            wanted = set(iteration_counts)
             scores = {}
 
             def after(it, side, users, items, rank=rank, wanted=wanted, scores=scores):
@@ -152,8 +154,8 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
                     agg = p.agg(F.count(F.lit(1)).alias("n"), F.avg(scoring.squared_error()).alias("mse")).first()
                     scores[it] = (int(agg["n"]), agg["mse"])
 
-            train_als(train, rank, reg, max(GRID_ITERATIONS), SEED, on_half_step=after, layout=layout)
-            for iters in GRID_ITERATIONS:
+            train_als(train, rank, reg, max(iteration_counts), SEED, on_half_step=after, layout=layout)
+            for iters in iteration_counts:
                 n_scored, mse = scores[iters]
                 results.append((rank, float(reg), iters, n_scored, mse, order))
                 order += 1

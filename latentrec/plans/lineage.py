@@ -35,10 +35,14 @@ class Materializer:
             spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
         self._persisted: list[DataFrame] = []
         self._since_cut: list[DataFrame] = []
+        self._before_cut: list[DataFrame] = []
         self._calls = 0
 
     def __call__(self, df: DataFrame, final: bool = False) -> DataFrame:
         self._calls += 1
+        for old in self._before_cut:
+            old.unpersist()
+        self._before_cut = []
         if not self.reliable:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             df.count()
@@ -46,10 +50,9 @@ class Materializer:
             return df
         if final or self._calls % self.cut_every == 0:
             out = df.checkpoint(eager=True)
-            # Results since the previous cut are no longer in any live plan.
-            for old in self._since_cut:
-                old.unpersist()
-            self._since_cut = []
+            # No later plan needs the results since the previous cut, but the caller may still
+            # read them until the next step.
+            self._before_cut, self._since_cut = self._since_cut, []
             return out
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._since_cut.append(df)
@@ -63,8 +66,9 @@ class Materializer:
 
     def release(self, keep: tuple[DataFrame, ...] = ()) -> None:
         keep_ids = {id(k) for k in keep}
-        for df in self._persisted + self._since_cut:
+        for df in self._persisted + self._since_cut + self._before_cut:
             if id(df) not in keep_ids:
                 df.unpersist()
         self._persisted = [df for df in self._persisted if id(df) in keep_ids]
         self._since_cut = []
+        self._before_cut = []

@@ -34,6 +34,10 @@ from latentrec.llm.text import hash_pair
 _STRETCH = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+# A group's place is its first window's start and, in the lower bits, its number of windows: one
+# column, as the places of all groups are shuffled.
+_PLACE_BITS = 16
+_MOST_WINDOWS = (1 << _PLACE_BITS) - 1
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -82,6 +86,8 @@ class Symbols:
     def __init__(self, unit: str, window: int, prefix: int | None = None):
         if unit not in ("word", "byte"):
             raise ValueError("unit must be 'word' or 'byte'")
+        if not 1 <= window <= _MOST_WINDOWS:
+            raise ValueError(f"window must be 1 to {_MOST_WINDOWS}")
         self.unit, self.window, self.prefix = unit, window, prefix or 1 << max(0, (window * 2 // 5).bit_length() - 1)
 
     def split(self, text: str) -> list[bytes] | bytes:
@@ -127,7 +133,7 @@ def _places(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-_GROUPS = "doc_id long, version int, prefix long, start int, windows int"
+_GROUPS = "doc_id long, version int, prefix long, place long"
 _MEMBERS = "doc_id long, version int, prefix long, start int, windows int, parts int, payload binary"
 _SEEN = "doc_id long, version int, prefix long, start int, windows int, parts int, payload binary, spans array<struct<start:int,end:int>>"
 
@@ -144,7 +150,7 @@ def _window_groups(symbols: Symbols):
             if found:
                 rows = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
                 prefix, start, windows = (np.concatenate(x) for x in zip(*found))
-                yield _batch(_GROUPS, [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(prefix), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))])
+                yield _batch(_GROUPS, [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(prefix), pa.array(start << _PLACE_BITS | windows)])
 
     return read
 
@@ -155,10 +161,12 @@ def _members(symbols: Symbols):
             lists = batch.column(3)
             for i in range(batch.num_rows):
                 if lists[i].is_valid:
-                    prefix, start, windows, parts = lists[i].values.flatten()
-                    payload = symbols.payload(symbols.split(batch.column(2)[i].as_py()), start.to_numpy(), windows.to_numpy())
+                    prefix, place, parts = lists[i].values.flatten()
+                    start, windows = place.to_numpy() >> _PLACE_BITS, place.to_numpy() & _MOST_WINDOWS
+                    payload = symbols.payload(symbols.split(batch.column(2)[i].as_py()), start, windows)
                     row = pa.array(np.full(len(start), i))
-                    yield _batch(_MEMBERS, [batch.column(0).take(row), batch.column(1).take(row), prefix, start, windows, parts, pa.array(payload, pa.binary())])
+                    spot = [pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))]
+                    yield _batch(_MEMBERS, [batch.column(0).take(row), batch.column(1).take(row), prefix, *spot, parts, pa.array(payload, pa.binary())])
 
     return read
 
@@ -217,11 +225,14 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, group_rows: int = 50_000)
     groups = texts.select("doc_id", "version", "text", "copy").mapInArrow(_window_groups(symbols), _GROUPS).where("doc_id is not null")
     # The counts are dealt by prefix already. Joined on another form of it they are dealt anew, and
     # Spark can split the hot keys of a join only where both sides are. Writing the counts out would
-    # do so too, but the texts would be shuffled, and their shuffle kept on disk, twice.
+    # do so too, but the texts would be shuffled, and their shuffle kept on disk, twice. Only one
+    # form is shipped with a group; the other follows from it.
     key = F.bitwise_not("prefix").alias("key")
     parts = F.ceil(F.col("n") / group_rows).cast("int").alias("parts")
     repeated = groups.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select(key, parts)
-    wanted = groups.select("*", key).join(repeated, "key").groupBy("doc_id", "version").agg(F.collect_list(F.struct("prefix", "start", "windows", "parts")).alias("wanted"))
+    found = groups.select("doc_id", "version", "place", key).join(repeated, "key")
+    member = F.struct(F.bitwise_not("key").alias("prefix"), "place", "parts")
+    wanted = found.groupBy("doc_id", "version").agg(F.collect_list(member).alias("wanted"))
     members = texts.join(wanted, ["doc_id", "version"], "left").select("doc_id", "version", "text", "wanted").mapInArrow(_members(symbols), _MEMBERS)
 
     order = ["prefix", "doc_id", "version", "start"]

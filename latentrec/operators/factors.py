@@ -8,6 +8,9 @@ over the entity's rating rows, with the other side's vectors ``y`` held fixed. T
 are ordinary Spark aggregates (partial aggregation before the shuffle keeps a hot id from
 landing whole in one task); only the final one-row-per-entity systems cross into Python,
 in Arrow batches, where NumPy solves a whole batch at once.
+
+The aggregates take one column per matrix element, which Spark plans and compiles quickly for
+small ranks only. Above ``MOST_SUMMED_RANK``, rows clustered by entity go to NumPy as they are.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.columns import hashed_vector, upper_triangle_pairs
 
+MOST_SUMMED_RANK = 12
+
 
 def init_factors(ids: DataFrame, rank: int, seed: int = 42, side: str = "item", id_col: str = "id") -> DataFrame:
     """Give each distinct id of ``ids[id_col]`` a starting vector of ``rank`` hashed
@@ -145,6 +150,86 @@ def solve_from_sums(sums: DataFrame, key: str, rank: int, reg: float) -> DataFra
     return sums.select(*cols).mapInArrow(_ridge_solver(key, rank, float(reg)), f"{key} bigint, features array<double>")
 
 
+def _entity_solver(key: str, rank: int, reg: float, partial: bool):
+    """Build the function that solves every entity of rows sorted by ``key``, or with ``partial``
+    returns its sums, a matrix of sum y y^T and, as last column, sum rating * y."""
+    # At most 64 MB of matrices at a time, even if every row is an entity of its own.
+    step = max(1, (64 << 20) // (8 * rank * (rank + 1)))
+
+    def solve(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        def finished(ids, sums):
+            values = sums if partial else np.linalg.solve(sums[:, :, :rank] + reg * np.eye(rank), sums[:, :, rank:])
+            offsets = np.arange(len(ids) + 1, dtype=np.int32) * np.int32(values[0].size)
+            features = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.reshape(-1)))
+            return pa.record_batch([pa.array(ids), features], [key, "features"])
+
+        open_id, open_sums = None, None  # the entity whose rows may go on in the next slice
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                rows = batch.slice(at, step)
+                ids = rows.column(key).to_numpy(zero_copy_only=False)
+                y = rows.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+                with_rating = np.column_stack([y, rows.column("rating").to_numpy(zero_copy_only=False)])
+                starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+                sums = np.stack([y[s:e].T @ with_rating[s:e] for s, e in zip(starts, [*starts[1:], len(ids)])])
+                ids = ids[starts]
+                if open_id is not None and open_id[0] == ids[0]:
+                    sums[0] += open_sums[0]
+                elif open_id is not None:
+                    yield finished(open_id, open_sums)
+                if len(ids) > 1:
+                    yield finished(ids[:-1], sums[:-1])
+                open_id, open_sums = ids[-1:], sums[-1:].copy()
+        if open_id is not None:
+            yield finished(open_id, open_sums)
+
+    return solve
+
+
+def _partial_sums_solver(key: str, rank: int, reg: float):
+    """Build the function that adds up each row's list of partial sums and solves the system."""
+
+    def solve(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            lists = batch.column("sums")
+            found = []
+            for i in range(batch.num_rows):
+                s = lists[i].values.flatten().to_numpy(zero_copy_only=False).reshape(-1, rank, rank + 1).sum(axis=0)
+                found.append(np.linalg.solve(s[:, :rank] + reg * np.eye(rank), s[:, rank]))
+            yield pa.record_batch([batch.column(key), pa.array(found, pa.list_(pa.float64()))], [key, "features"])
+
+    return solve
+
+
+def solve_clustered(rows: DataFrame, key: str, rank: int, reg: float, hot: DataFrame | None = None) -> DataFrame:
+    """Solve every entity's ridge system from its rows ``(key, rating, features)``; returns
+    ``(key, features)``. For any rank.
+
+    All rows of an entity must lie in one partition, except for the ids in ``hot``: each
+    partition sums up its share of those, and the few partial sums meet per id."""
+    if not reg > 0:
+        raise ValueError("regularisation must be positive")
+    schema = f"{key} bigint, features array<double>"
+
+    def per_partition(part: DataFrame, partial: bool) -> DataFrame:
+        # Sorted after the join with the vectors, as Spark drops a sort in front of a join.
+        ordered = part.select(key, "rating", "features").sortWithinPartitions(key)
+        return ordered.mapInArrow(_entity_solver(key, rank, float(reg), partial), schema)
+
+    if hot is None:
+        return per_partition(rows, False)
+    ids = F.broadcast(hot.select(key))
+    shares = per_partition(rows.join(ids, key, "left_semi"), True).groupBy(key).agg(F.collect_list("features").alias("sums"))
+    whole = per_partition(rows.join(ids, key, "left_anti"), False)
+    return whole.unionByName(shares.mapInArrow(_partial_sums_solver(key, rank, float(reg)), schema))
+
+
 def merge_factors(saved: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """Replace saved vectors by fresh ones for the ids that were solved; keep the rest.
     Returns ``(key, features, source)`` with source 'new' or 'saved'."""

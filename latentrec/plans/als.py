@@ -18,6 +18,9 @@ by a deterministic salt. A half-step then runs as:
   partial sums shuffle; otherwise the joined rows are re-clustered by (solved id, salt),
   summed there and summed again per id. The choice follows exact row and entity counts.
 
+High ranks take the same joins, but the rows, clustered by the solved id, are summed and solved
+in NumPy (see :mod:`latentrec.operators.factors`).
+
 Half-step results are cut from their lineage by a reliable checkpoint every second
 iteration and at the end (see :mod:`latentrec.plans.lineage`), keeping plans and recovery
 bounded across iterations.
@@ -33,9 +36,11 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.columns import dot, squared_norm, upper_triangle_pairs
 from latentrec.operators.factors import (
+    MOST_SUMMED_RANK,
     combine_sums,
     init_factors,
     normal_equation_sums,
+    solve_clustered,
     solve_from_sums,
     spread_features,
 )
@@ -138,20 +143,26 @@ class RatingLayout:
             self._copies[side] = c
         return self._copies[side]
 
-    def normal_equation_sums(self, side: str, fixed: DataFrame, rank: int, broadcast_bytes: int | None = None) -> DataFrame:
-        """Per-entity sums for ``side`` with the other side's ``fixed(id, features)``."""
-        x, other = KEYS[side], OTHER[side]
+    def with_vectors(self, side: str, fixed: DataFrame, rank: int, broadcast_bytes: int | None = None) -> tuple[DataFrame, bool]:
+        """The ratings with the vectors of the other side, ``fixed(id, features)``, and whether they
+        are still clustered by ``side``."""
+        other = OTHER[side]
         y, ysalt = KEYS[other], SALTS[other]
         vecs = fixed.select(F.col("id").alias(y), "features")
         if fits_broadcast(self.n_entities[other], rank, broadcast_bytes):
-            joined = self.copy(side).join(F.broadcast(vecs), y)
-            spread = joined.select(x, "rating", *spread_features("features", rank))
-            return spread.groupBy(x).agg(*normal_equation_sums(rank))
+            return self.copy(side).join(F.broadcast(vecs), y), True
         if self.salted[other]:
             expanded = expand_by_salt(vecs, y, self.hot[other]).withColumnRenamed("salt", ysalt)
-            joined = self.copy(other).join(expanded.hint("shuffle_hash"), [y, ysalt])
-        else:
-            joined = self.copy(other).join(vecs.hint("shuffle_hash"), y)
+            return self.copy(other).join(expanded.hint("shuffle_hash"), [y, ysalt]), False
+        return self.copy(other).join(vecs.hint("shuffle_hash"), y), False
+
+    def normal_equation_sums(self, side: str, fixed: DataFrame, rank: int, broadcast_bytes: int | None = None) -> DataFrame:
+        """Per-entity sums for ``side`` with the other side's ``fixed(id, features)``."""
+        x = KEYS[side]
+        joined, clustered = self.with_vectors(side, fixed, rank, broadcast_bytes)
+        if clustered:
+            spread = joined.select(x, "rating", *spread_features("features", rank))
+            return spread.groupBy(x).agg(*normal_equation_sums(rank))
         # Either sum inside each partition first and shuffle partial sums (at most one row per
         # solved id per partition, the better choice when the solved side has few ids), or
         # shuffle the joined rows to the solved id's partition and sum there.
@@ -167,8 +178,14 @@ class RatingLayout:
         return partial.groupBy(x).agg(*combine_sums(rank))
 
     def half_step(self, side: str, fixed: DataFrame, rank: int, reg: float, broadcast_bytes: int | None = None) -> DataFrame:
-        sums = self.normal_equation_sums(side, fixed, rank, broadcast_bytes)
-        solved = solve_from_sums(sums, KEYS[side], rank, reg)
+        if rank > MOST_SUMMED_RANK:
+            rows, clustered = self.with_vectors(side, fixed, rank, broadcast_bytes)
+            if not clustered:
+                rows = rows.repartition(self.partitions, *self.cluster_keys(side))
+            solved = solve_clustered(rows, KEYS[side], rank, reg, self.hot[side] if self.salted[side] else None)
+        else:
+            sums = self.normal_equation_sums(side, fixed, rank, broadcast_bytes)
+            solved = solve_from_sums(sums, KEYS[side], rank, reg)
         return solved.select(F.col(KEYS[side]).alias("id"), "features")
 
 

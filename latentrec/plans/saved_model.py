@@ -18,13 +18,15 @@ from latentrec.functions.columns import hashed_vector, time_bucket_col
 from latentrec.operators import scoring
 from latentrec.operators.catalog import approximate_top_k_items, score_all_items, top_k_items, top_k_per_user
 from latentrec.operators.factors import (
+    MOST_SUMMED_RANK,
     merge_factors,
     normal_equation_sums,
     pack_normal_equations,
+    solve_clustered,
     solve_from_sums,
     spread_features,
 )
-from latentrec.operators.joins import attach_vectors, fits_broadcast, join_small
+from latentrec.operators.joins import attach_vectors, fits_broadcast, hot_ids, join_small, salt_column, shuffle_partitions
 from latentrec.sources.sinks import fresh_output_path, write_table
 from latentrec.sources.tables import (
     read_factors,
@@ -223,9 +225,17 @@ def top_n_unrated_with_titles(spark: SparkSession, folder: str, n: int = 10) ->
     return top.join(movies, "item_id", "left").select("user_id", "position", "item_id", "title", "score")
 
 
-def _solve_side(rows: DataFrame, fixed: DataFrame, n_fixed: int, rank: int, key: str, other: str, reg: float,
-                packed: bool = False) -> DataFrame:
+def solve_side(rows: DataFrame, fixed: DataFrame, n_fixed: int, rank: int, key: str, other: str, reg: float,
+               packed: bool = False) -> DataFrame:
+    """Solve, or with ``packed`` only state, the ridge system of every ``key`` of ``rows`` against
+    the ``fixed(id, features)`` vectors of ``other``."""
     joined = attach_vectors(rows.select(key, other, "rating"), fixed, other, "_v", "inner", n_fixed, rank)
+    if rank > MOST_SUMMED_RANK and not packed:
+        n = shuffle_partitions(rows)
+        hot = hot_ids(rows, [key], n)[key]
+        salt = salt_column(F.col("n_salt"), [F.col(other), F.col("rating")])
+        clustered = joined.join(F.broadcast(hot), key, "left").withColumn("salt", salt).repartition(n, key, "salt")
+        return solve_clustered(clustered.withColumnRenamed("_v", "features"), key, rank, reg, hot)
     sums = joined.select(key, "rating", *spread_features("_v", rank)).groupBy(key).agg(*normal_equation_sums(rank))
     if packed:
         return pack_normal_equations(sums, key, rank, reg)
@@ -237,14 +247,14 @@ def normal_equations(spark: SparkSession, folder: str, reg: float = DEFAULT_REG)
     rhs = sum rating * p, over rows whose item has a saved vector."""
     m = load_saved_model(spark, folder)
     r = read_ratings_table(spark, folder)
-    return _solve_side(r, m.items, m.n_items, m.rank, "user_id", "item_id", reg, packed=True)
+    return solve_side(r, m.items, m.n_items, m.rank, "user_id", "item_id", reg, packed=True)
 
 
 def solve_user_factors(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:
     """The user half-step against the saved item vectors."""
     m = load_saved_model(spark, folder)
     r = read_ratings_table(spark, folder)
-    return _solve_side(r, m.items, m.n_items, m.rank, "user_id", "item_id", reg)
+    return solve_side(r, m.items, m.n_items, m.rank, "user_id", "item_id", reg)
 
 
 def solve_item_factors(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:
@@ -252,7 +262,7 @@ def solve_item_factors(spark: SparkSession, folder: str, reg: float = DEFAULT_RE
     partially aggregated in every partition before they meet."""
     m = load_saved_model(spark, folder)
     r = read_ratings_table(spark, folder)
-    return _solve_side(r, m.users, m.n_users, m.rank, "item_id", "user_id", reg)
+    return solve_side(r, m.users, m.n_users, m.rank, "item_id", "user_id", reg)
 
 
 def merge_user_factors(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:
@@ -270,7 +280,7 @@ def fold_in_missing_users(spark: SparkSession, folder: str, reg: float = DEFAULT
     r = read_ratings_table(spark, folder)
     saved_ids = m.users.select(F.col("id").alias("user_id"))
     missing = r.join(saved_ids, "user_id", "left_anti")
-    return _solve_side(missing, m.items, m.n_items, m.rank, "user_id", "item_id", reg)
+    return solve_side(missing, m.items, m.n_items, m.rank, "user_id", "item_id", reg)
 
 
 def dense_item_factors(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

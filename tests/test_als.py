@@ -88,18 +88,41 @@ def test_matches_numpy_trainer(spark, data_dir):
     assert training.training_error_on(model, ratings).first()["mse"] == pytest.approx(mse, rel=1e-9)
 
 
-def test_hot_item_same_on_both_join_paths(spark):
+@pytest.mark.parametrize("rank", [3, 13])
+def test_hot_item_same_on_both_join_paths(spark, rank):
     # Made-up ratings where one item holds a third of all rows.
     rows = [(u, 7 if u % 3 == 0 else u % 11, float(1 + (u * 7) % 9) / 2, u) for u in range(600)]
     rows += [(u, 3, 2.5, 10_000 + u) for u in range(0, 600, 5)]
     df = spark.createDataFrame(rows, SCHEMA)
-    a = train_als(df, 3, 0.1, 2)
-    b = train_als(df, 3, 0.1, 2, broadcast_bytes=0)
-    for x, y in ((a.user_factors, b.user_factors), (a.item_factors, b.item_factors)):
-        dx, dy = _as_dict(x), _as_dict(y)
-        assert set(dx) == set(dy)
-        for k in dx:
-            np.testing.assert_allclose(dx[k], dy[k], rtol=1e-9, atol=1e-9)
+    want = numpy_als(df.toPandas(), rank, 0.1, 2)
+    for broadcast_bytes in (None, 0):
+        model = train_als(df, rank, 0.1, 2, broadcast_bytes=broadcast_bytes)
+        for got, side in ((_as_dict(model.user_factors), want[0]), (_as_dict(model.item_factors), want[1])):
+            assert set(got) == set(side)
+            for k in got:
+                np.testing.assert_allclose(got[k], side[k], rtol=1e-7, atol=1e-7)
+
+
+def test_learning_curve_matches_numpy_trainer(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    curve = {r["iteration"]: r for r in training.learning_curve(spark, folder).collect()}
+    assert sorted(curve) == list(range(1, 11))
+    ratings = read_ratings_table(spark, folder).toPandas()
+    for iterations in (1, 4, 10):
+        mse = numpy_als(ratings, 10, 0.01, iterations)[2]
+        assert curve[iterations]["mse"] == pytest.approx(mse, rel=1e-6)
+        assert curve[iterations]["rmse"] == pytest.approx(mse**0.5, rel=1e-6)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [None, 0])
+def test_high_rank_matches_numpy_trainer(spark, data_dir, broadcast_bytes):
+    ratings = read_ratings_table(spark, os.path.join(data_dir, "sf0.001"))
+    users, items, _ = numpy_als(ratings.toPandas(), 50, 0.1, 1)
+    model = train_als(ratings, 50, 0.1, 1, broadcast_bytes=broadcast_bytes)
+    for got, want in ((_as_dict(model.user_factors), users), (_as_dict(model.item_factors), items)):
+        assert set(got) == set(want)
+        for k, v in want.items():
+            np.testing.assert_allclose(got[k], v, rtol=1e-6, atol=1e-6)
 
 
 def test_objective_never_rises(spark, data_dir):
@@ -128,6 +151,21 @@ def test_user_solve_meets_normal_equations(spark, data_dir):
         assert np.linalg.norm(a @ sol[uid] - rhs) <= 1e-9 * max(1.0, np.linalg.norm(rhs))
 
 
+def test_high_rank_solve_against_given_vectors(spark):
+    # Made-up ratings; user 1 holds half of them.
+    pick = np.random.default_rng(4)
+    vectors = pick.random((40, 15))
+    rows = [(1 if i % 2 else int(pick.integers(2, 30)), int(pick.integers(40)), float(pick.integers(1, 11)) / 2) for i in range(900)]
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, features array<double>")
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    found = {r["user_id"]: r["features"] for r in saved_model.solve_side(ratings, items, 40, 15, "user_id", "item_id", 0.5).collect()}
+    assert set(found) == {u for u, _, _ in rows}
+    for user, got in found.items():
+        y = vectors[[i for u, i, _ in rows if u == user]]
+        r = np.array([r for u, _, r in rows if u == user])
+        np.testing.assert_allclose(got, np.linalg.solve(y.T @ y + 0.5 * np.eye(15), y.T @ r), rtol=1e-9, atol=1e-9)
+
+
 def test_restart_resumes_with_same_factors(spark, data_dir, scratch_dir):
     folder = os.path.join(data_dir, "sf0.001")
     full = training.train_als_restartable(spark, folder, os.path.join(scratch_dir, "a"), iterations=4)

@@ -4,13 +4,13 @@ A half-step of alternating least squares solves, for every entity ``a`` of one s
 
     x_a = (sum_i y_i y_i^T + reg * I)^-1  sum_i r_ai y_i
 
-over the entity's rating rows, with the other side's vectors ``y`` held fixed. The sums
-are ordinary Spark aggregates (partial aggregation before the shuffle keeps a hot id from
-landing whole in one task); only the final one-row-per-entity systems cross into Python,
-in Arrow batches, where NumPy solves a whole batch at once.
+over the entity's rating rows, with the other side's vectors ``y`` held fixed.
 
-The aggregates take one column per matrix element, which Spark plans and compiles quickly for
-small ranks only. Above ``MOST_SUMMED_RANK``, rows clustered by entity go to NumPy as they are.
+Rows clustered by entity go to NumPy in Arrow batches, where one matrix product per entity
+gives its sums and a batch of systems is solved at once (``solve_clustered``). Where the rows
+are not clustered, or a stream keeps the sums as its state, they are ordinary Spark aggregates,
+one column per matrix element. Spark plans and compiles those quickly for small ranks only, so
+they serve up to ``MOST_SUMMED_RANK``.
 """
 
 from __future__ import annotations
@@ -82,16 +82,6 @@ def _normal_equation_sums(rank: int, rating: str, prefix: str) -> tuple[Column,
     return tuple(aggs)
 
 
-def combine_sums(rank: int) -> list[Column]:
-    """Re-aggregate partial normal-equation sums (the second level of a salted sum)."""
-    return list(_combine_sums(rank))
-
-
-@lru_cache(maxsize=64)
-def _combine_sums(rank: int) -> tuple[Column, ...]:
-    return tuple([F.sum("n").alias("n")] + [F.sum(c).alias(c) for c in gram_names(rank) + rhs_names(rank)])
-
-
 def pack_normal_equations(sums: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
     """Turn scalar sums into ``(key, n, gram, rhs)`` with ``reg`` added once to the
     diagonal; gram is the upper triangle in row-major order."""
@@ -207,27 +197,30 @@ def _partial_sums_solver(key: str, rank: int, reg: float):
     return solve
 
 
-def solve_clustered(rows: DataFrame, key: str, rank: int, reg: float, hot: DataFrame | None = None) -> DataFrame:
-    """Solve every entity's ridge system from its rows ``(key, rating, features)``; returns
-    ``(key, features)``. For any rank.
-
-    All rows of an entity must lie in one partition, except for the ids in ``hot``: each
-    partition sums up its share of those, and the few partial sums meet per id."""
+def _solve_sorted(rows: DataFrame, key: str, rank: int, reg: float, partial: bool) -> DataFrame:
     if not reg > 0:
         raise ValueError("regularisation must be positive")
-    schema = f"{key} bigint, features array<double>"
+    # Sorted after the join with the vectors, as Spark drops a sort in front of a join.
+    ordered = rows.select(key, "rating", "features").sortWithinPartitions(key)
+    return ordered.mapInArrow(_entity_solver(key, rank, float(reg), partial), f"{key} bigint, features array<double>")
+
 
-    def per_partition(part: DataFrame, partial: bool) -> DataFrame:
-        # Sorted after the join with the vectors, as Spark drops a sort in front of a join.
-        ordered = part.select(key, "rating", "features").sortWithinPartitions(key)
-        return ordered.mapInArrow(_entity_solver(key, rank, float(reg), partial), schema)
+def solve_scattered(rows: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
+    """Solve every entity's ridge system from its rows ``(key, rating, features)``, wherever they
+    lie; returns ``(key, features)``. Each partition sums up its share of an entity, and only
+    these sums are shuffled: at most one row per entity and partition."""
+    shares = _solve_sorted(rows, key, rank, reg, partial=True).groupBy(key).agg(F.collect_list("features").alias("sums"))
+    return shares.mapInArrow(_partial_sums_solver(key, rank, float(reg)), f"{key} bigint, features array<double>")
 
+
+def solve_clustered(rows: DataFrame, key: str, rank: int, reg: float, hot: DataFrame | None = None) -> DataFrame:
+    """Like ``solve_scattered``, for rows that lie in one partition per entity, except for the ids
+    in ``hot``, a table of at most a few ids per partition. Nothing but those ids' sums is shuffled."""
     if hot is None:
-        return per_partition(rows, False)
+        return _solve_sorted(rows, key, rank, reg, partial=False)
     ids = F.broadcast(hot.select(key))
-    shares = per_partition(rows.join(ids, key, "left_semi"), True).groupBy(key).agg(F.collect_list("features").alias("sums"))
-    whole = per_partition(rows.join(ids, key, "left_anti"), False)
-    return whole.unionByName(shares.mapInArrow(_partial_sums_solver(key, rank, float(reg)), schema))
+    whole = _solve_sorted(rows.join(ids, key, "left_anti"), key, rank, reg, partial=False)
+    return whole.unionByName(solve_scattered(rows.join(ids, key, "left_semi"), key, rank, reg))
 
 
 def merge_factors(saved: DataFrame, fresh: DataFrame, key: str) -> DataFrame:

@@ -10,16 +10,13 @@ ids that hold more than one partition's share of the rows spread over several pa
 by a deterministic salt. A half-step then runs as:
 
 * fixed vectors small enough (checked from the exact entity count and the rank): they are
-  broadcast to the copy clustered by the solved id; the normal-equation sums are partially
-  aggregated inside each partition, so only about one row per solved entity is shuffled;
+  broadcast to the copy clustered by the solved id, whose entities are summed up and solved in
+  place; only the partial sums of hot ids are shuffled;
 * otherwise: the fixed vectors (copied once per salt for hot ids) shuffle to the copy
   clustered by the fixed id, so the rating rows themselves never move for the join. When
   the solved side has few ids the joined rows are summed inside each partition and only
-  partial sums shuffle; otherwise the joined rows are re-clustered by (solved id, salt),
-  summed there and summed again per id. The choice follows exact row and entity counts.
-
-High ranks take the same joins, but the rows, clustered by the solved id, are summed and solved
-in NumPy (see :mod:`latentrec.operators.factors`).
+  partial sums shuffle; otherwise the joined rows are re-clustered by (solved id, salt) and
+  solved there. The choice follows exact row and entity counts.
 
 Half-step results are cut from their lineage by a reliable checkpoint every second
 iteration and at the end (see :mod:`latentrec.plans.lineage`), keeping plans and recovery
@@ -34,15 +31,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latentrec.functions.columns import dot, squared_norm, upper_triangle_pairs
+from latentrec.functions.columns import dot, squared_norm
 from latentrec.operators.factors import (
-    MOST_SUMMED_RANK,
-    combine_sums,
     init_factors,
-    normal_equation_sums,
     solve_clustered,
-    solve_from_sums,
-    spread_features,
+    solve_scattered,
 )
 from latentrec.operators.joins import expand_by_salt, fits_broadcast, hot_keys, salt_column, shuffle_partitions
 from latentrec.plans.lineage import Materializer
@@ -156,37 +149,17 @@ class RatingLayout:
             return self.copy(other).join(expanded.hint("shuffle_hash"), [y, ysalt]), False
         return self.copy(other).join(vecs.hint("shuffle_hash"), y), False
 
-    def normal_equation_sums(self, side: str, fixed: DataFrame, rank: int, broadcast_bytes: int | None = None) -> DataFrame:
-        """Per-entity sums for ``side`` with the other side's ``fixed(id, features)``."""
-        x = KEYS[side]
-        joined, clustered = self.with_vectors(side, fixed, rank, broadcast_bytes)
-        if clustered:
-            spread = joined.select(x, "rating", *spread_features("features", rank))
-            return spread.groupBy(x).agg(*normal_equation_sums(rank))
-        # Either sum inside each partition first and shuffle partial sums (at most one row per
-        # solved id per partition, the better choice when the solved side has few ids), or
-        # shuffle the joined rows to the solved id's partition and sum there.
-        sums_width = len(upper_triangle_pairs(rank)) + rank + 1
-        if self.partitions * self.n_entities[side] * sums_width <= self.n_rows * (rank + 3):
-            spread = joined.select(x, "rating", *spread_features("features", rank))
-            return spread.groupBy(x).agg(*normal_equation_sums(rank))
-        keys = self.cluster_keys(side)
-        spread = joined.select(*keys, "rating", *spread_features("features", rank))
-        partial = spread.repartition(self.partitions, *keys).groupBy(*keys).agg(*normal_equation_sums(rank))
-        if not self.salted[side]:
-            return partial
-        return partial.groupBy(x).agg(*combine_sums(rank))
-
     def half_step(self, side: str, fixed: DataFrame, rank: int, reg: float, broadcast_bytes: int | None = None) -> DataFrame:
-        if rank > MOST_SUMMED_RANK:
-            rows, clustered = self.with_vectors(side, fixed, rank, broadcast_bytes)
-            if not clustered:
-                rows = rows.repartition(self.partitions, *self.cluster_keys(side))
-            solved = solve_clustered(rows, KEYS[side], rank, reg, self.hot[side] if self.salted[side] else None)
+        """Solve every entity of ``side`` against the other side's ``fixed(id, features)``."""
+        x = KEYS[side]
+        rows, clustered = self.with_vectors(side, fixed, rank, broadcast_bytes)
+        if not clustered and self.partitions * self.n_entities[side] * rank * (rank + 1) <= self.n_rows * (rank + 3):
+            # Few ids: every partition's sums together are smaller than the rows.
+            solved = solve_scattered(rows, x, rank, reg)
         else:
-            sums = self.normal_equation_sums(side, fixed, rank, broadcast_bytes)
-            solved = solve_from_sums(sums, KEYS[side], rank, reg)
-        return solved.select(F.col(KEYS[side]).alias("id"), "features")
+            rows = rows if clustered else rows.repartition(self.partitions, *self.cluster_keys(side))
+            solved = solve_clustered(rows, x, rank, reg, self.hot[side] if self.salted[side] else None)
+        return solved.select(F.col(x).alias("id"), "features")
 
 
 HalfStepHook = Callable[[int, str, DataFrame, DataFrame], None]

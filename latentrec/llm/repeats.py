@@ -11,8 +11,8 @@ smallest hash inside the window. Equal windows choose the same prefix at the sam
 0. Set whole copies of earlier texts aside: they go completely.
 1. Count every chosen prefix. One that occurs once belongs to windows that occur once.
 2. Send only the windows with a repeated prefix to the group of that prefix. A group that is too
-   large for one task is split; each part finds its first windows, and the parts' first windows
-   meet in a second step.
+   large for one task is split; each part finds its first windows. These are dealt by their own
+   content in a second step, so that only equal ones meet, however many share the prefix.
 3. In a group, sort the windows; all but the first of equal ones are repeats.
 4. Join the repeated spans of each document, and cut them out of its text.
 """
@@ -25,7 +25,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latentrec.llm.text import hash_pair
@@ -135,7 +135,7 @@ def _places(counts: np.ndarray) -> np.ndarray:
 
 _GROUPS = "doc_id long, version int, prefix long, place long"
 _MEMBERS = "doc_id long, version int, prefix long, start int, windows int, parts int, payload binary"
-_SEEN = "doc_id long, version int, prefix long, start int, windows int, parts int, payload binary, spans array<struct<start:int,end:int>>"
+_SEEN = "doc_id long, version int, prefix long, spans array<struct<start:int,end:int>>, firsts array<struct<hash:long,start:int>>"
 
 
 def _batch(schema: str, columns: list) -> pa.RecordBatch:
@@ -171,13 +171,16 @@ def _members(symbols: Symbols):
     return read
 
 
-def _repeats_in_groups(symbols: Symbols):
-    """Marks the windows that repeat an earlier one of their group. Rows arrive sorted by group,
-    document and start. Of a group that spans batches only its distinct windows are held."""
+def _repeats_in_groups(symbols: Symbols, split_only: bool = False):
+    """Marks the windows that repeat an earlier one of their group, and lists the first windows of
+    a part of a split group. Rows arrive sorted by group, document and start. Of a group that spans
+    batches only its distinct windows are held. ``split_only`` passes over groups that are whole."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.uint64)] + [np.zeros(0, np.int64)] * 4  # hash, prefix, doc_id, version, start
         for batch in batches:
+            if split_only:
+                batch = batch.filter(pa.compute.greater(batch.column(5), 1))
             if not batch.num_rows:
                 continue
             doc, version, prefix, start, windows = (batch.column(i).to_numpy() for i in range(5))
@@ -199,9 +202,11 @@ def _repeats_in_groups(symbols: Symbols):
             )
             offsets = np.searchsorted(rows[begin], np.arange(len(doc) + 1)).astype(np.int32)
             # Only first windows of a part of a split group are looked at again.
-            open_still = (np.bincount(rows[seen], minlength=len(doc)) < windows) & (batch.column(5).to_numpy() > 1)
-            payload = pa.compute.if_else(pa.array(open_still), batch.column(6), pa.scalar(None, pa.binary()))
-            yield _batch(_SEEN, [*(batch.column(i) for i in range(6)), payload, pa.ListArray.from_arrays(pa.array(offsets), spans)])
+            left = np.flatnonzero(~seen & (batch.column(5).to_numpy() > 1)[rows])
+            firsts = pa.StructArray.from_arrays([pa.array(own[0][left].view(np.int64)), pa.array(own[4][left].astype(np.int32))], ["hash", "start"])
+            ends = np.searchsorted(rows[left], np.arange(len(doc) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(pa.array(offsets), spans), pa.ListArray.from_arrays(pa.array(ends), firsts)]
+            yield _batch(_SEEN, [*(batch.column(i) for i in range(3)), *lists])
 
     return read
 
@@ -235,15 +240,14 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, group_rows: int = 50_000)
     wanted = found.groupBy("doc_id", "version").agg(F.collect_list(member).alias("wanted"))
     members = texts.join(wanted, ["doc_id", "version"], "left").select("doc_id", "version", "text", "wanted").mapInArrow(_members(symbols), _MEMBERS)
 
-    order = ["prefix", "doc_id", "version", "start"]
     part = F.pmod(F.xxhash64("doc_id", "version"), F.col("parts"))
-    marked = (
-        members.withColumn("part", part).repartition("prefix", "part").sortWithinPartitions("prefix", "part", *order[1:])
-        .drop("part").mapInArrow(_repeats_in_groups(symbols), _SEEN)
-    )
-    again = marked.where("payload is not null").select(*[c.split()[0] for c in _MEMBERS.split(", ")]).withColumn("parts", F.lit(1))
-    across = again.repartition("prefix").sortWithinPartitions(*order).mapInArrow(_repeats_in_groups(symbols), _SEEN)
-    both = marked.select("doc_id", "version", "spans").union(across.select("doc_id", "version", "spans"))
+    dealt = members.withColumn("part", part).repartition("prefix", "part").sortWithinPartitions("prefix", "part", "doc_id", "version", "start").drop("part")
+    marked = dealt.mapInArrow(_repeats_in_groups(symbols), _SEEN)
+    firsts = dealt.mapInArrow(_repeats_in_groups(symbols, split_only=True), _SEEN).select("doc_id", "version", "prefix", F.inline("firsts"))
+    nth = F.row_number().over(Window.partitionBy("prefix", "hash").orderBy("doc_id", "version", "start"))
+    span = F.struct("start", (F.col("start") + symbols.window).alias("end"))
+    across = firsts.withColumn("nth", nth).where("nth > 1").select("doc_id", "version", F.array(span).alias("spans"))
+    both = marked.select("doc_id", "version", "spans").union(across)
     return both.where(F.size("spans") > 0).groupBy("doc_id", "version").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 

@@ -97,6 +97,33 @@ def test_split_groups_find_the_same_repeats(spark):
     assert spans(4) == spans(50_000) == {(i, 1, 51) for i in range(1, 30)}
 
 
+def test_a_phrase_with_unlike_surroundings_is_never_compared_in_one_task(spark):
+    class Bounded(Symbols):
+        """Fails in a task that compares a large part of all rows."""
+
+        compared = 0
+
+        def window_hashes(self, payloads, counts):
+            self.compared += len(payloads)
+            assert self.compared < 300
+            return super().window_hashes(payloads, counts)
+
+    phrase = " ".join(f"w{i}" for i in range(18))
+    rows = [" ".join([*(f"a{i}x{j}" for j in range(9)), phrase, *(f"b{i}x{j}" for j in range(9))]) for i in range(600)]
+    rows.append("new " + rows[3])
+    marked = mark_copies(frame(spark, rows).select("doc_id", F.lit(0).alias("version"), "text"))
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = repeated_spans(marked, Bounded("word", 20), group_rows=10).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {(r.doc_id, i) for r in found for s in r.spans for i in range(s.start, s.end)} == {(600, i) for i in range(1, 37)}
+
+
 PAGE = """<html><head><title>T</title><script>var x = "<p>no</p>";</script></head><body><nav><a href="/">Home</a></nav>
 <div class="ad">Buy this, now.</div><article><h1>A  title</h1><p><b>Bold &amp; plain<br>text, here.<p>Second &eacute;.</p>
 <section id="comments"><p>I like this, very much.</p></section></article><aside>More, to read.</aside><footer>&copy; us, here.</footer>"""

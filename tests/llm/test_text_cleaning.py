@@ -135,6 +135,20 @@ def test_main_text_keeps_the_article_only():
     assert main_text("") == main_text("<p></p>") == "" and main_text("plain < text") == "plain < text"
 
 
+def test_main_text_inside_a_form_or_a_wrapper_with_a_telling_name():
+    # Made-up pages.
+    prose = "<h1>Title</h1><p>The first part, which is long. It has more.</p><p>And a second, as long. It ends here.</p>"
+    side = '<div class="sidebar"><p>Read on, too.</p></div><div id="comments"><article><p>' + "Nice, very nice. " * 30 + "</p></article></div>"
+    text = "Title\nThe first part, which is long. It has more.\nAnd a second, as long. It ends here."
+    for start, end in [("<form id=f>", "</form>"), ("<div class='content with-sidebar'>", "</div>"), ("<form><div class='social header'>", "</div></form>")]:
+        for article in (f"<article>{prose}</article>", f"<main>{prose}</main>"):
+            assert main_text(f"<body>{start}{article}{side}{end}") == text
+            assert main_text(f"<body>{start}{article}{end}{side.split('<div id')[0]}") == text
+        assert main_text(f"<body>{start}<div>{prose}</div>{end}") == text
+    assert main_text(f"<article class='post has-notice'>{prose}</article>") == text
+    assert main_text(f"<article>{prose}</article><div class='related'><article><p>Other, short.</p></article></div>{side}") == text
+
+
 def test_main_text_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (1, "u", PAGE, 0), (2, None, None, 0), (3, "v", "", 0)], "page_id long, url string, html string, text int")
     assert sorted(r.n_chars for r in extract_main_text(pages).collect()) == [0, 0, len(main_text(PAGE)), len(main_text(PAGE))]

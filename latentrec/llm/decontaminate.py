@@ -10,7 +10,8 @@ from latentrec.operators.joins import join_small
 from latentrec.plans.lineage import Materializer
 
 WINDOW_WORDS = 13
-# A template of slots alone would match anything, so a window needs this many plain words.
+# A template of slots alone would match anything, so a window with fewer plain words than this is
+# looked up by its actual words and values.
 MIN_PLAIN_WORDS = 8
 
 UNITS = (
@@ -39,7 +40,13 @@ def _split(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def _windows(words: Column, size: int, of, step: int = 1) -> Column:
+def _actual_words(text: Column) -> Column:
+    """The words of ``_marked_words`` with values, without the slots' characters."""
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(\p{N}+(?:[.,]\p{N}+)*)", " $1 ")
+    return F.regexp_replace(text, r"(?:(?<!\p{N})[.,]|[.,](?!\p{N})|[^\p{L}\p{M}\p{N}.,])+", " ")
+
+
+def _windows(words: Column, size: int | Column, of, step: int = 1) -> Column:
     """``of(window)`` for every ``step``-th run of ``size`` words."""
     return let(
         words,
@@ -59,6 +66,29 @@ def _slot_pattern(window: Column) -> Column:
     return let(slots, lambda s: F.array_join(F.transform(s, lambda v: F.array_position(s, v)), ","))
 
 
+def _exact_hits(documents: DataFrame, items: DataFrame, window_words: int, plain, keep: Materializer) -> DataFrame | None:
+    """``doc_id, item_id`` for every run of words equal to a window of an item that has too few
+    plain words for a template; None if no item has such a window."""
+    windows = items.where(F.size("words") > 0).select("item_id", F.least(F.size("words"), F.lit(window_words)).alias("size"), "words").select(
+        "item_id", "size", F.explode(_windows(F.col("words"), F.col("size"), lambda w: w)).alias("window")
+    )
+    actual = F.transform("window", lambda w: F.translate(w, _NAME + _NUMBER + _UNIT, ""))
+    few = keep(windows.where(plain(F.col("window")) < MIN_PLAIN_WORDS).select("item_id", "size", actual.alias("run")))
+    sizes = sorted(r[0] for r in few.select("size").distinct().collect())
+    if not sizes:
+        return None
+    # As with templates, shorter runs a few words apart find the documents in question.
+    part = {n: min(n, n // 2 + 2) for n in sizes}
+    words = _split(_actual_words(F.col("text")))
+    parts = few.select(F.explode(F.coalesce(*[F.when(F.col("size") == n, _windows(F.col("run"), part[n], F.xxhash64)) for n in sizes])).alias("run")).distinct()
+    runs = let(words, lambda w: F.concat(*[_windows(w, part[n], F.xxhash64, n - part[n] + 1) for n in sizes]))
+    suspects = keep(join_small(documents.select("doc_id", F.explode(runs).alias("run")), parts, "run").select("doc_id").distinct(), final=True)
+    index = few.groupBy(F.xxhash64("run").alias("run")).agg(F.min("item_id").alias("item_id"))
+    whole = let(words, lambda w: F.concat(*[_windows(w, n, F.xxhash64) for n in sizes]))
+    checked = join_small(documents.select("doc_id", "text"), suspects, "doc_id").select("doc_id", F.explode(whole).alias("run"))
+    return join_small(checked, index, "run", row_bytes=128).select("doc_id", "item_id")
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, item_id, n_windows`` for documents that hold passages of benchmark items.
 
@@ -68,9 +98,11 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window_wo
     question asked again with other values. ``n_windows`` counts the hits; a window that several
     items share is credited to the smallest ``item_id``, so shared phrases make no pairs.
 
-    Items shorter than a window are looked up as a window of their own length, if they have the
-    plain words a window needs. Null and empty texts match nothing; repeated rows of a document
-    add up; other columns are ignored. Documents without a hit are not returned.
+    Items shorter than a window are looked up as a window of their own length. A window with few
+    words besides numbers, units and names is looked up as it is, with its own values, whatever
+    its length: an item of one word is found wherever that word stands. Null and empty texts match
+    nothing; repeated rows of a document add up; other columns are ignored. Documents without a
+    hit are not returned.
     """
     plain = lambda window: F.size(F.filter(window, lambda w: ~w.rlike(f"^{_SLOTS}")))
     described = lambda window: F.struct(_template(window).alias("template"), _slot_pattern(window).alias("slots"), plain(window).alias("plain"))
@@ -78,7 +110,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window_wo
 
     items = benchmark.select("item_id", "text", _split(_marked_words(F.col("text"), values=True)).alias("words"))
     sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(window_words)).alias("n")).where(F.col("n") >= MIN_PLAIN_WORDS).distinct().collect()]
-    hits = None
+    hits = _exact_hits(documents, items, window_words, plain, keep)
     for size in sorted(sizes):
         own = items.where(F.size("words") == size) if size < window_words else items
         index = (

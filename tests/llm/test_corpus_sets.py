@@ -72,6 +72,18 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert contaminated_documents(documents, benchmark.where("false")).count() == 0
 
 
+def test_short_and_number_heavy_questions_are_found_as_they_are(spark):
+    # Made-up questions and documents.
+    sums = "Add 3 km, 4.5 km and 12 to 7, 8, 9, 10, 11 and then 1,000 for Anna Berg in Rome."
+    questions = {1: "What is the capital of France?", 2: "Solve 3x + 5y = 12, 2x - 7y = 4.", 3: sums, 4: "", 5: None}
+    rows = [f"He asked: {q} Nobody knew." for q in (questions[1], questions[2], sums)]
+    rows += ["Then Anna said What is  the capital of France", "What is the capital of Spain?", "Solve 3x + 5y = 12, 2x - 7y = 5.", sums.replace("8", "6"), None, ""]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents, benchmark).collect()} == {(0, 1), (1, 2), (2, 3), (3, 1)}
+    assert {r.doc_id for r in drop_contaminated(documents, benchmark).collect()} == {4, 5, 6, 7, 8}
+
+
 def test_only_maximal_conversations_stay(spark):
     # Made-up chat turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "<|im_end|> bye")]

@@ -58,7 +58,9 @@ def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return judge_urls(pages, read_table(spark, folder, "labels"), HOST_RULES)
+    # The number that ends a url's path is the id of the page's document.
+    document = F.regexp_extract("url", r"^[^?#]*/(\d+)[^/?#]*(?:[?#]|$)", 1).try_cast("long")
+    return judge_urls(pages, read_table(spark, folder, "labels"), HOST_RULES, document)
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,12 +67,13 @@ def matching_token_sets(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     return found.where(F.size(F.array_except("rule", "tokens")) == 0).select("tokens").distinct()
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, host_rules: tuple[HostRule, ...] = ()) -> DataFrame:
+def judge_urls(pages: DataFrame, labels: DataFrame, host_rules: tuple[HostRule, ...] = (), document: Column | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` ('allow' or 'block') to every page.
 
     The longest host rule that fits decides and is named in ``rule``; other urls are blocked
-    if they match a rule mined from ``labels`` (``doc_id`` of the page, ``quality``,
-    ``toxic``; low quality or toxic means block) and allowed otherwise. A null url has an
+    if they match a rule mined from ``labels`` (``doc_id``, ``quality``,
+    ``toxic``; low quality or toxic means block) and allowed otherwise. ``document`` gives the
+    ``doc_id`` of a page's document, by default its ``page_id``. A null url has an
     empty host and path. Columns of ``pages`` with these four names are replaced; the others
     pass through, repeated rows included.
     """
@@ -88,8 +89,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, host_rules: tuple[HostRule,
     fixed = F.coalesce(*[F.when(F.col("rule") == r.host + r.path, F.lit(r.verdict)) for r in by_length], nothing)
 
     judged = judged.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    bad = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("block"))
-    labelled = judged.select("page_id", "tokens").join(bad.where(F.col("block").isNotNull()), "page_id")
+    bad = labels.groupBy(F.col("doc_id").alias("document")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("block"))
+    labelled = judged.select((F.col("page_id") if document is None else document).alias("document"), "tokens").join(bad.where(F.col("block").isNotNull()), "document")
     blocked = matching_token_sets(judged, mine_block_rules(labelled)).withColumn("matched", F.lit(True))
     mined = F.when(F.col("matched"), F.lit("block")).otherwise(F.lit("allow"))
     return join_small(judged, blocked, "tokens", "left", row_bytes=1024).withColumn("verdict", F.coalesce(fixed, mined)).drop("tokens", "matched")

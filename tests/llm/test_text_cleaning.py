@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from latentrec.llm.jobs import url_verdicts
 from latentrec.llm.line_dedup import drop_common_lines
 from latentrec.llm.main_text import extract_main_text, main_text
 from latentrec.llm.quality import judge_quality
@@ -169,6 +170,15 @@ def test_url_rules_and_mined_rules(spark):
     assert judge_urls(pages, labels.where("false")).where("verdict = 'block'").count() == 0
 
 
+def test_labels_belong_to_the_document_named_in_the_url(spark, scratch_dir):
+    # Made-up hosts and labels.
+    urls = [f"http://{'bad' if i < 20 else 'good'}.net/en/{1000 + i}{('', '.html', '?page=2', '#top')[i % 4]}" for i in range(40)] + [None, "http://good.net/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch_dir}/pages.parquet")
+    spark.createDataFrame([(1000 + i, int(i >= 20), 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    out = {r.page_id: r.verdict for r in url_verdicts(spark, scratch_dir).collect()}
+    assert out == {i: "block" if i < 20 else "allow" for i in range(42)}
+
+
 def test_mined_rules_are_minimal_and_confident(spark):
     rows = [(["a", "b"], True)] * 8 + [(["a", "c"], False)] * 8 + [(["b", "c"], True)] * 8
     labelled = spark.createDataFrame(rows, "tokens array<string>, block boolean")

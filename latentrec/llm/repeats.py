@@ -241,7 +241,9 @@ def repeated_spans(texts: DataFrame, symbols: Symbols, group_rows: int = 50_000)
     members = texts.join(wanted, ["doc_id", "version"], "left").select("doc_id", "version", "text", "wanted").mapInArrow(_members(symbols), _MEMBERS)
 
     part = F.pmod(F.xxhash64("doc_id", "version"), F.col("parts"))
-    dealt = members.withColumn("part", part).repartition("prefix", "part").sortWithinPartitions("prefix", "part", "doc_id", "version", "start").drop("part")
+    dealt = members.withColumn("part", part).repartition("prefix", "part").drop("part")
+    # One task may hold several parts of a group; they are compared as one, in order of document.
+    dealt = dealt.sortWithinPartitions("prefix", "doc_id", "version", "start")
     marked = dealt.mapInArrow(_repeats_in_groups(symbols), _SEEN)
     firsts = dealt.mapInArrow(_repeats_in_groups(symbols, split_only=True), _SEEN).select("doc_id", "version", "prefix", F.inline("firsts"))
     nth = F.row_number().over(Window.partitionBy("prefix", "hash").orderBy("doc_id", "version", "start"))

@@ -85,17 +85,23 @@ def test_repeated_passages_match_a_plain_search(spark, unit, window):
         assert (bytes(r.kept), r.n_units, r.n_removed, r.n_spans) == (join(kept), n, removed, runs), rows[r.doc_id]
 
 
-def test_split_groups_find_the_same_repeats(spark):
-    rows = [f"{i} " + " ".join(map(str, range(50))) + f" {i}" for i in range(30)]
-    marked = mark_copies(frame(spark, rows).select("doc_id", F.lit(0).alias("version"), "text"))
-    spans = lambda size: {(r.doc_id, s, e) for r in repeated_spans(marked, Symbols("word", 20), group_rows=size).collect() for s, e in merged(r.spans)}
-
+@pytest.mark.parametrize("partitions", ["1", "8"])
+def test_split_groups_find_the_same_repeats(spark, partitions):
     def merged(spans):
         covered = sorted({i for s in spans for i in range(s.start, s.end)})
         starts = [i for i in covered if i - 1 not in covered]
         return [(s, next(e for e in range(s, 10**6) if e not in covered)) for s in starts]
 
-    assert spans(4) == spans(50_000) == {(i, 1, 51) for i in range(1, 30)}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        for first in (5, 100):
+            rows = [(first + i, 0, f"{i} " + " ".join(map(str, range(50))) + f" {i}") for i in range(30)]
+            marked = mark_copies(spark.createDataFrame(rows, "doc_id long, version int, text string"))
+            found = repeated_spans(marked, Symbols("word", 20), group_rows=4).collect()
+            assert {(r.doc_id, s, e) for r in found for s, e in merged(r.spans)} == {(first + i, 1, 51) for i in range(1, 30)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_a_phrase_with_unlike_surroundings_is_never_compared_in_one_task(spark):

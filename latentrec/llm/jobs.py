@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from latentrec.llm.conversations import collapse_snapshots, render_chat
 from latentrec.llm.decontaminate import contaminated_documents
+from latentrec.llm.fill_in_middle import fill_in_middle, restored
 from latentrec.llm.line_dedup import drop_common_lines
 from latentrec.llm.main_text import extract_main_text
+from latentrec.llm.mixing import mix_sources
 from latentrec.llm.packing import pack_documents
 from latentrec.llm.quality import judge_quality
 from latentrec.llm.repeats import drop_repeats
 from latentrec.llm.simhash import near_duplicate_groups
 from latentrec.llm.url_rules import HostRule, judge_urls
+from latentrec.llm.whitening import as_integers, whiten
 from latentrec.sources.tables import read_table
 
 HOST_RULES = (
@@ -88,3 +91,23 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its bytes, those in 100-byte strings seen earlier, and the digest of the rest."""
     kept = drop_repeats(read_table(spark, folder, "documents"), "byte", 100)
     return kept.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the eight widest principal components, whitened."""
+    vectors = read_table(spark, folder, "embeddings")
+    return whiten(vectors.select("vec_id", as_integers(F.col("embedding")).alias("x")), components=8)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its source's size and target and how many of its words the mix takes."""
+    mixed = mix_sources(read_table(spark, folder, "documents"))
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["length"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def middles_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where it was cut, and the digests of its rearranged and its restored text."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    back = F.sha2(restored(F.col("output"), F.col("form")), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), back.alias("restored_sha256"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _WHITE_RUN = r"[\x20\x09-\x0D]+"
+# A word: a run of anything else.
+NO_SPACE = r"[^\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:

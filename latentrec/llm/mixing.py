@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latentrec.llm.text import NO_SPACE
-from latentrec.operators.joins import join_small
+from latentrec.operators.joins import join_small, shuffle_partitions
 from latentrec.plans.lineage import Materializer
 
 # Documents whose places in their source's stream one task works out together, and slots that one
 # row stands for before they are dealt.
 _BUCKET_DOCUMENTS = 20_000
-_SLOTS_A_ROW = 1 << 16
+_SLOTS_A_ROW = 1 << 12
 _ROUNDS = 16
 
 
@@ -88,8 +88,9 @@ def mix_sources(
     shards = F.greatest(F.round(F.sum("slots").over(Window.partitionBy()) / shard_slots), F.lit(1)).cast("long")
     sources = keep(sources.withColumn("shards", shards), final=True)
 
-    # Slots: a row for many of them first, so that a large source is dealt to many tasks.
-    dealt = sources.where("slots > 0").select("nr", "blocks", "slots", "shards", F.explode(F.expr(f"sequence(0L, slots - 1, {_SLOTS_A_ROW}L)")).alias("first")).repartition("nr", "first")
+    # Slots: a row for many of them first, so that a large source is dealt to many tasks. Their number
+    # is given, as Spark would take so few rows for the work of one task.
+    dealt = sources.where("slots > 0").select("nr", "blocks", "slots", "shards", F.explode(F.expr(f"sequence(0L, slots - 1, {_SLOTS_A_ROW}L)")).alias("first")).repartition(shuffle_partitions(documents), "nr", "first")
     slot = dealt.select("nr", "blocks", "shards", F.explode(F.expr(f"sequence(first, least(first + {_SLOTS_A_ROW}L, slots) - 1)")).alias("slot"))
     round_of = F.expr("slot div blocks")
     slot = slot.select(
@@ -112,7 +113,8 @@ def mix_sources(
     pieces = pieces.select("row", "nr", "block", start.alias("start"), (end - start).alias("length"))
 
     piece = F.struct("shard", "slot", "start", "length")
-    used = pieces.join(slot, ["nr", "block"]).groupBy("row").agg(F.collect_list(piece).alias("pieces"))
+    # Both sides grow with the corpus, whatever Spark makes of the few rows the slots start from.
+    used = pieces.join(slot.hint("merge"), ["nr", "block"]).groupBy("row").agg(F.collect_list(piece).alias("pieces"))
     return (
         join_small(numbered.join(used, "row", "left"), sources.select("nr", "source_size", "target"), "nr")
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("pieces", F.array().cast("array<struct<shard:bigint,slot:bigint,start:bigint,length:bigint>>")).alias("pieces"))

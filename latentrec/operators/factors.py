@@ -1,16 +1,8 @@
-"""Factor tables: starting vectors, normal equations, ridge solves and merges.
+"""Factor tables: starting vectors, running normal equations and merges.
 
-A half-step of alternating least squares solves, for every entity ``a`` of one side,
-
-    x_a = (sum_i y_i y_i^T + reg * I)^-1  sum_i r_ai y_i
-
-over the entity's rating rows, with the other side's vectors ``y`` held fixed.
-
-Rows clustered by entity go to NumPy in Arrow batches, where one matrix product per entity
-gives its sums and a batch of systems is solved at once (``solve_clustered``). Where the rows
-are not clustered, or a stream keeps the sums as its state, they are ordinary Spark aggregates,
-one column per matrix element. Spark plans and compiles those quickly for small ranks only, so
-they serve up to ``MOST_SUMMED_RANK``.
+Batch jobs add up and solve each entity's ridge system in :mod:`latentrec.operators.blocks`. A stream
+keeps the sums of each entity as its state instead, as ordinary Spark aggregates, one column
+per matrix element; ``solve_from_sums`` solves from those.
 """
 
 from __future__ import annotations
@@ -22,8 +14,6 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.columns import hashed_vector, upper_triangle_pairs
 
-MOST_SUMMED_RANK = 12
-
 
 def init_factors(ids: DataFrame, rank: int, seed: int = 42, side: str = "item", id_col: str = "id") -> DataFrame:
     """Give each distinct id of ``ids[id_col]`` a starting vector of ``rank`` hashed
@@ -82,22 +72,6 @@ def _normal_equation_sums(rank: int, rating: str, prefix: str) -> tuple[Column,
     return tuple(aggs)
 
 
-def pack_normal_equations(sums: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
-    """Turn scalar sums into ``(key, n, gram, rhs)`` with ``reg`` added once to the
-    diagonal; gram is the upper triangle in row-major order."""
-    pairs = upper_triangle_pairs(rank)
-    gram = [
-        (F.col(name) + F.lit(float(reg))) if a == b else F.col(name)
-        for (a, b), name in zip(pairs, gram_names(rank))
-    ]
-    return sums.select(
-        key,
-        F.col("n").cast("bigint").alias("n"),
-        F.array(*gram).alias("gram"),
-        F.array(*[F.col(c) for c in rhs_names(rank)]).alias("rhs"),
-    )
-
-
 def _ridge_solver(key: str, rank: int, reg: float):
     """Build the per-batch solve as a self-contained closure over NumPy and PyArrow, so
     Python workers need nothing but those two libraries to run it."""
@@ -140,89 +114,6 @@ def solve_from_sums(sums: DataFrame, key: str, rank: int, reg: float) -> DataFra
     return sums.select(*cols).mapInArrow(_ridge_solver(key, rank, float(reg)), f"{key} bigint, features array<double>")
 
 
-def _entity_solver(key: str, rank: int, reg: float, partial: bool):
-    """Build the function that solves every entity of rows sorted by ``key``, or with ``partial``
-    returns its sums, a matrix of sum y y^T and, as last column, sum rating * y."""
-    # At most 64 MB of matrices at a time, even if every row is an entity of its own.
-    step = max(1, (64 << 20) // (8 * rank * (rank + 1)))
-
-    def solve(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        def finished(ids, sums):
-            values = sums if partial else np.linalg.solve(sums[:, :, :rank] + reg * np.eye(rank), sums[:, :, rank:])
-            offsets = np.arange(len(ids) + 1, dtype=np.int32) * np.int32(values[0].size)
-            features = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.reshape(-1)))
-            return pa.record_batch([pa.array(ids), features], [key, "features"])
-
-        open_id, open_sums = None, None  # the entity whose rows may go on in the next slice
-        for batch in batches:
-            for at in range(0, batch.num_rows, step):
-                rows = batch.slice(at, step)
-                ids = rows.column(key).to_numpy(zero_copy_only=False)
-                y = rows.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
-                with_rating = np.column_stack([y, rows.column("rating").to_numpy(zero_copy_only=False)])
-                starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-                sums = np.stack([y[s:e].T @ with_rating[s:e] for s, e in zip(starts, [*starts[1:], len(ids)])])
-                ids = ids[starts]
-                if open_id is not None and open_id[0] == ids[0]:
-                    sums[0] += open_sums[0]
-                elif open_id is not None:
-                    yield finished(open_id, open_sums)
-                if len(ids) > 1:
-                    yield finished(ids[:-1], sums[:-1])
-                open_id, open_sums = ids[-1:], sums[-1:].copy()
-        if open_id is not None:
-            yield finished(open_id, open_sums)
-
-    return solve
-
-
-def _partial_sums_solver(key: str, rank: int, reg: float):
-    """Build the function that adds up each row's list of partial sums and solves the system."""
-
-    def solve(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        for batch in batches:
-            lists = batch.column("sums")
-            found = []
-            for i in range(batch.num_rows):
-                s = lists[i].values.flatten().to_numpy(zero_copy_only=False).reshape(-1, rank, rank + 1).sum(axis=0)
-                found.append(np.linalg.solve(s[:, :rank] + reg * np.eye(rank), s[:, rank]))
-            yield pa.record_batch([batch.column(key), pa.array(found, pa.list_(pa.float64()))], [key, "features"])
-
-    return solve
-
-
-def _solve_sorted(rows: DataFrame, key: str, rank: int, reg: float, partial: bool) -> DataFrame:
-    if not reg > 0:
-        raise ValueError("regularisation must be positive")
-    # Sorted after the join with the vectors, as Spark drops a sort in front of a join.
-    ordered = rows.select(key, "rating", "features").sortWithinPartitions(key)
-    return ordered.mapInArrow(_entity_solver(key, rank, float(reg), partial), f"{key} bigint, features array<double>")
-
-
-def solve_scattered(rows: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
-    """Solve every entity's ridge system from its rows ``(key, rating, features)``, wherever they
-    lie; returns ``(key, features)``. Each partition sums up its share of an entity, and only
-    these sums are shuffled: at most one row per entity and partition."""
-    shares = _solve_sorted(rows, key, rank, reg, partial=True).groupBy(key).agg(F.collect_list("features").alias("sums"))
-    return shares.mapInArrow(_partial_sums_solver(key, rank, float(reg)), f"{key} bigint, features array<double>")
-
-
-def solve_clustered(rows: DataFrame, key: str, rank: int, reg: float, hot: DataFrame | None = None) -> DataFrame:
-    """Like ``solve_scattered``, for rows that lie in one partition per entity, except for the ids
-    in ``hot``, a table of at most a few ids per partition. Nothing but those ids' sums is shuffled."""
-    if hot is None:
-        return _solve_sorted(rows, key, rank, reg, partial=False)
-    ids = F.broadcast(hot.select(key))
-    whole = _solve_sorted(rows.join(ids, key, "left_anti"), key, rank, reg, partial=False)
-    return whole.unionByName(solve_scattered(rows.join(ids, key, "left_semi"), key, rank, reg))
-
-
 def merge_factors(saved: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """Replace saved vectors by fresh ones for the ids that were solved; keep the rest.
     Returns ``(key, features, source)`` with source 'new' or 'saved'."""

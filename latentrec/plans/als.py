@@ -5,18 +5,9 @@ against the new user vectors; ``reg`` is added once per entity, not per rating,
 are no biases, centring or clipping. Starting item vectors are hashed from
 ``(seed, 'item', id, d)``, so a run is reproducible whatever the partitioning.
 
-Data layout. The ratings are cached once per side, hash-clustered by that side's id, with
-ids that hold more than one partition's share of the rows spread over several partitions
-by a deterministic salt. A half-step then runs as:
-
-* fixed vectors small enough (checked from the exact entity count and the rank): they are
-  broadcast to the copy clustered by the solved id, whose entities are summed up and solved in
-  place; only the partial sums of hot ids are shuffled;
-* otherwise: the fixed vectors (copied once per salt for hot ids) shuffle to the copy
-  clustered by the fixed id, so the rating rows themselves never move for the join. When
-  the solved side has few ids the joined rows are summed inside each partition and only
-  partial sums shuffle; otherwise the joined rows are re-clustered by (solved id, salt) and
-  solved there. The choice follows exact row and entity counts.
+The ratings are dealt into blocks once per side and cached (see
+:mod:`latentrec.operators.blocks`). A half-step ships each vector of the other side once to every
+block that needs it; the ratings never move again.
 
 Half-step results are cut from their lineage by a reliable checkpoint every second
 iteration and at the end (see :mod:`latentrec.plans.lineage`), keeping plans and recovery
@@ -28,22 +19,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from latentrec.functions.columns import dot, squared_norm
-from latentrec.operators.factors import (
-    init_factors,
-    solve_clustered,
-    solve_scattered,
-)
-from latentrec.operators.joins import expand_by_salt, fits_broadcast, hot_keys, salt_column, shuffle_partitions
+from latentrec.operators.blocks import RatingBlocks, ridge_solution
+from latentrec.operators.factors import init_factors
+from latentrec.operators.joins import attach_vectors
 from latentrec.plans.lineage import Materializer
 
-KEYS = {"user": "user_id", "item": "item_id"}
-SALTS = {"user": "usalt", "item": "isalt"}
-OTHER = {"user": "item", "item": "user"}
-
 
 @dataclass
 class ALSModel:
@@ -75,91 +59,19 @@ def check_params(rank: int, reg: float, iterations: int) -> None:
 
 
 class RatingLayout:
-    """Ratings cached per side, clustered by id with hot ids salted (see module doc)."""
+    """Both sides' blocks of one ratings table. The table is read twice, to count the users' rows and
+    to deal them; the items' blocks are dealt from the users'."""
 
     def __init__(self, ratings: DataFrame, materialize: Materializer, partitions: int | None = None):
-        self.materialize = materialize
-        self.partitions = partitions or shuffle_partitions(ratings)
-        base = ratings.select(
-            F.col("user_id").cast("bigint").alias("user_id"),
-            F.col("item_id").cast("bigint").alias("item_id"),
-            F.col("rating").cast("double").alias("rating"),
-        )
-        self.counts = {
-            side: materialize.persist(base.groupBy(KEYS[side]).agg(F.count(F.lit(1)).alias("n")))
-            for side in ("user", "item")
-        }
-        stats = {
-            side: self.counts[side].agg(
-                F.count(F.lit(1)).alias("e"), F.sum("n").alias("t"), F.max("n").alias("m")
-            ).first()
-            for side in ("user", "item")
-        }
-        self.n_entities = {side: int(stats[side]["e"]) for side in ("user", "item")}
-        self.n_rows = int(stats["user"]["t"] or 0)
-        if self.n_rows == 0:
+        users = RatingBlocks(ratings, "user_id", "item_id", materialize, partitions)
+        if not users.n_rows:
             raise ValueError("no valid ratings to train on")
-        self.hot = {
-            side: materialize.persist(hot_keys(self.counts[side], KEYS[side], self.n_rows, self.partitions))
-            for side in ("user", "item")
-        }
-        # A side without hot ids is clustered by the id alone; Spark then knows the cached
-        # copy is partitioned by it and aggregates per id without another shuffle.
-        fair = max(1.0, self.n_rows / max(1, self.partitions))
-        self.salted = {side: float(stats[side]["m"] or 0) > fair for side in ("user", "item")}
-        self.base = (
-            base.join(F.broadcast(self.hot["user"].withColumnRenamed("n_salt", "nu")), "user_id", "left")
-            .join(F.broadcast(self.hot["item"].withColumnRenamed("n_salt", "ni")), "item_id", "left")
-            .select(
-                "user_id",
-                "item_id",
-                "rating",
-                salt_column(F.col("nu"), [F.col("item_id"), F.col("rating")]).alias("usalt"),
-                salt_column(F.col("ni"), [F.col("user_id"), F.col("rating")]).alias("isalt"),
-            )
-        )
-        self._copies: dict[str, DataFrame] = {}
-
-    def ids(self, side: str) -> DataFrame:
-        return self.counts[side].select(F.col(KEYS[side]).alias("id"))
-
-    def cluster_keys(self, side: str) -> list[str]:
-        return [KEYS[side], SALTS[side]] if self.salted[side] else [KEYS[side]]
-
-    def copy(self, side: str) -> DataFrame:
-        """Ratings hash-clustered by the id (and salt, if the side has hot ids) of ``side``;
-        built and cached on first use."""
-        if side not in self._copies:
-            c = self.base.repartition(self.partitions, *self.cluster_keys(side))
-            c = self.materialize.persist(c)
-            c.count()
-            self._copies[side] = c
-        return self._copies[side]
-
-    def with_vectors(self, side: str, fixed: DataFrame, rank: int, broadcast_bytes: int | None = None) -> tuple[DataFrame, bool]:
-        """The ratings with the vectors of the other side, ``fixed(id, features)``, and whether they
-        are still clustered by ``side``."""
-        other = OTHER[side]
-        y, ysalt = KEYS[other], SALTS[other]
-        vecs = fixed.select(F.col("id").alias(y), "features")
-        if fits_broadcast(self.n_entities[other], rank, broadcast_bytes):
-            return self.copy(side).join(F.broadcast(vecs), y), True
-        if self.salted[other]:
-            expanded = expand_by_salt(vecs, y, self.hot[other]).withColumnRenamed("salt", ysalt)
-            return self.copy(other).join(expanded.hint("shuffle_hash"), [y, ysalt]), False
-        return self.copy(other).join(vecs.hint("shuffle_hash"), y), False
-
-    def half_step(self, side: str, fixed: DataFrame, rank: int, reg: float, broadcast_bytes: int | None = None) -> DataFrame:
+        self.blocks = {"user": users, "item": RatingBlocks(users.ratings(), "item_id", "user_id", materialize, partitions)}
+        self.n_entities = {side: b.n_entities for side, b in self.blocks.items()}
+
+    def half_step(self, side: str, fixed: DataFrame, rank: int, reg: float, observed: tuple[Observation, Observation] | None = None) -> DataFrame:
         """Solve every entity of ``side`` against the other side's ``fixed(id, features)``."""
-        x = KEYS[side]
-        rows, clustered = self.with_vectors(side, fixed, rank, broadcast_bytes)
-        if not clustered and self.partitions * self.n_entities[side] * rank * (rank + 1) <= self.n_rows * (rank + 3):
-            # Few ids: every partition's sums together are smaller than the rows.
-            solved = solve_scattered(rows, x, rank, reg)
-        else:
-            rows = rows if clustered else rows.repartition(self.partitions, *self.cluster_keys(side))
-            solved = solve_clustered(rows, x, rank, reg, self.hot[side] if self.salted[side] else None)
-        return solved.select(F.col(x).alias("id"), "features")
+        return self.blocks[side].solve(fixed, rank, ridge_solution(rank, float(reg)), observed).select("id", F.col("result").alias("features"))
 
 
 HalfStepHook = Callable[[int, str, DataFrame, DataFrame], None]
@@ -174,21 +86,22 @@ def train_als(
     initial_items: DataFrame | None = None,
     on_half_step: HalfStepHook | None = None,
     start_iteration: int = 1,
-    broadcast_bytes: int | None = None,
     layout: RatingLayout | None = None,
+    costs: list[dict] | None = None,
 ) -> ALSModel:
     """Learn user and item vectors from ``ratings(user_id, item_id, rating)``.
 
     ``initial_items(id, features)`` replaces the hashed start for the ids it covers (warm
     start, or resuming a stopped run at ``start_iteration``). ``on_half_step(iteration,
     side, users, items)`` is called after each materialised half-step; ``items`` is the
-    previous item table after a user half-step.
+    previous item table after a user half-step. ``costs`` receives, per half-step, ``iteration``,
+    ``side`` and the counts that :meth:`RatingBlocks.solve` gathers while it runs.
     """
     check_params(rank, reg, iterations)
     spark = ratings.sparkSession
     materialize = Materializer(spark)
     layout = layout or RatingLayout(ratings, materialize)
-    items = init_factors(layout.ids("item"), rank, seed, "item")
+    items = init_factors(layout.blocks["item"].ids, rank, seed, "item")
     if initial_items is not None:
         given = initial_items.select(F.col("id"), F.col("features").alias("_given"))
         items = (
@@ -196,17 +109,24 @@ def train_als(
             .select("id", F.coalesce("_given", "features").alias("features"))
         )
     items = materialize(items)
+
+    def half_step(it: int, side: str, fixed: DataFrame) -> DataFrame:
+        observed = (Observation(), Observation()) if costs is not None else None
+        solved = materialize(layout.half_step(side, fixed, rank, reg, observed), final=it == iterations or costs is not None)
+        if observed:
+            costs.append({"iteration": it, "side": side} | observed[0].get | observed[1].get)
+        return solved
+
     users = None
     for it in range(start_iteration, iterations + 1):
-        last = it == iterations
-        users = materialize(layout.half_step("user", items, rank, reg, broadcast_bytes), final=last)
+        users = half_step(it, "user", items)
         if on_half_step:
             on_half_step(it, "user", users, items)
-        items = materialize(layout.half_step("item", users, rank, reg, broadcast_bytes), final=last)
+        items = half_step(it, "item", users)
         if on_half_step:
             on_half_step(it, "item", users, items)
     if users is None:
-        users = materialize(layout.half_step("user", items, rank, reg, broadcast_bytes), final=True)
+        users = half_step(iterations, "user", items)
     model = ALSModel(users, items, rank, reg, iterations, seed, layout.n_entities["user"], layout.n_entities["item"])
     # Release the cached inputs and intermediate vectors; the returned tables are either
     # checkpointed or kept cached. A layout passed in belongs to the caller.
@@ -218,8 +138,6 @@ def training_objective(ratings: DataFrame, users: DataFrame, items: DataFrame, r
                        n_users: int, n_items: int, broadcast_bytes: int | None = None) -> float:
     """J = sum over rows (repeats counted) of (rating - u.p)^2 + reg * (sum |u|^2 + sum |p|^2)
     over the entities with rows, returned as a number."""
-    from latentrec.operators.joins import attach_vectors
-
     rows = ratings.select("user_id", "item_id", "rating")
     scored = attach_vectors(rows, users, "user_id", "u", "inner", n_users, rank, broadcast_bytes)
     scored = attach_vectors(scored, items, "item_id", "p", "inner", n_items, rank, broadcast_bytes)

@@ -9,6 +9,7 @@ size broadcast decisions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,11 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.columns import hashed_vector, time_bucket_col
 from latentrec.operators import scoring
+from latentrec.operators.blocks import RatingBlocks, ridge_equations, ridge_solution
 from latentrec.operators.catalog import approximate_top_k_items, score_all_items, top_k_items, top_k_per_user
-from latentrec.operators.factors import (
-    MOST_SUMMED_RANK,
-    merge_factors,
-    normal_equation_sums,
-    pack_normal_equations,
-    solve_clustered,
-    solve_from_sums,
-    spread_features,
-)
-from latentrec.operators.joins import attach_vectors, fits_broadcast, hot_ids, join_small, salt_column, shuffle_partitions
+from latentrec.operators.factors import merge_factors
+from latentrec.operators.joins import fits_broadcast, join_small
+from latentrec.plans.lineage import Materializer
 from latentrec.sources.sinks import fresh_output_path, write_table
 from latentrec.sources.tables import (
     read_factors,
@@ -225,21 +220,18 @@ def top_n_unrated_with_titles(spark: SparkSession, folder: str, n: int = 10) ->
     return top.join(movies, "item_id", "left").select("user_id", "position", "item_id", "title", "score")
 
 
-def solve_side(rows: DataFrame, fixed: DataFrame, n_fixed: int, rank: int, key: str, other: str, reg: float,
-               packed: bool = False) -> DataFrame:
-    """Solve, or with ``packed`` only state, the ridge system of every ``key`` of ``rows`` against
-    the ``fixed(id, features)`` vectors of ``other``."""
-    joined = attach_vectors(rows.select(key, other, "rating"), fixed, other, "_v", "inner", n_fixed, rank)
-    if rank > MOST_SUMMED_RANK and not packed:
-        n = shuffle_partitions(rows)
-        hot = hot_ids(rows, [key], n)[key]
-        salt = salt_column(F.col("n_salt"), [F.col(other), F.col("rating")])
-        clustered = joined.join(F.broadcast(hot), key, "left").withColumn("salt", salt).repartition(n, key, "salt")
-        return solve_clustered(clustered.withColumnRenamed("_v", "features"), key, rank, reg, hot)
-    sums = joined.select(key, "rating", *spread_features("_v", rank)).groupBy(key).agg(*normal_equation_sums(rank))
-    if packed:
-        return pack_normal_equations(sums, key, rank, reg)
-    return solve_from_sums(sums, key, rank, reg)
+def solve_side(rows: DataFrame, fixed: DataFrame, rank: int, key: str, other: str, finish: Callable) -> DataFrame:
+    """``key, n, result``: what ``finish`` makes of the sums of every ``key`` of ``rows`` against the
+    ``fixed(id, features)`` vectors of ``other``. Computed at once, so that the dealt ratings need not
+    stay cached."""
+    keep = Materializer(rows.sparkSession)
+    solved = keep(RatingBlocks(rows, key, other, keep).solve(fixed, rank, finish), final=True)
+    keep.release(keep=(solved,))
+    return solved.withColumnRenamed("id", key)
+
+
+def _solved_vectors(rows: DataFrame, fixed: DataFrame, rank: int, key: str, other: str, reg: float) -> DataFrame:
+    return solve_side(rows, fixed, rank, key, other, ridge_solution(rank, reg)).select(key, F.col("result").alias("features"))
 
 
 def normal_equations(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:
@@ -247,22 +239,23 @@ def normal_equations(spark: SparkSession, folder: str, reg: float = DEFAULT_REG)
     rhs = sum rating * p, over rows whose item has a saved vector."""
     m = load_saved_model(spark, folder)
     r = read_ratings_table(spark, folder)
-    return solve_side(r, m.items, m.n_items, m.rank, "user_id", "item_id", reg, packed=True)
+    both, split = solve_side(r, m.items, m.rank, "user_id", "item_id", ridge_equations(m.rank, reg)), m.rank * (m.rank + 1) // 2
+    return both.select("user_id", "n", F.slice("result", 1, split).alias("gram"), F.slice("result", split + 1, m.rank).alias("rhs"))
 
 
 def solve_user_factors(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:
     """The user half-step against the saved item vectors."""
     m = load_saved_model(spark, folder)
     r = read_ratings_table(spark, folder)
-    return solve_side(r, m.items, m.n_items, m.rank, "user_id", "item_id", reg)
+    return _solved_vectors(r, m.items, m.rank, "user_id", "item_id", reg)
 
 
 def solve_item_factors(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:
-    """The item half-step against the saved user vectors. The hot item's sums are
-    partially aggregated in every partition before they meet."""
+    """The item half-step against the saved user vectors. The hot item is spread over several
+    blocks, whose sums meet in the end."""
     m = load_saved_model(spark, folder)
     r = read_ratings_table(spark, folder)
-    return solve_side(r, m.users, m.n_users, m.rank, "item_id", "user_id", reg)
+    return _solved_vectors(r, m.users, m.rank, "item_id", "user_id", reg)
 
 
 def merge_user_factors(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:
@@ -280,7 +273,7 @@ def fold_in_missing_users(spark: SparkSession, folder: str, reg: float = DEFAULT
     r = read_ratings_table(spark, folder)
     saved_ids = m.users.select(F.col("id").alias("user_id"))
     missing = r.join(saved_ids, "user_id", "left_anti")
-    return solve_side(missing, m.items, m.n_items, m.rank, "user_id", "item_id", reg)
+    return _solved_vectors(missing, m.items, m.rank, "user_id", "item_id", reg)
 
 
 def dense_item_factors(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

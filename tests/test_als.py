@@ -9,8 +9,10 @@ import os
 import numpy as np
 import pytest
 
+from latentrec.operators.blocks import ridge_solution
 from latentrec.plans import saved_model, training
-from latentrec.plans.als import train_als, training_objective
+from latentrec.plans.als import RatingLayout, train_als, training_objective
+from latentrec.plans.lineage import Materializer
 from latentrec.sources.tables import read_ratings_table
 
 FIVE_ROWS = [(1, 1, 5.0, 1000000000), (1, 2, 3.0, 1000000015), (2, 1, 4.0, 1000000026),
@@ -32,15 +34,13 @@ def start_items(spark):
     return spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "id bigint, features array<double>")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [None, 0])
-def test_five_row_half_steps(five, start_items, broadcast_bytes):
+def test_five_row_half_steps(five, start_items):
     seen = {}
 
     def hook(it, side, users, items):
         seen[side] = (_as_dict(users), _as_dict(items))
 
-    model = train_als(five, rank=2, reg=1.0, iterations=1, initial_items=start_items, on_half_step=hook,
-                      broadcast_bytes=broadcast_bytes)
+    model = train_als(five, rank=2, reg=1.0, iterations=1, initial_items=start_items, on_half_step=hook)
     users = seen["user"][0]
     assert set(users) == {1, 2, 4}
     np.testing.assert_allclose(users[1], [2.5, 1.5], atol=1e-12)
@@ -89,14 +89,14 @@ def test_matches_numpy_trainer(spark, data_dir):
 
 
 @pytest.mark.parametrize("rank", [3, 13])
-def test_hot_item_same_on_both_join_paths(spark, rank):
+def test_hot_item_however_the_ratings_are_dealt(spark, rank):
     # Made-up ratings where one item holds a third of all rows.
     rows = [(u, 7 if u % 3 == 0 else u % 11, float(1 + (u * 7) % 9) / 2, u) for u in range(600)]
     rows += [(u, 3, 2.5, 10_000 + u) for u in range(0, 600, 5)]
     df = spark.createDataFrame(rows, SCHEMA)
     want = numpy_als(df.toPandas(), rank, 0.1, 2)
-    for broadcast_bytes in (None, 0):
-        model = train_als(df, rank, 0.1, 2, broadcast_bytes=broadcast_bytes)
+    for partitions in (1, 3, 40):
+        model = train_als(df, rank, 0.1, 2, layout=RatingLayout(df, Materializer(spark), partitions))
         for got, side in ((_as_dict(model.user_factors), want[0]), (_as_dict(model.item_factors), want[1])):
             assert set(got) == set(side)
             for k in got:
@@ -114,11 +114,10 @@ def test_learning_curve_matches_numpy_trainer(spark, data_dir):
         assert curve[iterations]["rmse"] == pytest.approx(mse**0.5, rel=1e-6)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [None, 0])
-def test_high_rank_matches_numpy_trainer(spark, data_dir, broadcast_bytes):
+def test_high_rank_matches_numpy_trainer(spark, data_dir):
     ratings = read_ratings_table(spark, os.path.join(data_dir, "sf0.001"))
     users, items, _ = numpy_als(ratings.toPandas(), 50, 0.1, 1)
-    model = train_als(ratings, 50, 0.1, 1, broadcast_bytes=broadcast_bytes)
+    model = train_als(ratings, 50, 0.1, 1)
     for got, want in ((_as_dict(model.user_factors), users), (_as_dict(model.item_factors), items)):
         assert set(got) == set(want)
         for k, v in want.items():
@@ -158,7 +157,7 @@ def test_high_rank_solve_against_given_vectors(spark):
     rows = [(1 if i % 2 else int(pick.integers(2, 30)), int(pick.integers(40)), float(pick.integers(1, 11)) / 2) for i in range(900)]
     items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, features array<double>")
     ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
-    found = {r["user_id"]: r["features"] for r in saved_model.solve_side(ratings, items, 40, 15, "user_id", "item_id", 0.5).collect()}
+    found = {r["user_id"]: r["result"] for r in saved_model.solve_side(ratings, items, 15, "user_id", "item_id", ridge_solution(15, 0.5)).collect()}
     assert set(found) == {u for u, _, _ in rows}
     for user, got in found.items():
         y = vectors[[i for u, i, _ in rows if u == user]]

@@ -1,11 +1,13 @@
 """Physical plans: scans prune columns and take filters, the hot paths stay on the JVM
-except for the Arrow-batched solve, a half-step on an unsalted side sums without a
-shuffle, and the training plan does not grow with the iteration count."""
+except for the Arrow-batched solve, half-steps neither shuffle nor sort the ratings, and the
+training plan does not grow with the iteration count."""
 
 from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from latentrec.operators.factors import init_factors
 from latentrec.plans import saved_model
 from latentrec.plans.als import RatingLayout, train_als
@@ -26,18 +28,20 @@ def test_scoring_plan_prunes_and_pushes_down(spark, data_dir):
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double,ts:bigint>" in physical
 
 
-def test_unsalted_half_step_sums_without_shuffle(spark, data_dir):
+def test_half_steps_move_and_sort_no_ratings(spark, data_dir):
     ratings = read_ratings_table(spark, os.path.join(data_dir, "sf0.001"))
-    layout = RatingLayout(ratings, Materializer(spark), partitions=2)
-    # No user holds half of the rows here, so the user side is clustered by id alone.
-    assert not layout.salted["user"]
-    items = init_factors(layout.ids("item"), 4, 42, "item")
-    step = layout.half_step("user", items, 4, 0.1)
-    plan = _plan(step)
-    top = plan.split("InMemoryTableScan")[0]
-    assert "MapInArrow" in top
-    assert "Exchange hashpartitioning" not in top
-    assert "BatchEvalPython" not in plan
+    layout = RatingLayout(ratings, Materializer(spark), partitions=16)
+    assert layout.blocks["item"].has_spread
+    for side, other in (("user", "item"), ("item", "user")):
+        fixed = init_factors(layout.blocks[other].ids, 4, 42, other)
+        layout.half_step(side, fixed, 4, 0.1).count()  # fills the caches, whose plans are then left out
+        plan = _plan(layout.half_step(side, fixed, 4, 0.1))
+        assert "BatchEvalPython" not in plan
+        # The ratings' side of the join is the cached table itself.
+        below = plan[plan.index("FlatMapCoGroupsInArrow"):].split("\n")[1]
+        assert "InMemoryTableScan [part" in below and "rating" in below
+        blocks = layout.blocks[side].rows.groupBy(F.spark_partition_id().alias("p")).agg(F.count_distinct("part").alias("n")).collect()
+        assert len(blocks) == 16 and {r["n"] for r in blocks} == {1}
 
 
 def test_plan_size_does_not_grow_with_iterations(spark, data_dir):

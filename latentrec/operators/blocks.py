@@ -26,35 +26,47 @@ BLOCK_ROWS = 1_000_000
 _SOLVED = "id long, n long, result array<double>, sums array<double>"
 
 
-def ridge_solution(rank: int, reg: float) -> Callable:
-    """From sums of y yᵀ and, in the last column, of rating · y: the vector that solves the ridge system."""
+# Rank and regularisation of a model. Several are solved in one go: a vector holds their vectors in a
+# row, and a row of sums their matrices.
+Settings = list[tuple[int, float]]
+
+
+def ridge_solution(settings: Settings) -> Callable:
+    """From a model's sums of y yᵀ and, in the last column, of rating · y: the vector that solves
+    the ridge system. Models' vectors come in a row."""
 
     def finish(sums):
         import numpy as np
 
-        return np.linalg.solve(sums[:, :, :rank] + reg * np.eye(rank), sums[:, :, rank:])[:, :, 0]
+        found, at = [], 0
+        for rank, reg in settings:
+            own = sums[:, at : at + rank * (rank + 1)].reshape(-1, rank, rank + 1)
+            found.append(np.linalg.solve(own[:, :, :rank] + reg * np.eye(rank), own[:, :, rank:])[:, :, 0])
+            at += rank * (rank + 1)
+        return np.hstack(found)
 
     return finish
 
 
 def ridge_equations(rank: int, reg: float) -> Callable:
-    """From the same sums: the system itself, as the matrix's upper triangle by rows, then the right side."""
+    """From one model's sums: the system itself, as the matrix's upper triangle by rows, then the right side."""
 
     def finish(sums):
         import numpy as np
 
         rows, columns = np.triu_indices(rank)
+        sums = sums.reshape(-1, rank, rank + 1)
         return np.hstack([(sums[:, :, :rank] + reg * np.eye(rank))[:, rows, columns], sums[:, :, rank]])
 
     return finish
 
 
-def _block_step(key: str, other: str, rank: int, finish: Callable) -> Callable:
+def _block_step(key: str, other: str, ranks: list[int], finish: Callable) -> Callable:
     """Build the function that handles one block's rows and the vectors shipped to it. It needs only
     NumPy and PyArrow, so Python workers can run it without this package."""
     # At most 64 MB of sums, and of vectors looked up for one entity, at a time.
-    most_sums = max(1, (64 << 20) // (8 * rank * (rank + 1)))
-    most_rows = max(1, (64 << 20) // (8 * rank))
+    width, length = sum(ranks), sum(r * (r + 1) for r in ranks)
+    most_sums, most_rows = max(1, (64 << 20) // (8 * length)), max(1, (64 << 20) // (8 * width))
 
     def solve(rows, vectors):
         import numpy as np
@@ -64,7 +76,7 @@ def _block_step(key: str, other: str, rank: int, finish: Callable) -> Callable:
         given = vectors["id"].to_numpy()
         order = np.argsort(given)
         given = given[order]
-        table = pc.list_flatten(vectors["features"]).to_numpy().reshape(-1, rank)[order]
+        table = pc.list_flatten(vectors["features"]).to_numpy().reshape(-1, width)[order]
         wanted, ids = rows[other].to_numpy(), rows[key].to_numpy()
         rating, spread = rows["rating"].to_numpy(), rows["spread"].to_numpy()
         at = np.searchsorted(given, wanted)
@@ -77,20 +89,26 @@ def _block_step(key: str, other: str, rank: int, finish: Callable) -> Callable:
             ids, rating, spread, at = ids[order], rating[order], spread[order], at[order]
 
         def lists(values):
-            offsets = np.arange(len(values) + 1, dtype=np.int32) * np.int32(values[0].size)
+            offsets = np.arange(len(values) + 1, dtype=np.int32) * np.int32(values.shape[1])
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.reshape(-1)))
 
         found = []
         bounds = np.r_[np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]), len(ids)] if len(ids) else np.zeros(1, int)
         for first in range(0, len(bounds) - 1, most_sums):
             edges = bounds[first : first + most_sums + 1]
-            sums = np.zeros((len(edges) - 1, rank, rank + 1))
-            for own, start, end in zip(sums, edges[:-1], edges[1:]):
-                for s in range(start, end, most_rows):
-                    e = min(end, s + most_rows)
-                    y = table[at[s:e]]
-                    own[:, :rank] += y.T @ y
-                    own[:, rank] += rating[s:e] @ y
+            sums = np.zeros((len(edges) - 1, length))
+            column = place = 0
+            for rank in ranks:
+                model = table[:, column : column + rank]
+                each = sums[:, place : place + rank * (rank + 1)]
+                for i, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
+                    own = each[i].reshape(rank, rank + 1)
+                    for s in range(start, end, most_rows):
+                        e = min(end, s + most_rows)
+                        y = model[at[s:e]]
+                        own[:, :rank] += y.T @ y
+                        own[:, rank] += rating[s:e] @ y
+                column, place = column + rank, place + rank * (rank + 1)
             starts, counts = edges[:-1], np.diff(edges)
             for shared in (False, True):
                 own = np.flatnonzero(spread[starts] == shared)
@@ -106,7 +124,7 @@ def _block_step(key: str, other: str, rank: int, finish: Callable) -> Callable:
     return solve
 
 
-def _merge_sums(rank: int, finish: Callable) -> Callable:
+def _merge_sums(finish: Callable) -> Callable:
     """Build the function that adds up the sums of ids spread over blocks, and passes on the others."""
 
     def merge(batches):
@@ -123,7 +141,7 @@ def _merge_sums(rank: int, finish: Callable) -> Callable:
             if not shared.any():
                 out = whole.reshape(len(shared), -1)
             else:
-                flat = parts.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, rank, rank + 1)
+                flat = parts.flatten().flatten().to_numpy(zero_copy_only=False).reshape(counts.sum(), -1)
                 merged = finish(np.add.reduceat(flat, (np.cumsum(counts) - counts)[shared], axis=0))
                 out = np.empty((len(shared), merged.shape[1]))
                 out[shared], out[~shared] = merged, whole.reshape(-1, merged.shape[1])
@@ -171,19 +189,20 @@ class RatingBlocks:
         """The dealt ratings, from the cache."""
         return self.rows.select(self.key, self.other, "rating")
 
-    def solve(self, fixed: DataFrame, rank: int, finish: Callable, observed: tuple[Observation, Observation] | None = None) -> DataFrame:
+    def solve(self, fixed: DataFrame, ranks: list[int], finish: Callable, observed: tuple[Observation, Observation] | None = None) -> DataFrame:
         """``id, n, result`` for every entity with a row whose other side has a vector in
         ``fixed(id, features)``: its number of such rows and what ``finish`` makes of its sums.
+        ``features`` holds a vector of each of the ``ranks`` in a row.
 
         ``observed`` gathers, as the result is computed, ``n_partials`` (sums merged, one per entity
         and block) and ``n_rows``; and ``n_entities`` and ``max_entity_rows``."""
         shipped = fixed.select("id", "features").join(self.routes, "id").select(F.explode("parts").alias("part"), "id", "features")
-        out = self.rows.groupBy("part").cogroup(shipped.groupBy("part")).applyInArrow(_block_step(self.key, self.other, rank, finish), _SOLVED)
+        out = self.rows.groupBy("part").cogroup(shipped.groupBy("part")).applyInArrow(_block_step(self.key, self.other, ranks, finish), _SOLVED)
         if observed:
             out = out.observe(observed[0], F.count(F.lit(1)).alias("n_partials"), F.sum("n").alias("n_rows"))
         if self.has_spread:
             merged = out.groupBy("id").agg(F.sum("n").alias("n"), F.first("result", ignorenulls=True).alias("result"), F.collect_list("sums").alias("sums"))
-            out = merged.mapInArrow(_merge_sums(rank, finish), "id long, n long, result array<double>")
+            out = merged.mapInArrow(_merge_sums(finish), "id long, n long, result array<double>")
         if observed:
             out = out.observe(observed[1], F.count(F.lit(1)).alias("n_entities"), F.max("n").alias("max_entity_rows"))
         return out.select("id", "n", "result")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from latentrec.functions.columns import dot, squared_norm
-from latentrec.operators.blocks import RatingBlocks, ridge_solution
+from latentrec.operators.blocks import RatingBlocks, Settings, ridge_solution
 from latentrec.operators.factors import init_factors
 from latentrec.operators.joins import attach_vectors
 from latentrec.plans.lineage import Materializer
@@ -69,18 +69,18 @@ class RatingLayout:
         self.blocks = {"user": users, "item": RatingBlocks(users.ratings(), "item_id", "user_id", materialize, partitions)}
         self.n_entities = {side: b.n_entities for side, b in self.blocks.items()}
 
-    def half_step(self, side: str, fixed: DataFrame, rank: int, reg: float, observed: tuple[Observation, Observation] | None = None) -> DataFrame:
+    def half_step(self, side: str, fixed: DataFrame, settings: Settings, observed: tuple[Observation, Observation] | None = None) -> DataFrame:
         """Solve every entity of ``side`` against the other side's ``fixed(id, features)``."""
-        return self.blocks[side].solve(fixed, rank, ridge_solution(rank, float(reg)), observed).select("id", F.col("result").alias("features"))
+        solved = self.blocks[side].solve(fixed, [rank for rank, _ in settings], ridge_solution(settings), observed)
+        return solved.select("id", F.col("result").alias("features"))
 
 
 HalfStepHook = Callable[[int, str, DataFrame, DataFrame], None]
 
 
-def train_als(
+def train_together(
     ratings: DataFrame,
-    rank: int = 10,
-    reg: float = 0.01,
+    settings: Settings,
     iterations: int = 10,
     seed: int = 42,
     initial_items: DataFrame | None = None,
@@ -88,31 +88,26 @@ def train_als(
     start_iteration: int = 1,
     layout: RatingLayout | None = None,
     costs: list[dict] | None = None,
-) -> ALSModel:
-    """Learn user and item vectors from ``ratings(user_id, item_id, rating)``.
+) -> tuple[DataFrame, DataFrame]:
+    """Train a model for each (rank, reg) of ``settings`` in the same passes over the ratings.
 
-    ``initial_items(id, features)`` replaces the hashed start for the ids it covers (warm
-    start, or resuming a stopped run at ``start_iteration``). ``on_half_step(iteration,
-    side, users, items)`` is called after each materialised half-step; ``items`` is the
-    previous item table after a user half-step. ``costs`` receives, per half-step, ``iteration``,
-    ``side`` and the counts that :meth:`RatingBlocks.solve` gathers while it runs.
+    Returns the users' and the items' ``(id, features)``, with the models' vectors in a row; each
+    is what training the model alone gives. The other parameters are those of ``train_als``.
     """
-    check_params(rank, reg, iterations)
-    spark = ratings.sparkSession
-    materialize = Materializer(spark)
+    for rank, reg in settings:
+        check_params(rank, reg, iterations)
+    materialize = Materializer(ratings.sparkSession)
     layout = layout or RatingLayout(ratings, materialize)
-    items = init_factors(layout.blocks["item"].ids, rank, seed, "item")
+    items = init_factors(layout.blocks["item"].ids, max(rank for rank, _ in settings), seed, "item")
+    items = items.select("id", F.concat(*[F.slice("features", 1, rank) for rank, _ in settings]).alias("features"))
     if initial_items is not None:
         given = initial_items.select(F.col("id"), F.col("features").alias("_given"))
-        items = (
-            items.join(given, "id", "left")
-            .select("id", F.coalesce("_given", "features").alias("features"))
-        )
+        items = items.join(given, "id", "left").select("id", F.coalesce("_given", "features").alias("features"))
     items = materialize(items)
 
     def half_step(it: int, side: str, fixed: DataFrame) -> DataFrame:
         observed = (Observation(), Observation()) if costs is not None else None
-        solved = materialize(layout.half_step(side, fixed, rank, reg, observed), final=it == iterations or costs is not None)
+        solved = materialize(layout.half_step(side, fixed, settings, observed), final=it == iterations or costs is not None)
         if observed:
             costs.append({"iteration": it, "side": side} | observed[0].get | observed[1].get)
         return solved
@@ -127,11 +122,38 @@ def train_als(
             on_half_step(it, "item", users, items)
     if users is None:
         users = half_step(iterations, "user", items)
-    model = ALSModel(users, items, rank, reg, iterations, seed, layout.n_entities["user"], layout.n_entities["item"])
     # Release the cached inputs and intermediate vectors; the returned tables are either
     # checkpointed or kept cached. A layout passed in belongs to the caller.
     materialize.release(keep=(users, items))
-    return model
+    return users, items
+
+
+def train_als(
+    ratings: DataFrame,
+    rank: int = 10,
+    reg: float = 0.01,
+    iterations: int = 10,
+    seed: int = 42,
+    initial_items: DataFrame | None = None,
+    on_half_step: HalfStepHook | None = None,
+    start_iteration: int = 1,
+    layout: RatingLayout | None = None,
+    costs: list[dict] | None = None,
+) -> ALSModel:
+    """Learn user and item vectors from ``ratings(user_id, item_id, rating)``.
+
+    ``initial_items(id, features)`` replaces the hashed start for the ids it covers (warm
+    start, or resuming a stopped run at ``start_iteration``). ``on_half_step(iteration,
+    side, users, items)`` is called after each materialised half-step; ``items`` is the
+    previous item table after a user half-step. ``costs`` receives, per half-step, ``iteration``,
+    ``side`` and the counts that :meth:`RatingBlocks.solve` gathers while it runs.
+    """
+    check_params(rank, reg, iterations)
+    materialize = Materializer(ratings.sparkSession)
+    layout_of_run = layout or RatingLayout(ratings, materialize)
+    users, items = train_together(ratings, [(rank, float(reg))], iterations, seed, initial_items, on_half_step, start_iteration, layout_of_run, costs)
+    materialize.release()
+    return ALSModel(users, items, rank, reg, iterations, seed, layout_of_run.n_entities["user"], layout_of_run.n_entities["item"])
 
 
 def training_objective(ratings: DataFrame, users: DataFrame, items: DataFrame, reg: float, rank: int,

@@ -225,13 +225,13 @@ def solve_side(rows: DataFrame, fixed: DataFrame, rank: int, key: str, other: st
     ``fixed(id, features)`` vectors of ``other``. Computed at once, so that the dealt ratings need not
     stay cached."""
     keep = Materializer(rows.sparkSession)
-    solved = keep(RatingBlocks(rows, key, other, keep).solve(fixed, rank, finish), final=True)
+    solved = keep(RatingBlocks(rows, key, other, keep).solve(fixed, [rank], finish), final=True)
     keep.release(keep=(solved,))
     return solved.withColumnRenamed("id", key)
 
 
 def _solved_vectors(rows: DataFrame, fixed: DataFrame, rank: int, key: str, other: str, reg: float) -> DataFrame:
-    return solve_side(rows, fixed, rank, key, other, ridge_solution(rank, reg)).select(key, F.col("result").alias("features"))
+    return solve_side(rows, fixed, rank, key, other, ridge_solution([(rank, reg)])).select(key, F.col("result").alias("features"))
 
 
 def normal_equations(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:

@@ -18,7 +18,7 @@ from latentrec.operators import scoring
 from latentrec.operators.catalog import score_all_items
 from latentrec.operators.joins import attach_vectors
 from latentrec.operators.prepare import max_user_id
-from latentrec.plans.als import ALSModel, RatingLayout, train_als, training_objective
+from latentrec.plans.als import ALSModel, RatingLayout, train_als, train_together, training_objective
 from latentrec.plans.lineage import Materializer
 from latentrec.sources.sinks import fresh_output_path, write_table
 from latentrec.sources.tables import read_factors, read_ratings_table, read_table, read_target_users
@@ -127,44 +127,67 @@ GRID_REGS = (0.1, 0.01)
 GRID_ITERATIONS = (7, 10)
 
 
+def errors_side_by_side(rows: DataFrame, users: DataFrame, items: DataFrame, ranks: list[int], n_users: int, n_items: int) -> list[tuple[int, float | None]]:
+    """Scored rows and mean squared error of each of the models whose vectors lie in a row in
+    ``users`` and ``items``, from one pass over ``rows``."""
+    width = sum(ranks)
+    both = attach_vectors(rows, users, "user_id", "_u", "inner", n_users, width)
+    both = attach_vectors(both, items, "item_id", "_p", "inner", n_items, width)
+    starts = [1 + sum(ranks[:i]) for i in range(len(ranks))]
+    errors = [F.avg(F.pow(F.col("rating") - dot(F.slice("_u", s, r), F.slice("_p", s, r)), 2)) for s, r in zip(starts, ranks)]
+    n, *mse = both.agg(F.count(F.lit(1)), *errors).first()
+    return [(n, e) for e in mse]
+
+
+def grid_errors(train: DataFrame, held_out: DataFrame, ranks: tuple[int, ...], regs: tuple[float, ...],
+                iteration_counts: tuple[int, ...]) -> tuple[list[tuple], dict[int, tuple[DataFrame, DataFrame]]]:
+    """(rank, reg, iterations, n_scored, mse) on ``held_out`` for every setting, in grid order, and the
+    vectors at each iteration count, with the models of all (rank, reg) in a row.
+
+    All models are trained together, and a shorter run is the beginning of a longer one, so the whole
+    grid costs one run to the largest iteration count.
+    """
+    settings = [(rank, float(reg)) for rank in ranks for reg in regs]
+    keep = Materializer(train.sparkSession)
+    layout = RatingLayout(train, keep)
+    scores, vectors = {}, {}
+
+    def after(it, side, users, items):
+        if side == "item" and it in iteration_counts:
+            n = layout.n_entities
+            # Read again once the run has gone on, so written out; the last ones are already.
+            vectors[it] = tuple(v if it == max(iteration_counts) else v.checkpoint() if keep.reliable else keep.persist(v) for v in (users, items))
+            scores[it] = errors_side_by_side(held_out, *vectors[it], [r for r, _ in settings], n["user"], n["item"])
+
+    train_together(train, settings, max(iteration_counts), SEED, on_half_step=after, layout=layout)
+    keep.release(keep=tuple(v for pair in vectors.values() for v in pair))
+    return [(*s, it, *scores[it][i]) for i, s in enumerate(settings) for it in iteration_counts], vectors
+
+
 def grid_search(spark: SparkSession, folder: str, ranks: tuple[int, ...] = GRID_RANKS, regs: tuple[float, ...] = GRID_REGS,
                 iteration_counts: tuple[int, ...] = GRID_ITERATIONS) -> DataFrame:
     """Train every (rank, reg, iterations) setting of the grid on the train split and score
-    it on validation; the lowest mse is best, ties to the earliest setting.
-
-    With a fixed start, a shorter run is a prefix of a longer one, so each (rank, reg) is
-    trained once to the largest iteration count and scored at every count on the way.
-    """
+    it on validation; the lowest mse is best, ties to the earliest setting."""
     rows = with_split(read_ratings_table(spark, folder))
-    train = rows.where(F.col("split") == "train")
-    valid = rows.where(F.col("split") == "validation")
-    layout_cache = Materializer(spark)
-    layout = RatingLayout(train, layout_cache)
-    results = []
-    order = 0
-    for rank in ranks:
-        for reg in regs:
-            wanted = set(iteration_counts)
-            scores = {}
-
-            def after(it, side, users, items, rank=rank, wanted=wanted, scores=scores):
-                if side == "item" and it in wanted:
-                    p = scoring.predict(valid, users, items, "inner", layout.n_entities["user"],
-                                        layout.n_entities["item"], rank)
-                    agg = p.agg(F.count(F.lit(1)).alias("n"), F.avg(scoring.squared_error()).alias("mse")).first()
-                    scores[it] = (int(agg["n"]), agg["mse"])
-
-            train_als(train, rank, reg, max(iteration_counts), SEED, on_half_step=after, layout=layout)
-            for iters in iteration_counts:
-                n_scored, mse = scores[iters]
-                results.append((rank, float(reg), iters, n_scored, mse, order))
-                order += 1
-    layout_cache.release()
+    results, _ = grid_errors(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation"), ranks, regs, iteration_counts)
     best = best_setting([r[4] for r in results])
-    out = [(r[0], r[1], r[2], r[3], r[4], i == best) for i, r in enumerate(results)]
+    out = [(*r, i == best) for i, r in enumerate(results)]
     return spark.createDataFrame(out, "rank int, reg double, iterations int, n_scored bigint, mse double, is_best boolean")
 
 
+def training_cost_by_side(spark: SparkSession, folder: str) -> DataFrame:
+    """What each half-step of the default run joins, merges and solves: rows, entities, the rows of the
+    largest entity, and the partial sums merged. Counted while the run does the work, so the report
+    needs no pass of its own; it shows how the cost of the hot items grows with the data."""
+    costs: list[dict] = []
+    train_als(read_ratings_table(spark, folder), RANK, REG, ITERATIONS, SEED, costs=costs)
+    columns = ("iteration", "side", "n_rows", "n_entities", "max_entity_rows", "n_partials")
+    return spark.createDataFrame(
+        [tuple(c[k] for k in columns) for c in costs],
+        "iteration int, side string, n_rows bigint, n_entities bigint, max_entity_rows bigint, n_partials bigint",
+    )
+
+
 def best_setting(errors: list) -> int | None:
     """Position of the lowest error among settings listed in grid order; ties go to the
     earliest setting, and settings without an error never win."""

@@ -11,7 +11,7 @@ import pytest
 
 from latentrec.operators.blocks import ridge_solution
 from latentrec.plans import saved_model, training
-from latentrec.plans.als import RatingLayout, train_als, training_objective
+from latentrec.plans.als import RatingLayout, train_als, train_together, training_objective
 from latentrec.plans.lineage import Materializer
 from latentrec.sources.tables import read_ratings_table
 
@@ -157,7 +157,7 @@ def test_high_rank_solve_against_given_vectors(spark):
     rows = [(1 if i % 2 else int(pick.integers(2, 30)), int(pick.integers(40)), float(pick.integers(1, 11)) / 2) for i in range(900)]
     items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, features array<double>")
     ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
-    found = {r["user_id"]: r["result"] for r in saved_model.solve_side(ratings, items, 15, "user_id", "item_id", ridge_solution(15, 0.5)).collect()}
+    found = {r["user_id"]: r["result"] for r in saved_model.solve_side(ratings, items, 15, "user_id", "item_id", ridge_solution([(15, 0.5)])).collect()}
     assert set(found) == {u for u, _, _ in rows}
     for user, got in found.items():
         y = vectors[[i for u, i, _ in rows if u == user]]
@@ -205,3 +205,40 @@ def test_grid_best_setting_prefers_earliest_on_ties():
     assert training.best_setting([None, None]) is None
     assert training.best_setting([0.3, 0.3, 0.3]) == 0
     assert [(r, g, i) for r in training.GRID_RANKS for g in training.GRID_REGS for i in training.GRID_ITERATIONS][0] == (8, 0.1, 7)
+
+
+def test_models_trained_together_equal_models_trained_alone(spark, data_dir):
+    ratings = read_ratings_table(spark, os.path.join(data_dir, "sf0.001"))
+    settings = [(3, 0.1), (2, 1.0), (3, 5.0)]
+    users, items = train_together(ratings, settings, 3)
+    for together, side in ((_as_dict(users), "user_factors"), (_as_dict(items), "item_factors")):
+        at = 0
+        for rank, reg in settings:
+            alone = _as_dict(getattr(train_als(ratings, rank, reg, 3), side))
+            assert set(alone) == set(together)
+            for k, v in alone.items():
+                np.testing.assert_allclose(together[k][at : at + rank], v, rtol=1e-8, atol=1e-8)
+            at += rank
+
+
+def test_grid_errors_equal_separate_runs(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    grid = training.grid_search(spark, folder, (2, 3), (0.1, 2.0), (1, 3)).collect()
+    assert [(r["rank"], r["reg"], r["iterations"]) for r in grid] == [(k, g, i) for k in (2, 3) for g in (0.1, 2.0) for i in (1, 3)]
+    rows = training.with_split(read_ratings_table(spark, folder))
+    for r in (grid[0], grid[5]):
+        model = train_als(rows.where("split = 'train'"), r["rank"], r["reg"], r["iterations"])
+        alone = training.training_error_on(model, rows.where("split = 'validation'")).first()
+        assert r["n_scored"] == alone["n_scored"] and r["mse"] == pytest.approx(alone["mse"], rel=1e-9)
+    assert [r["is_best"] for r in grid].index(True) == int(np.argmin([r["mse"] for r in grid]))
+
+
+def test_costs_counted_while_training_equal_plain_counts(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    ratings = read_ratings_table(spark, folder).toPandas()
+    costs = training.training_cost_by_side(spark, folder).collect()
+    assert [(r["iteration"], r["side"]) for r in costs] == [(i, s) for i in range(1, 11) for s in ("user", "item")]
+    for r in costs:
+        sizes = ratings.groupby(f"{r['side']}_id").size()
+        assert (r["n_rows"], r["n_entities"], r["max_entity_rows"]) == (len(ratings), len(sizes), sizes.max())
+        assert r["n_entities"] <= r["n_partials"] <= r["n_rows"]

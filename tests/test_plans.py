@@ -34,8 +34,8 @@ def test_half_steps_move_and_sort_no_ratings(spark, data_dir):
     assert layout.blocks["item"].has_spread
     for side, other in (("user", "item"), ("item", "user")):
         fixed = init_factors(layout.blocks[other].ids, 4, 42, other)
-        layout.half_step(side, fixed, 4, 0.1).count()  # fills the caches, whose plans are then left out
-        plan = _plan(layout.half_step(side, fixed, 4, 0.1))
+        layout.half_step(side, fixed, [(4, 0.1)]).count()  # fills the caches, whose plans are then left out
+        plan = _plan(layout.half_step(side, fixed, [(4, 0.1)]))
         assert "BatchEvalPython" not in plan
         # The ratings' side of the join is the cached table itself.
         below = plan[plan.index("FlatMapCoGroupsInArrow"):].split("\n")[1]

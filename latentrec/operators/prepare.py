@@ -74,8 +74,3 @@ def ratings_by(ratings: DataFrame, key: str, other: str) -> DataFrame:
 def ratings_by_user(ratings: DataFrame) -> DataFrame:
     """Each user's sorted (item_id, rating) list."""
     return ratings_by(ratings, "user_id", "item_id")
-
-
-def ratings_by_item(ratings: DataFrame) -> DataFrame:
-    """Each item's sorted (user_id, rating) list."""
-    return ratings_by(ratings, "item_id", "user_id")

@@ -41,11 +41,6 @@ def ratings_by_user(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.ratings_by_user(read_ratings_table(spark, folder))
 
 
-def ratings_by_item(spark: SparkSession, folder: str) -> DataFrame:
-    """Each item's sorted list of (user_id, rating), repeats kept."""
-    return prepare.ratings_by_item(read_ratings_table(spark, folder))
-
-
 def init_factors(spark: SparkSession, folder: str, rank: int = 10, seed: int = 42) -> DataFrame:
     """Hashed starting vectors for every rated item id."""
     return hashed_factors(read_ratings_table(spark, folder).select("item_id"), rank, seed, "item", "item_id")

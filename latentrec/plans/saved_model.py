@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentrec.functions.columns import hashed_vector, time_bucket_col
+from latentrec.functions.columns import hashed_vector, squared_norm, time_bucket_col
 from latentrec.operators import scoring
 from latentrec.operators.blocks import RatingBlocks, ridge_equations, ridge_solution
-from latentrec.operators.catalog import approximate_top_k_items, score_all_items, top_k_items, top_k_per_user
+from latentrec.operators.catalog import approximate_top_k_items, top_k_items
 from latentrec.operators.factors import merge_factors
 from latentrec.operators.joins import fits_broadcast, join_small
 from latentrec.plans.lineage import Materializer
@@ -156,17 +156,11 @@ def _item_vectors(m: SavedModel) -> DataFrame:
     return m.items.select(F.col("id").alias("item_id"), "features")
 
 
-def score_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Every saved item scored for every requesting user with a vector; no cut."""
-    m = load_saved_model(spark, folder)
-    return score_all_items(_requesting_users(spark, folder, m), _item_vectors(m), m.rank)
-
-
 def top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per requesting user, the n best-scoring saved items (ties by smaller item id)."""
     m = load_saved_model(spark, folder)
-    top = top_k_items(_requesting_users(spark, folder, m), _item_vectors(m), m.rank, n)
-    return top.where(F.col("position") <= n).select("user_id", "position", "item_id", "score")
+    top = top_k_items(_requesting_users(spark, folder, m), _item_vectors(m), n)
+    return top.select("user_id", "position", "item_id", "score")
 
 
 def approx_top_n_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -185,7 +179,7 @@ def approx_top_n_recall_report(spark: SparkSession, folder: str, n: int = 10) ->
     users = _requesting_users(spark, folder, m)
     items = _item_vectors(m)
     approx = approximate_top_k_items(users, items, n).select("user_id", "item_id")
-    exact = top_k_items(users, items, m.rank, n).where(F.col("position") <= n).select(
+    exact = top_k_items(users, items, n).select(
         "user_id", "item_id", F.lit(1).alias("_hit")
     )
     per_user = approx.join(exact, ["user_id", "item_id"], "left").groupBy("user_id").agg(
@@ -197,29 +191,39 @@ def approx_top_n_recall_report(spark: SparkSession, folder: str, n: int = 10) ->
 
 def top_n_unrated_with_titles(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per requesting user, the n best catalogue movies with a vector that the user has no
-    ratings row for, with titles.
-
-    Each item batch keeps n + (number of candidate items the user rated) per user, so after
-    removing the rated ones at least n candidates survive whenever n exist: exact, without
-    scoring every pair in Spark.
-    """
+    ratings row for, with titles."""
     m = load_saved_model(spark, folder)
     movies = read_movies(spark, folder).select("item_id", "title")
     candidates = _item_vectors(m).join(movies.select("item_id"), "item_id")
     users = _requesting_users(spark, folder, m)
-    raw = read_table(spark, folder, "ratings").select("user_id", "item_id").where(F.col("item_id").isNotNull())
-    rated = join_small(
-        join_small(raw, users.select("user_id"), "user_id", "left_semi", row_bytes=16),
-        candidates.select("item_id"), "item_id", "left_semi", row_bytes=16,
-    ).distinct()
-    n_rated = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
-    users = users.join(n_rated, "user_id", "left").withColumn("n_rated", F.coalesce("n_rated", F.lit(0)))
-    partial = top_k_items(users, candidates, m.rank, n, extra_k="n_rated")
-    kept = partial.drop("position").join(rated, ["user_id", "item_id"], "left_anti")
-    top = top_k_per_user(kept, n)
+    top = top_k_items(users, candidates, n, without=rated_pairs(spark, folder, users))
     return top.join(movies, "item_id", "left").select("user_id", "position", "item_id", "title", "score")
 
 
+def rated_pairs(spark: SparkSession, folder: str, users: DataFrame) -> DataFrame:
+    """``user_id, item_id`` of every ratings row of ``users``, whatever else the row lacks."""
+    raw = read_table(spark, folder, "ratings").select("user_id", "item_id").where(F.col("item_id").isNotNull())
+    return join_small(raw, users.select("user_id"), "user_id", "left_semi", row_bytes=16).distinct()
+
+
+def similar_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Per catalogue movie with a vector, the n others whose vectors point most nearly the same way:
+    item_id, position, similar_item_id, similar_title, similarity (the cosine). Vectors of
+    length zero point nowhere and take no part."""
+    movies = read_movies(spark, folder).select("item_id", "title")
+    vectors = read_factors(spark, folder, "item").withColumnRenamed("id", "item_id").join(movies.select("item_id"), "item_id")
+    # Scaled by the largest entry first, so that squares neither overflow nor vanish.
+    largest = F.array_max(F.transform("features", F.abs))
+    scaled = vectors.where(largest > 0).withColumn("features", F.transform("features", lambda x: x / largest))
+    pointing = scaled.select("item_id", F.transform("features", lambda x: x / F.sqrt(squared_norm("features"))).alias("features"))
+    itself = pointing.select(F.col("item_id").alias("user_id"), "item_id")
+    top = top_k_items(pointing.withColumnRenamed("item_id", "user_id"), pointing, n, without=itself, digits=9)
+    titles = movies.select("item_id", F.col("title").alias("similar_title"))
+    return top.join(titles, "item_id").select(
+        F.col("user_id").alias("item_id"), "position", F.col("item_id").alias("similar_item_id"), "similar_title", F.col("score").alias("similarity")
+    )
+
+
 def solve_side(rows: DataFrame, fixed: DataFrame, rank: int, key: str, other: str, finish: Callable) -> DataFrame:
     """``key, n, result``: what ``finish`` makes of the sums of every ``key`` of ``rows`` against the
     ``fixed(id, features)`` vectors of ``other``. Computed at once, so that the dealt ratings need not

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.columns import SPLIT_NAMES, dot, split_col, time_bucket_col, valid_rating_row
 from latentrec.operators import scoring
-from latentrec.operators.catalog import score_all_items
+from latentrec.operators.catalog import top_k_items
 from latentrec.operators.joins import attach_vectors
 from latentrec.operators.prepare import max_user_id
 from latentrec.plans.als import ALSModel, RatingLayout, train_als, train_together, training_objective
 from latentrec.plans.lineage import Materializer
 from latentrec.sources.sinks import fresh_output_path, write_table
-from latentrec.sources.tables import read_factors, read_ratings_table, read_table, read_target_users
+from latentrec.sources.tables import read_factors, read_ratings_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -198,15 +198,53 @@ def best_setting(errors: list) -> int | None:
     return best
 
 
-def recommend_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on all ratings, then score every item with a vector for every requesting user
-    with a vector (unranked, rated items included)."""
-    model = train_als(read_ratings_table(spark, folder), RANK, REG, ITERATIONS, SEED)
-    users = read_target_users(spark, folder).join(
-        model.user_factors.select(F.col("id").alias("user_id"), "features"), "user_id"
-    )
-    items = model.item_factors.select(F.col("id").alias("item_id"), "features")
-    return score_all_items(users, items, model.rank)
+def top_list_quality(ratings: DataFrame, rank: int = RANK, reg: float = REG, iterations: int = ITERATIONS, n: int = 10,
+                     liked_from: float = 4.0) -> DataFrame:
+    """How many held-out liked items the top-``n`` lists of a trained model find, against lists of the
+    most rated items.
+
+    The model learns from the train split of ``ratings(user_id, item_id, rating, ts)``. A user can be
+    shown the items that have train rows but none of the user's own. Items among these that the user
+    rated ``liked_from`` or more on the test split are the liked ones, and users with any are
+    evaluated. Per method: method, n_users, n_liked, n_found and recall, the mean over users of
+    the share found.
+    """
+    rows = with_split(ratings)
+    train = rows.where(F.col("split") == "train").select("user_id", "item_id", "rating")
+    model = train_als(train, rank, reg, iterations, SEED)
+    popularity = train.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    shown = train.select("user_id", "item_id").distinct()
+
+    keep = Materializer(ratings.sparkSession)
+    liked = rows.where((F.col("split") == "test") & (F.col("rating") >= liked_from)).select("user_id", "item_id").distinct()
+    liked = liked.join(popularity.select("item_id"), "item_id").join(shown, ["user_id", "item_id"], "left_anti")
+    liked = keep.persist(liked.join(shown.select("user_id").distinct(), "user_id", "left_semi").select("user_id", "item_id"))
+    evaluated = liked.select("user_id").distinct()
+    seen = keep.persist(shown.join(evaluated, "user_id", "left_semi"))
+
+    users = model.user_factors.withColumnRenamed("id", "user_id").join(evaluated, "user_id")
+    by_model = top_k_items(users, model.item_factors.withColumnRenamed("id", "item_id"), n, seen, digits=6)
+    # Popularity is the score of a vector with one entry.
+    alike = evaluated.withColumn("features", F.array(F.lit(1.0)))
+    by_popularity = top_k_items(alike, popularity.select("item_id", F.array("n").alias("features")), n, seen)
+
+    def quality(method: str, lists: DataFrame) -> DataFrame:
+        hits = liked.join(lists.select("user_id", "item_id", F.lit(1).alias("hit")), ["user_id", "item_id"], "left")
+        per_user = hits.groupBy("user_id").agg(F.count(F.lit(1)).alias("liked"), F.count("hit").alias("found"))
+        return per_user.agg(
+            F.count(F.lit(1)).alias("n_users"), F.coalesce(F.sum("liked"), F.lit(0)).alias("n_liked"),
+            F.coalesce(F.sum("found"), F.lit(0)).alias("n_found"), F.avg(F.col("found") / F.col("liked")).alias("recall"),
+        ).select(F.lit(method).alias("method"), "n_users", "n_liked", "n_found", "recall")
+
+    report = keep(quality("model", by_model).unionByName(quality("popularity", by_popularity)), final=True)
+    keep.release(keep=(report,))
+    return report
+
+
+def ranking_quality_vs_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many held-out liked movies the default model's top-ten lists find, against lists of the
+    most rated movies."""
+    return top_list_quality(read_ratings_table(spark, folder))
 
 
 def export_predictions(spark: SparkSession, folder: str, output: str | None = None, mode: str = "errorifexists") -> DataFrame:

@@ -1,13 +1,18 @@
-"""Catalogue search: the cluster-pruned search finds the exact top items, and top-n lists
-obey the score-then-id order."""
+"""Catalogue search against plain searches: top lists, similar movies, list quality, and the recall of
+the cluster-pruned search."""
 
 from __future__ import annotations
 
 import os
+import random
 
+import numpy as np
 import pytest
 
-from latentrec.plans import saved_model
+from latentrec.operators import catalog
+from latentrec.plans import saved_model, training
+from latentrec.plans.als import train_als
+from latentrec.sources.tables import read_factors, read_movies, read_ratings_table
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd", "sf0.01"])
@@ -34,3 +39,76 @@ def test_recall_report_counts_exact_hits(spark, data_dir):
         assert r["n_returned"] == 10 and 0 <= r["n_found"] <= 10
         assert r["recall"] == pytest.approx(r["n_found"] / 10)
     assert sum(r["recall"] for r in rows) / len(rows) >= 0.9
+
+
+def plain_top(users: dict, items: dict, k: int, without: set, digits: int | None) -> set:
+    out = set()
+    for u, x in users.items():
+        scored = [(sum(a * b for a, b in zip(x, y)), i) for i, y in items.items() if (u, i) not in without]
+        ranked = sorted(scored, key=lambda s: (-(s[0] if digits is None else round(s[0], digits)), s[1]))[:k]
+        out |= {(u, i, n) for n, (_, i) in enumerate(ranked, 1)}
+    return out
+
+
+@pytest.mark.parametrize("digits", [None, 0])
+def test_block_search_equals_a_plain_search(spark, monkeypatch, digits):
+    # Made-up vectors of small whole numbers, so that many scores tie.
+    monkeypatch.setattr(catalog, "BLOCK_USERS", 7)
+    monkeypatch.setattr(catalog, "BLOCK_ITEMS", 11)
+    pick = random.Random(8)
+    vector = lambda: [float(pick.randrange(-2, 3)) for _ in range(3)]
+    users, items = {u: vector() for u in range(40)}, {3 * i: vector() for i in range(60)}
+    without = {(u, i) for u in range(0, 50) for i in range(0, 200) if pick.random() < (1.0 if u == 4 else 0.9 if u == 5 else 0.1)}
+    frame = lambda rows, key: spark.createDataFrame(list(rows.items()), f"{key} long, features array<double>")
+    for left_out in (set(), without):
+        table = spark.createDataFrame(sorted(left_out), "user_id long, item_id long")
+        got = catalog.top_k_items(frame(users, "user_id"), frame(items, "item_id"), 5, table, digits).collect()
+        assert {(r["user_id"], r["item_id"], r["position"]) for r in got} == plain_top(users, items, 5, left_out, digits)
+        for r in got:
+            assert r["score"] == sum(a * b for a, b in zip(users[r["user_id"]], items[r["item_id"]]))
+    assert catalog.top_k_items(frame(users, "user_id").where("false"), frame(items, "item_id")).count() == 0
+    assert catalog.top_k_items(frame(users, "user_id"), frame(items, "item_id").where("false")).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_similar_movies_equal_a_plain_search(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    titles = {r["item_id"]: r["title"] for r in read_movies(spark, folder).collect()}
+    vectors = {r["id"]: np.array(r["features"]) for r in read_factors(spark, folder, "item").collect() if r["id"] in titles and any(r["features"])}
+    ids = sorted(vectors)
+    x = np.array([vectors[i] / np.linalg.norm(vectors[i]) for i in ids])
+    cosine = x @ x.T
+    got = saved_model.similar_movies(spark, folder).collect()
+    assert len(got) == len(ids) * min(10, len(ids) - 1)
+    lists = {}
+    for r in got:
+        lists.setdefault(r["item_id"], {})[r["position"]] = r
+    for a, i in enumerate(ids):
+        order = sorted((b for b in range(len(ids)) if b != a), key=lambda b: (-round(cosine[a, b], 9), ids[b]))[:10]
+        assert [lists[i][n + 1]["similar_item_id"] for n in range(len(order))] == [ids[b] for b in order]
+        for n, b in enumerate(order):
+            assert lists[i][n + 1]["similarity"] == pytest.approx(cosine[a, b], abs=1e-12) and lists[i][n + 1]["similar_title"] == titles[ids[b]]
+
+
+def test_top_list_quality_equals_a_plain_count(spark, data_dir):
+    ratings = read_ratings_table(spark, os.path.join(data_dir, "sf0.001"))
+    got = {r["method"]: r for r in training.top_list_quality(ratings, 3, 0.1, 2, n=10).collect()}
+    rows = training.with_split(ratings).toPandas()
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    model = train_als(ratings.where("ts % 10 < 6"), 3, 0.1, 2)
+    u = {r["id"]: r["features"] for r in model.user_factors.collect()}
+    p = {r["id"]: r["features"] for r in model.item_factors.collect()}
+    counts = train.groupby("item_id").size().astype(float)
+    seen = set(zip(train.user_id, train.item_id))
+    liked = {(a, b) for a, b, r in zip(test.user_id, test.item_id, test.rating) if r >= 4 and b in p and a in u} - seen
+    users = {a for a, _ in liked}
+    lists = {
+        "model": plain_top({a: u[a] for a in users}, p, 10, seen, 6),
+        "popularity": plain_top({a: [1.0] for a in users}, {i: [c] for i, c in counts.items()}, 10, seen, None),
+    }
+    for method, found in lists.items():
+        hits = liked & {(a, i) for a, i, _ in found}
+        shares = [len([1 for h in hits if h[0] == a]) / len([1 for x in liked if x[0] == a]) for a in users]
+        r = got[method]
+        assert (r["n_users"], r["n_liked"], r["n_found"]) == (len(users), len(liked), len(hits))
+        assert r["recall"] == pytest.approx(sum(shares) / len(shares))

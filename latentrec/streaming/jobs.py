@@ -7,9 +7,8 @@ in a checkpoint location, so a stopped job restarts where it left off:
   sinks, which commit each micro-batch exactly once; raw-line ingest parses each batch
   once and writes both of its outputs under the batch id;
 * running state (bounds, per-item statistics, per-user sums) lives in Spark's state
-  store; changed rows are appended by ``foreachBatch`` to an upsert log under a folder
-  named by the batch id, so a replayed batch overwrites itself instead of duplicating,
-  and readers take the newest version of each key.
+  store; changed rows replace those of their keys in a table (see
+  :mod:`latentrec.streaming.upserts`).
 
 Each job runs until the input available at start is consumed (``availableNow``) and
 returns the DataFrame of its final result. Output and checkpoint folders default to fresh
@@ -18,19 +17,23 @@ folders under the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latentrec.functions.columns import dot, split_col, time_bucket_col, valid_rating_row
+from latentrec.operators.catalog import top_k_items
 from latentrec.operators.factors import normal_equation_sums, solve_from_sums, spread_features
 from latentrec.operators.joins import fits_broadcast
 from latentrec.sources import lines as L
 from latentrec.sources.sinks import fresh_output_path
-from latentrec.sources.tables import read_factors, table_path
+from latentrec.sources.tables import read_factors, read_target_users, table_path
+from latentrec.streaming.upserts import UpsertTable, read_written
+
+log = logging.getLogger(__name__)
 
 RATINGS_SCHEMA = T.StructType(
     [
@@ -49,6 +52,8 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Copies of each vector among which a hot id's rows are dealt when a vector table must be shuffled.
+HOT_COPIES = 16
 # Timestamps from 2100-01-01 on are treated as out of range for calendar reports.
 YEAR_2100 = 4102444800
 
@@ -72,41 +77,27 @@ def _paths(spark: SparkSession, name: str, output: str | None) -> str:
     return output or fresh_output_path(spark, name)
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(writer, checkpoint: str) -> list:
+    """Run until the input is consumed; returns the last batches' progress reports."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
+    return q.recentProgress
 
 
-def upsert_log_writer(path: str):
-    """foreachBatch function appending a batch's changed rows under ``batch=<id>``;
-    a replayed batch overwrites its own folder."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
-
-    return write
-
-
-def _read_written(spark: SparkSession, path: str, schema: str, given: str | None = None) -> DataFrame:
-    """The Parquet output at ``path``, or no rows of ``schema`` when nothing was written there.
-    Every other failure to read is raised."""
-    reader = spark.read.schema(given) if given else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def _with_vectors(rows: DataFrame, vectors: DataFrame, key: str, rank: int, how: str) -> DataFrame:
+    """Join saved ``vectors`` to a stream's ``rows`` on ``key``. Too large a table to broadcast is joined
+    by shuffling. Which ids are hot is not known beforehand in a stream, so every vector is then
+    copied ``HOT_COPIES`` times and each id's rows are dealt to its copies."""
+    if fits_broadcast(vectors.count(), rank):
+        return rows.join(F.broadcast(vectors), key, how)
+    spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c != key]), F.lit(HOT_COPIES)).cast("int")
+    copies = vectors.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(HOT_COPIES - 1))))
+    return rows.withColumn("_copy", spread).join(copies, [key, "_copy"], how).drop("_copy")
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest version of every key in an upsert log (empty when nothing was written)."""
-    log = _read_written(spark, path, schema)
-    if "batch" not in log.columns:
-        return log
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def _rank_of(vectors: DataFrame, column: str) -> int:
+    first = vectors.select(F.size(column)).first()
+    return int(first[0]) if first else 10
 
 
 def _complete_snapshot_writer(path: str):
@@ -140,7 +131,7 @@ def stream_ingest_rating_lines(spark: SparkSession, folder: str, output: str | N
 
     _run(lines.writeStream.foreachBatch(write), os.path.join(out, "_checkpoint"))
     schema = "line_id bigint, user_id bigint, item_id bigint, rating double, ts bigint, batch bigint"
-    return _read_written(spark, ratings_path, schema, given=schema).drop("batch")
+    return read_written(spark, ratings_path, schema, given=schema).drop("batch")
 
 
 def stream_running_id_bounds(spark: SparkSession, folder: str, output: str | None = None,
@@ -164,18 +155,9 @@ def stream_score_arriving_ratings(spark: SparkSession, folder: str, output: str
     out = _paths(spark, "stream_score", output)
     users = read_factors(spark, folder, "user").select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
     items = read_factors(spark, folder, "item").select(F.col("id").alias("item_id"), F.col("features").alias("_p"))
-    rank = 10
-    first = items.select(F.size("_p").alias("k")).limit(1).collect()
-    if first:
-        rank = int(first[0]["k"])
-    u = F.broadcast(users) if fits_broadcast(users.count(), rank) else users
-    p = F.broadcast(items) if fits_broadcast(items.count(), rank) else items
-    scored = (
-        ratings_stream(spark, folder, max_files)
-        .join(u, "user_id", "left")
-        .join(p, "item_id", "left")
-        .withColumn("prediction", dot("_u", "_p"))
-    )
+    rank = _rank_of(items, "_p")
+    scored = _with_vectors(ratings_stream(spark, folder, max_files), users, "user_id", rank, "left")
+    scored = _with_vectors(scored, items, "item_id", rank, "left").withColumn("prediction", dot("_u", "_p"))
     agg = scored.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("prediction").alias("n_scored"),
@@ -206,11 +188,9 @@ def stream_daily_rating_counts(spark: SparkSession, folder: str, output: str | N
     per_user_day = rows.groupBy(day.alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
     )
-    log_path = os.path.join(out, "log")
-    _run(per_user_day.writeStream.outputMode("update").foreachBatch(upsert_log_writer(log_path)),
-         os.path.join(out, "_checkpoint"))
-    latest = read_latest(spark, log_path, ["day", "user_id"], "day date, user_id bigint, n bigint, s double")
-    return latest.groupBy("day").agg(
+    table = UpsertTable(os.path.join(out, "user_days"), ["day", "user_id"], "day date, user_id bigint, n bigint, s double")
+    _run(per_user_day.writeStream.outputMode("update").foreachBatch(table.write), os.path.join(out, "_checkpoint"))
+    return table.compact(spark).groupBy("day").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_users"),
         (F.sum("s") / F.sum("n")).alias("mean_rating"),
@@ -223,11 +203,14 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, folder: str, outp
     """Ratings per event-time window; a window is emitted once the watermark (latest event
     time minus ``delay``) passes its end, and rows older than the watermark are dropped.
     As in any Spark stateful query, a row is judged late against the watermark reached
-    by the end of the previous micro-batch."""
+    by the end of the previous micro-batch.
+
+    Times before 1970 or from 2100 on, such as milliseconds, are left out, as one of them would
+    close every window; how many a batch holds is logged."""
     out = _paths(spark, "stream_windows", output)
-    rows = ratings_stream(spark, folder, max_files).where(
-        (F.col("ts") >= 0) & (F.col("ts") < F.lit(YEAR_2100))
-    ).withColumn("event_time", F.timestamp_seconds("ts"))
+    in_range = (F.col("ts") >= 0) & (F.col("ts") < F.lit(YEAR_2100))
+    rows = ratings_stream(spark, folder, max_files).observe("times_out_of_range", F.count_if(~in_range).alias("n"))
+    rows = rows.where(in_range).withColumn("event_time", F.timestamp_seconds("ts"))
     counts = (
         rows.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", window).alias("w"))
@@ -239,8 +222,10 @@ def stream_windowed_counts_with_watermark(spark: SparkSession, folder: str, outp
             F.col("approx_users").cast("bigint"),
         )
     )
-    _run(counts.writeStream.outputMode("append").format("parquet").option("path", os.path.join(out, "windows")),
-         os.path.join(out, "_checkpoint"))
+    progress = _run(counts.writeStream.outputMode("append").format("parquet").option("path", os.path.join(out, "windows")),
+                    os.path.join(out, "_checkpoint"))
+    left_out = sum(p.observedMetrics["times_out_of_range"]["n"] for p in progress if "times_out_of_range" in p.observedMetrics)
+    log.warning("left out %d ratings with times before 1970 or from 2100 on", left_out)
     return spark.read.schema(
         "window_start bigint, window_end bigint, n_rows bigint, approx_users bigint"
     ).parquet(os.path.join(out, "windows"))
@@ -277,11 +262,9 @@ def stream_item_running_stats(spark: SparkSession, folder: str, output: str | No
     stats = ratings_stream(spark, folder, max_files).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("rating").alias("sum_rating"), F.max("ts").alias("last_ts")
     )
-    log_path = os.path.join(out, "log")
-    _run(stats.writeStream.outputMode("update").foreachBatch(upsert_log_writer(log_path)),
-         os.path.join(out, "_checkpoint"))
-    latest = read_latest(spark, log_path, ["item_id"], "item_id bigint, n_rows bigint, sum_rating double, last_ts bigint")
-    return latest.select(
+    table = UpsertTable(os.path.join(out, "items"), ["item_id"], "item_id bigint, n_rows bigint, sum_rating double, last_ts bigint")
+    _run(stats.writeStream.outputMode("update").foreachBatch(table.write), os.path.join(out, "_checkpoint"))
+    return table.compact(spark).select(
         "item_id", F.col("n_rows").cast("bigint"), "sum_rating",
         (F.col("sum_rating") / F.col("n_rows")).alias("mean_rating"), "last_ts",
     )
@@ -294,18 +277,51 @@ def stream_fold_in_users(spark: SparkSession, folder: str, output: str | None =
     upserts their vectors."""
     out = _paths(spark, "stream_fold_in", output)
     items = read_factors(spark, folder, "item").select(F.col("id").alias("item_id"), F.col("features").alias("_p"))
-    first = items.select(F.size("_p").alias("k")).limit(1).collect()
-    rank = int(first[0]["k"]) if first else 10
-    p = F.broadcast(items) if fits_broadcast(items.count(), rank) else items
-    rows = ratings_stream(spark, folder, max_files).join(p, "item_id")
+    rank = _rank_of(items, "_p")
+    rows = _with_vectors(ratings_stream(spark, folder, max_files), items, "item_id", rank, "inner")
     sums = rows.select("user_id", "rating", *spread_features("_p", rank)).groupBy("user_id").agg(
         *normal_equation_sums(rank)
     )
-    log_path = os.path.join(out, "log")
+    table = UpsertTable(os.path.join(out, "users"), ["user_id"], "user_id bigint, features array<double>")
 
     def solve_and_upsert(batch: DataFrame, batch_id: int) -> None:
-        solved = solve_from_sums(batch, "user_id", rank, reg)
-        solved.write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}"))
+        table.write(solve_from_sums(batch, "user_id", rank, reg), batch_id)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(solve_and_upsert), os.path.join(out, "_checkpoint"))
-    return read_latest(spark, log_path, ["user_id"], "user_id bigint, features array<double>")
+    return table.compact(spark)
+
+
+def stream_refresh_recommendations(spark: SparkSession, folder: str, output: str | None = None,
+                                   max_files: int | None = None, reg: float = 0.01, n: int = 10) -> DataFrame:
+    """Keep the top lists of requesting users current as ratings arrive.
+
+    The state holds each requesting user's running normal-equation sums against the saved item vectors
+    and the items they have rated (also in rows that lack a rating or a time, which count for nothing
+    else). After every batch the users it touched are solved anew, the catalogue is searched for
+    them, and their whole lists are replaced. Returns user_id, position, item_id, score."""
+    out = _paths(spark, "stream_recommendations", output)
+    items = read_factors(spark, folder, "item").withColumnRenamed("id", "item_id")
+    rank = _rank_of(items, "features")
+    asking = read_target_users(spark, folder)
+    asking = F.broadcast(asking) if fits_broadcast(asking.count(), 0) else asking
+    rows = _file_stream(spark, table_path(folder, "ratings"), RATINGS_SCHEMA, max_files).join(asking, "user_id")
+    rows = _with_vectors(rows, items, "item_id", rank, "left")
+    counted = rows.withColumn("features", F.when(valid_rating_row(), F.col("features")))
+    sums = counted.select("user_id", "item_id", "rating", "features", *spread_features("features", rank)).groupBy("user_id").agg(
+        *normal_equation_sums(rank), F.count("features").alias("n_counted"), F.collect_set("item_id").alias("rated")
+    )
+    table = UpsertTable(os.path.join(out, "lists"), ["user_id"], "user_id bigint, list array<struct<position:int,item_id:bigint,score:double>>")
+
+    def replace_lists(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            users = solve_from_sums(batch.where("n_counted > 0"), "user_id", rank, reg)
+            top = top_k_items(users, items, n, batch.select("user_id", F.explode("rated").alias("item_id")), digits=6)
+            lists = top.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("position", "item_id", "score"))).alias("list"))
+            # A user with nothing left to recommend gets an empty list, not the old one.
+            table.write(batch.select("user_id").join(lists, "user_id", "left"), batch_id)
+        finally:
+            batch.unpersist()
+
+    _run(sums.writeStream.outputMode("update").foreachBatch(replace_lists), os.path.join(out, "_checkpoint"))
+    return table.compact(spark).select("user_id", F.inline("list"))

@@ -10,7 +10,8 @@ import pytest
 
 from latentrec.plans import line_ingest, ratings_reports, saved_model
 from latentrec.streaming import jobs as S
-from latentrec.sources.tables import read_ratings_table
+from latentrec.sources.tables import read_factors, read_ratings_table, read_target_users, valid_ratings
+from latentrec.streaming.upserts import UpsertTable
 
 
 def _rows(df, cols=None):
@@ -110,11 +111,68 @@ def test_watermark_drops_late_rows_and_emits_closed_windows(spark, scratch_dir):
 
 
 def test_only_a_missing_output_reads_as_empty(spark, scratch_dir):
-    schema = "user_id bigint, n bigint"
-    assert S.read_latest(spark, os.path.join(scratch_dir, "never-written"), ["user_id"], schema).count() == 0
-    broken = os.path.join(scratch_dir, "batch=0")
-    os.makedirs(broken)
-    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+    table = UpsertTable(os.path.join(scratch_dir, "never-written"), ["user_id"], "user_id bigint, n bigint")
+    assert table.read(spark).count() == 0 and table.compact(spark).count() == 0
+    broken = UpsertTable(scratch_dir, ["user_id"], "user_id bigint, n bigint")
+    os.makedirs(os.path.join(scratch_dir, "log", "batch=0"))
+    with open(os.path.join(scratch_dir, "log", "batch=0", "part-0.parquet"), "w") as f:
         f.write("made up for this test: not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet"):
-        S.read_latest(spark, scratch_dir, ["user_id"], schema).count()
+        broken.read(spark).count()
+
+
+def test_upserts_keep_one_row_per_key(spark, scratch_dir):
+    frame = lambda rows: spark.createDataFrame(rows, "user_id bigint, n bigint")
+    new = lambda: UpsertTable(os.path.join(scratch_dir, "t"), ["user_id"], "user_id bigint, n bigint")
+    table = new()
+    table.write(frame([(1, 1), (2, 1)]), 0)
+    table.write(frame([(1, 2)]), 1)
+    table.write(frame([(1, 3)]), 1)  # the batch is replayed
+    assert _rows(table.read(spark)) == _rows(table.compact(spark)) == [(1, 3), (2, 1)]
+    assert os.listdir(os.path.join(scratch_dir, "t", "log")) == []
+    later = new()
+    later.write(frame([(2, 5), (3, 1)]), 2)
+    assert _rows(new().read(spark)) == [(1, 3), (2, 5), (3, 1)]  # another reader, before merging
+    assert _rows(later.compact(spark)) == _rows(new().compact(spark)) == [(1, 3), (2, 5), (3, 1)]
+
+
+def staged_ratings(spark, folder, scratch_dir, files=4):
+    """The tables of ``folder`` with its ratings as several files, which arrive as several batches."""
+    staged = os.path.join(scratch_dir, "staged")
+    spark.read.parquet(os.path.join(folder, "ratings.parquet")).repartition(files).write.parquet(os.path.join(staged, "ratings.parquet"))
+    for name in ("item_factors", "target_users"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(staged, f"{name}.parquet"))
+    return staged
+
+
+def test_refreshed_lists_equal_a_batch_run_also_after_a_stop(spark, data_dir, scratch_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.01")
+    staged, out = staged_ratings(spark, folder, scratch_dir), os.path.join(scratch_dir, "out")
+    # The first run dies in its third batch, after writing that batch's lists but before Spark notes it as done.
+    write = UpsertTable.write
+
+    def dies(self, rows, batch_id):
+        write(self, rows, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("made up for this test: the job is killed")
+
+    with monkeypatch.context() as m:
+        m.setattr(UpsertTable, "write", dies)
+        with pytest.raises(Exception, match="killed"):
+            S.stream_refresh_recommendations(spark, staged, out, max_files=1)
+    got = S.stream_refresh_recommendations(spark, staged, out, max_files=1).collect()
+
+    raw = spark.read.parquet(os.path.join(folder, "ratings.parquet")).join(read_target_users(spark, folder), "user_id")
+    items = read_factors(spark, folder, "item")
+    vectors = {r["id"]: np.array(r["features"]) for r in items.collect()}
+    rows = valid_ratings(raw).toPandas()
+    seen = {(r["user_id"], r["item_id"]) for r in raw.collect()}
+    want = {}
+    for user, own in rows[rows.item_id.isin(vectors.keys())].groupby("user_id"):
+        y = np.array([vectors[i] for i in own.item_id])
+        u = np.linalg.solve(y.T @ y + 0.01 * np.eye(10), y.T @ own.rating.to_numpy())
+        scores = {i: float(u @ v) for i, v in vectors.items() if (user, i) not in seen}
+        want |= {(user, n): (i, scores[i]) for n, i in enumerate(sorted(scores, key=lambda i: (-round(scores[i], 6), i))[:10], 1)}
+    assert {(r["user_id"], r["position"]): r["item_id"] for r in got} == {k: v[0] for k, v in want.items()} and want
+    for r in got:
+        assert r["score"] == pytest.approx(want[r["user_id"], r["position"]][1], abs=1e-8)

@@ -78,43 +78,30 @@ def error_by(predicted: DataFrame, key: str) -> DataFrame:
     )
 
 
-def pairwise_error(rows: DataFrame, predicted_pairs: DataFrame) -> DataFrame:
-    """The error as a join of every rating row to every prediction of its (user, item) pair
-    counts it: a pair on m rows contributes m^2 joined rows.
+def pairwise_error(scored: DataFrame) -> DataFrame:
+    """The error of ``scored(user_id, item_id, rating, prediction)`` as a join of every rating to every
+    prediction of its (user, item) pair counts it: a pair on m rows makes m^2 joined rows.
 
-    Computed from per-pair aggregates instead of materialising the m^2 rows: for a pair
-    with ratings r_1..r_m and prediction p, the joined rows contribute m * sum (r_k - p)^2.
-    ``predicted_pairs`` holds one prediction per (user_id, item_id).
-    """
-    per_pair = rows.groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("m"),
-        F.sum("rating").alias("s1"),
-        F.sum(F.col("rating") * F.col("rating")).alias("s2"),
-    )
-    joined = per_pair.join(predicted_pairs, ["user_id", "item_id"])
-    p = F.col("prediction")
-    sq = F.col("s2") - F.lit(2.0) * p * F.col("s1") + F.col("m") * p * p
-    agg = joined.agg(
-        F.sum(F.col("m") * F.col("m")).alias("n_joined"),
-        F.sum(F.col("m") * sq).alias("sse"),
+    Nothing is joined: all predictions of a pair are equal, so each of its rows just counts m times."""
+    per_pair = scored.where(F.col("prediction").isNotNull()).groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("m"), F.sum(squared_error()).alias("sse")
     )
+    agg = per_pair.agg(F.sum(F.col("m") * F.col("m")).alias("n_joined"), F.sum(F.col("m") * F.col("sse")).alias("sse"))
     return agg.select(
         F.coalesce(F.col("n_joined"), F.lit(0)).cast("bigint").alias("n_joined"),
         (F.col("sse") / F.col("n_joined")).alias("mse"),
     )
 
 
-def join_actual_predicted(rows: DataFrame, per_row_predictions: DataFrame) -> DataFrame:
-    """Inner join of rating rows to per-row predictions on (user_id, item_id), many to many:
-    a pair on m rows yields m^2 rows. All prediction rows of a pair carry the same value,
-    so they are first reduced to one row per pair with their count; each rating then joins
-    that single row (a many-to-one join) and is replicated once per prediction row."""
-    preds = per_row_predictions.groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("_m"), F.first("prediction").alias("prediction")
+def join_actual_predicted(scored: DataFrame) -> DataFrame:
+    """Every rating of ``scored(user_id, item_id, rating, prediction)`` next to every prediction of its
+    (user, item) pair: a pair on m rows yields m^2 rows. One grouping per pair counts its ratings by
+    value, and each value is then repeated as often as the join would."""
+    same = scored.where(F.col("prediction").isNotNull()).groupBy("user_id", "item_id", "rating").agg(
+        F.count(F.lit(1)).alias("n"), F.first("prediction").alias("prediction")
     )
-    return (
-        rows.select("user_id", "item_id", "rating")
-        .join(preds, ["user_id", "item_id"])
-        .withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_m"))))
-        .select("user_id", "item_id", "rating", "prediction")
+    pairs = same.groupBy("user_id", "item_id").agg(
+        F.sum("n").alias("m"), F.first("prediction").alias("prediction"), F.collect_list(F.struct("rating", "n")).alias("ratings")
     )
+    each = pairs.select("user_id", "item_id", "prediction", "m", F.inline("ratings"))
+    return each.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("m") * F.col("n")))).select("user_id", "item_id", "rating", "prediction")

@@ -2,22 +2,27 @@
 text export of ratings and slices, and the end-to-end fit from raw lines.
 
 The lines come from the ``rating_lines`` table (one row per line of an uploaded file:
-``line_id, file, line_no, value``) or from text files read by
-:func:`latentrec.sources.lines.read_text_lines`.
+``line_id, file, line_no, value``) or, for jobs that take ``text``, from the text files at that path.
+These jobs parse every line once.
 """
 
 from __future__ import annotations
 
 import logging
+import os
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latentrec.functions.columns import SPLIT_NAMES, hashed_vector
 from latentrec.operators import scoring
 from latentrec.operators.prepare import max_user_id, nested_slices
 from latentrec.operators.profile import one_row
 from latentrec.plans.als import train_als
-from latentrec.plans.training import ITERATIONS, RANK, REG, SEED, model_predictions
+from latentrec.plans.training import ITERATIONS, RANK, REG, SEED, grid_errors, model_predictions, with_split
 from latentrec.sources import lines as L
 from latentrec.sources.sinks import fresh_output_path, write_ratings, write_table
 from latentrec.sources.tables import read_ratings_table, read_table
@@ -30,6 +35,26 @@ def read_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rating_lines").select("line_id", "file", "line_no", "value")
 
 
+@contextmanager
+def parsed_once(spark: SparkSession, folder: str | None, text: str | None, quarantine: str) -> Iterator[DataFrame]:
+    """The valid ratings (``file, user_id, item_id, rating, ts``) of the text files at ``text``, or else of
+    the ``rating_lines`` table in ``folder``. They stay cached until the caller is done. The invalid
+    lines are written to ``quarantine``."""
+    lines = L.read_text_lines(spark, text) if text else read_rating_lines(spark, folder)
+    parsed = L.parse_ratings(lines).withColumn("value", F.when(~F.col("is_valid"), F.col("value"))).persist()
+    try:
+        write_table(parsed.where(~F.col("is_valid")).select(*lines.columns), quarantine)
+        log.warning("invalid lines are in %s", quarantine)
+        yield parsed.where("is_valid").select("file", "user_id", "item_id", "rating", "ts")
+    finally:
+        parsed.unpersist()
+
+
+def _computed(result: DataFrame) -> DataFrame:
+    """A short report, computed now, while its input is still cached."""
+    return result.sparkSession.createDataFrame(result.collect(), result.schema)
+
+
 def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-header line, unchanged."""
     return L.drop_header_lines(read_rating_lines(spark, folder)).select("line_id", "value")
@@ -74,62 +99,102 @@ def write_ratings_lines(spark: SparkSession, folder: str, output: str | None = N
     return spark.read.option("lineSep", "\r\n").text(out).select(F.col("value").alias("line"))
 
 
-def export_nested_slices(spark: SparkSession, folder: str, output: str | None = None, mode: str = "errorifexists",
-                         quarantine: str | None = None, n_slices: int = 5) -> DataFrame:
+def export_nested_slices(spark: SparkSession, folder: str | None, output: str | None = None, mode: str = "errorifexists",
+                         quarantine: str | None = None, n_slices: int = 5, text: str | None = None) -> DataFrame:
     """Cut the valid lines into cumulative user-range slices, write one headerless CR LF
     text output per non-empty slice (``slice=i`` folders) and quarantine invalid lines.
     Returns slice, bound and rows per slice."""
-    lines = read_rating_lines(spark, folder)
     out = output or fresh_output_path(spark, "slices")
-    q_out = quarantine or fresh_output_path(spark, "slices_quarantine")
-    write_table(L.quarantine_lines(lines), q_out, mode)
-    valid = L.valid_lines(lines)
-    max_user = max_user_id(valid)
-    sliced = nested_slices(valid, n_slices, max_user)
-    write_ratings(sliced, out, mode, partition_by="slice")
-    counts = sliced.groupBy("slice").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-    bounds = spark.range(1, n_slices + 1).select(F.col("id").cast("int").alias("slice"))
-    m = float(max_user) if max_user is not None else None
-    return (
-        bounds.join(F.broadcast(counts), "slice", "left")
-        .select(
-            "slice",
-            (F.lit(m).cast("double") * F.col("slice").cast("double") / F.lit(float(n_slices))).alias("bound"),
-            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+    with parsed_once(spark, folder, text, quarantine or fresh_output_path(spark, "slices_quarantine")) as valid:
+        max_user = max_user_id(valid)
+        sliced = nested_slices(valid, n_slices, max_user)
+        write_ratings(sliced, out, mode, partition_by="slice")
+        counts = sliced.groupBy("slice").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+        bounds = spark.range(1, n_slices + 1).select(F.col("id").cast("int").alias("slice"))
+        m = float(max_user) if max_user is not None else None
+        return _computed(
+            bounds.join(F.broadcast(counts), "slice", "left")
+            .select(
+                "slice",
+                (F.lit(m).cast("double") * F.col("slice").cast("double") / F.lit(float(n_slices))).alias("bound"),
+                F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+            )
         )
-    )
 
 
-def fit_and_evaluate(spark: SparkSession, folder: str, quarantine: str | None = None, rank: int = RANK,
-                     reg: float = REG, iterations: int = ITERATIONS) -> DataFrame:
+def fit_and_evaluate(spark: SparkSession, folder: str | None, quarantine: str | None = None, rank: int = RANK,
+                     reg: float = REG, iterations: int = ITERATIONS, text: str | None = None) -> DataFrame:
     """Read raw lines, quarantine invalid ones, train a model on the valid ones and report the
     training error."""
-    lines = read_rating_lines(spark, folder)
-    q_out = quarantine or fresh_output_path(spark, "fit_quarantine")
-    write_table(L.quarantine_lines(lines), q_out)
-    log.warning("invalid lines are in %s", q_out)
-    valid = L.valid_lines(lines).select("user_id", "item_id", "rating")
-    model = train_als(valid, rank, reg, iterations, SEED)
-    return scoring.error_summary(model_predictions(model, valid))
+    with parsed_once(spark, folder, text, quarantine or fresh_output_path(spark, "fit_quarantine")) as valid:
+        model = train_als(valid, rank, reg, iterations, SEED)
+        return _computed(scoring.error_summary(model_predictions(model, valid)))
+
+
+def tune_from_text_files(spark: SparkSession, text: str, ranks: tuple[int, ...], regs: tuple[float, ...], iteration_counts: tuple[int, ...],
+                         output: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Train every setting of a grid on the train split of the ratings text files at ``text``, pick the
+    one with the lowest validation error (ties: smaller rank, then reg, then fewer iterations),
+    measure it on the test split and write its vectors to ``users`` and ``items`` under ``output``.
+
+    The files are parsed once and all models are trained in the same passes. Errors cover lines
+    whose user and item have vectors. Returns rank, reg, iterations, mse_validation, is_best, and
+    mse_test for the best setting."""
+    out = output or fresh_output_path(spark, "tuned_model")
+    with parsed_once(spark, None, text, quarantine or fresh_output_path(spark, "tuning_quarantine")) as valid:
+        split = {name: rows for name in SPLIT_NAMES for rows in [with_split(valid).where(F.col("split") == name)]}
+        results, vectors = grid_errors(split["train"], split["validation"], ranks, regs, iteration_counts)
+        scored = [r for r in results if r[4] is not None]
+        best = min(scored, key=lambda r: (r[4], *r[:3])) if scored else None
+        mse_test = None
+        if best:
+            rank, reg, iterations = best[:3]
+            before = [r for r in ranks for _ in regs][: [(k, float(g)) for k in ranks for g in regs].index((rank, reg))]
+            own = [v.select("id", F.slice("features", 1 + sum(before), rank).alias("features")) for v in vectors[iterations]]
+            for name, table in zip(("users", "items"), own):
+                write_table(table, os.path.join(out, name))
+            log.warning("the best model's vectors are in %s", out)
+            mse_test = scoring.error_summary(scoring.predict(split["test"], *own, "inner", rank=rank)).first()["mse"]
+    rows = [(*r[:3], r[4], r is best, mse_test if r is best else None) for r in results]
+    return spark.createDataFrame(rows, "rank int, reg double, iterations int, mse_validation double, is_best boolean, mse_test double")
+
+
+def fit_each_uploaded_file(spark: SparkSession, folder: str | None, run_log: str | None = None, quarantine: str | None = None, rank: int = RANK,
+                           reg: float = REG, iterations: int = ITERATIONS, text: str | None = None) -> DataFrame:
+    """Train a model of its own on every ratings file and report each one's training error.
+
+    All files are trained in one run: a user or an item of a file is an entity of its own, named by
+    a 64-bit hash of file and id, and starts from the vector its id would get alone. Every run
+    appends file, cores, rank, reg, iterations, n_rows, mse, seconds (of the whole run) and the time it
+    ended to the table ``run_log``, which keeps the records of earlier runs."""
+    started, record = time.monotonic(), run_log or fresh_output_path(spark, "run_log")
+    with parsed_once(spark, folder, text, quarantine or fresh_output_path(spark, "files_quarantine")) as valid:
+        entity = lambda side: F.xxhash64(F.lit(side), "file", f"{side}_id")
+        rows = valid.select("file", F.col("item_id").alias("id"), entity("user").alias("user_id"), entity("item").alias("item_id"), "rating")
+        start = rows.select("item_id", "id").distinct().withColumn("features", hashed_vector(SEED, "item", "id", rank))
+        start = start.drop("id").withColumnRenamed("item_id", "id")
+        errors = []
+        if not rows.isEmpty():
+            model = train_als(rows.select("user_id", "item_id", "rating"), rank, reg, iterations, SEED, initial_items=start)
+            errors = scoring.error_by(model_predictions(model, rows), "file").select("file", "n_rows", "mse").collect()
+    seconds = time.monotonic() - started
+    report = spark.createDataFrame(
+        [(r["file"], rank, float(reg), iterations, r["n_rows"], r["mse"], seconds) for r in errors],
+        "file string, rank int, reg double, iterations int, n_rows bigint, mse double, seconds double",
+    )
+    write_table(report.withColumn("cores", F.lit(spark.sparkContext.defaultParallelism)).withColumn("ended", F.current_timestamp()), record, "append")
+    log.warning("the run is recorded in %s", record)
+    return report
 
 
-def fit_and_evaluate_pairwise(spark: SparkSession, folder: str, quarantine: str | None = None,
-                              preview_rows: int = 100) -> DataFrame:
+def fit_and_evaluate_pairwise(spark: SparkSession, folder: str | None, quarantine: str | None = None,
+                              preview_rows: int = 100, text: str | None = None) -> DataFrame:
     """The variant job: count all lines, train, log a preview of joined actual and
     predicted ratings, and report the error as a (user, item) pair join counts it."""
-    lines = read_rating_lines(spark, folder)
-    n_lines = L.count_lines(lines)
-    q_out = quarantine or fresh_output_path(spark, "pairwise_quarantine")
-    write_table(L.quarantine_lines(lines), q_out)
-    log.warning("invalid lines are in %s", q_out)
-    valid = L.valid_lines(lines).select("user_id", "item_id", "rating")
-    model = train_als(valid, RANK, REG, ITERATIONS, SEED)
-    pairs = valid.select("user_id", "item_id").distinct()
-    preds = model_predictions(model, pairs, "inner")
-    per_row = model_predictions(model, valid, "inner")
-    preview = scoring.join_actual_predicted(valid, per_row).limit(preview_rows).collect()
-    for row in preview:
-        log.warning("preview %s", row)
-    err = scoring.pairwise_error(valid, preds)
-    return one_row(n_lines, err).select("n_lines", "n_joined", "mse")
-
+    n_lines = L.count_lines(L.read_text_lines(spark, text) if text else read_rating_lines(spark, folder))
+    with parsed_once(spark, folder, text, quarantine or fresh_output_path(spark, "pairwise_quarantine")) as valid:
+        model = train_als(valid, RANK, REG, ITERATIONS, SEED)
+        scored = model_predictions(model, valid, "inner")
+        for row in scoring.join_actual_predicted(scored).limit(preview_rows).collect():
+            log.warning("preview %s", row)
+        return _computed(one_row(n_lines, scoring.pairwise_error(scored)).select("n_lines", "n_joined", "mse"))

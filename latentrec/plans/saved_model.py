@@ -70,18 +70,12 @@ def mean_squared_error(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_squared_error_pairwise(spark: SparkSession, folder: str) -> DataFrame:
     """The error as a join on (user, item) counts it: a pair on m rows weighs m^2."""
-    m = load_saved_model(spark, folder)
-    r = read_ratings_table(spark, folder)
-    pairs = r.select("user_id", "item_id").distinct()
-    preds = scoring.predict(pairs, m.users, m.items, "inner", m.n_users, m.n_items, m.rank)
-    return scoring.pairwise_error(r, preds)
+    return scoring.pairwise_error(_predicted(spark, folder, "inner"))
 
 
 def join_actual_predicted(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings joined many-to-many to per-row predictions on (user, item)."""
-    scored = _predicted(spark, folder, "inner")
-    r = read_ratings_table(spark, folder)
-    return scoring.join_actual_predicted(r, scored)
+    return scoring.join_actual_predicted(_predicted(spark, folder, "inner"))
 
 
 def per_user_error(spark: SparkSession, folder: str) -> DataFrame:

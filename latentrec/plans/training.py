@@ -21,6 +21,7 @@ from latentrec.operators.prepare import max_user_id
 from latentrec.plans.als import ALSModel, RatingLayout, train_als, train_together, training_objective
 from latentrec.plans.lineage import Materializer
 from latentrec.sources.sinks import fresh_output_path, write_table
+from latentrec.sources.versions import publish
 from latentrec.sources.tables import read_factors, read_ratings_table, read_table
 
 log = logging.getLogger(__name__)
@@ -247,6 +248,35 @@ def ranking_quality_vs_popularity(spark: SparkSession, folder: str) -> DataFrame
     return top_list_quality(read_ratings_table(spark, folder))
 
 
+def retrain_and_promote(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train the default model on the train split, compare it with the saved one on test ratings that both
+    can predict, and publish the better one (the saved one on a tie) under ``output``.
+
+    Both its tables, ``users`` and ``items``, come into force in one step, and
+    :func:`latentrec.sources.versions.read_published` reads them. Returns model, n_eval, mse, published."""
+    out = output or fresh_output_path(spark, "published_model")
+    rows = with_split(read_ratings_table(spark, folder))
+    model = train_als(rows.where(F.col("split") == "train"), RANK, REG, ITERATIONS, SEED)
+    trained = {"users": model.user_factors, "items": model.item_factors}
+    saved = {f"{side}s": read_factors(spark, folder, side) for side in ("user", "item")}
+    first = saved["items"].select(F.size("features")).first()
+    saved_rank = first[0] if first else 1
+
+    # Ids with a vector in both models, and both vectors in a row.
+    both = {
+        name: saved[name].join(trained[name].select("id", F.col("features").alias("_new")), "id").select("id", F.concat("features", "_new").alias("features"))
+        for name in saved
+    }
+    test = rows.where(F.col("split") == "test").select("user_id", "item_id", "rating")
+    (n, old), (_, new) = errors_side_by_side(test, both["users"], both["items"], [saved_rank, RANK], model.n_users, model.n_items)
+    promoted = n > 0 and new < old
+    publish(trained if promoted else saved, out)
+    log.warning("published the %s model under %s", "retrained" if promoted else "saved", out)
+    return spark.createDataFrame(
+        [("retrained", n, new, promoted), ("saved", n, old, not promoted)], "model string, n_eval bigint, mse double, published boolean"
+    )
+
+
 def export_predictions(spark: SparkSession, folder: str, output: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Train on all ratings and write every rating next to its prediction."""
     ratings = read_ratings_table(spark, folder)

@@ -60,8 +60,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str
 
 def fresh_output_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder for a job's output: under the cluster's shared checkpoint folder,
-    or under the session's warehouse folder when no checkpoint folder is configured."""
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    or, with a local master, under the warehouse folder when no checkpoint folder is configured. On a
+    cluster the warehouse folder may lie on one machine alone, so it is not used there."""
+    root = checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise ValueError("no output path given and neither spark.checkpoint.dir nor a warehouse folder is set")
+        raise ValueError("no output path given and spark.checkpoint.dir is not set")
     return os.path.join(root, "latentrec-outputs", f"{name}-{uuid.uuid4().hex}")

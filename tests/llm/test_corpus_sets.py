@@ -81,9 +81,49 @@ def test_short_and_number_heavy_questions_are_found_as_they_are(spark):
     documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(questions.items()), "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents, benchmark).collect()} == {(0, 1), (1, 2), (2, 3), (3, 1)}
+    short = benchmark.union(spark.createDataFrame([(6, "nobody")], "item_id long, text string"))
+    assert {r.doc_id for r in contaminated_documents(documents, short).where("item_id = 6").collect()} == {0, 1, 2}
+    assert drop_contaminated(documents, short).count() == 5 and drop_contaminated(documents, short, min_item_words=1).count() == 5
     assert {r.doc_id for r in drop_contaminated(documents, benchmark).collect()} == {4, 5, 6, 7, 8}
 
 
+def test_leaks_in_any_case_with_any_names_and_of_all_items(spark):
+    # Made-up questions.
+    question = "How many red apples does Anna give to Peter when she has 12 apples and keeps 5 of them for herself today?"
+    longer_name = question.replace("Anna", "Maria Clara Berg")
+    texts = [question, question.lower(), question.upper(), longer_name, question.replace("12", "31").replace("Peter", "Paul"), "No apples here. " * 9]
+    documents = spark.createDataFrame([(i, f"So: {t} Well.") for i, t in enumerate(texts)], "doc_id long, text string")
+    other = "Which of the many red apples does Anna give to Peter when she has 12 apples and keeps 5 of them?"
+    benchmark = spark.createDataFrame([(7, question), (8, question), (9, other), (10, "Not found anywhere at all, this one here.")], "item_id long, text string")
+    out = contaminated_documents(documents, benchmark).collect()
+    assert {r.doc_id for r in out} == {0, 1, 2, 3, 4} and {r.item_id for r in out} == {7, 8, 9}
+    windows = {d: sum(r.n_windows for r in out if r.doc_id == d and r.item_id == 7) for d in range(5)}
+    assert windows[1] == windows[2] == windows[0] == len(question.split()) - 12
+    assert windows[3] >= len(question.split()) - 13
+
+
+def test_leaks_match_a_plain_search(spark):
+    # Made-up lower-case sentences without numbers, in which a leak is a run of equal words.
+    pick = random.Random(12)
+    sentence = lambda n: [pick.choice("abcdefgh") for _ in range(n)]
+    items = {i: sentence(pick.choice([1, 2, 4, 7, 9, 13, 20])) for i in range(12)}
+    texts = {}
+    for d in range(60):
+        copied = items[pick.randrange(12)]
+        at = pick.randrange(len(copied))
+        texts[d] = sentence(pick.randrange(6)) + copied[at : at + pick.choice([3, 9, 13, 20])] + sentence(pick.randrange(6))
+    frame = lambda rows, key: spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], f"{key} long, text string")
+    runs = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+    size = {i: min(13, len(w)) for i, w in items.items()}
+    pairs = {(d, i) for d, t in texts.items() for i, w in items.items() if runs(t, size[i]) & runs(w, size[i])}
+    out = contaminated_documents(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {r.doc_id for r in out} == {d for d, _ in pairs} and {r.item_id for r in out} == {i for _, i in pairs}
+    members = {}
+    for r in out:
+        members.setdefault(r.class_id, set()).add(r.item_id)
+    assert {(r.doc_id, i) for r in out for i in members[r.class_id]} == pairs
+
+
 def test_only_maximal_conversations_stay(spark):
     # Made-up chat turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "<|im_end|> bye")]

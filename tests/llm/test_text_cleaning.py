@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from latentrec.llm.line_dedup import drop_common_lines
 from latentrec.llm.main_text import extract_main_text, main_text
 from latentrec.llm.quality import judge_quality
 from latentrec.llm.repeats import Symbols, drop_repeats, mark_copies, repeated_spans
-from latentrec.llm.url_rules import HostRule, judge_urls, matching_token_sets, mine_block_rules
+from latentrec.llm.url_rules import HostRule, judge_urls, matching_item_sets, mine_block_rules
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -187,7 +188,41 @@ def test_labels_belong_to_the_document_named_in_the_url(spark, scratch_dir):
 
 def test_mined_rules_are_minimal_and_confident(spark):
     rows = [(["a", "b"], True)] * 8 + [(["a", "c"], False)] * 8 + [(["b", "c"], True)] * 8
-    labelled = spark.createDataFrame(rows, "tokens array<string>, block boolean")
+    labelled = spark.createDataFrame(rows, "items array<string>, block boolean").withColumn("tokens", F.col("items"))
     rules = mine_block_rules(labelled, 0.1, 0.9)
     assert [r.rule for r in rules.collect()] == [["b"]]
-    assert sorted(r.tokens for r in matching_token_sets(labelled, rules).collect()) == [["a", "b"], ["b", "c"]]
+    assert sorted(r.tokens for r in matching_item_sets(labelled, rules).collect()) == [["a", "b"], ["b", "c"]]
+    assert mine_block_rules(labelled, 0.1, 0.9, min_rows=17).count() == mine_block_rules(labelled, min_rows=25).count() == 0
+
+
+def plain_block_rules(rows: list, min_rows: int, confidence: float) -> set:
+    """Every minimal token set that blocks, found by trying all."""
+    tokens, rules = sorted({t for ts, _ in rows for t in ts}), set()
+    for size in range(1, len(tokens) + 1):
+        for rule in map(frozenset, combinations(tokens, size)):
+            held = [block for ts, block in rows if rule <= set(ts)]
+            if sum(held) >= min_rows and sum(held) >= confidence * len(held):
+                rules.add(rule)
+    return {r for r in rules if not any(r - {t} in rules for t in r)}
+
+
+def test_verdicts_follow_from_all_rules(spark):
+    pick = random.Random(4)
+    parts = ["news", "shop", "blog", "old", "en", "ads"]
+    urls = ["http://x.net/" + "/".join([p for p in parts if pick.random() < 0.4] + [str(i)]) for i in range(300)]
+    block = [("ads" in u) != (pick.random() < 0.2) or "shop/old" in u for u in urls]
+    labels = spark.createDataFrame([(i, 1 - int(b), 0) for i, b in enumerate(block[:200])], "doc_id long, quality int, toxic int")
+    pages = spark.createDataFrame([(i, u, "own", i) for i, u in enumerate(urls)], "page_id long, url string, tokens string, matched long")
+    tokens = [{"host=x.net", "host=net", *(f"path={p}" for p in u.split("/")[3:-1])} for u in urls]
+    rules = plain_block_rules(list(zip(tokens, block))[:200], 10, 0.6)
+    out = judge_urls(pages, labels).collect()
+    assert rules and {r.page_id: (r.verdict, r.tokens, r.matched) for r in out} == {i: ("block" if any(rule <= t for rule in rules) else "allow", "own", i) for i, t in enumerate(tokens)}
+
+
+def test_pages_that_share_a_long_path_do_not_multiply_rules(spark):
+    # Made-up urls with 45 parts in common.
+    shared = "/".join(f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(45))
+    urls = [f"http://a.b.net/{shared}/{'bad' if i % 2 else 'good'}/{i}" for i in range(80)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(80)], "doc_id long, quality int, toxic int")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, labels).collect()} == {i: "block" if i % 2 else "allow" for i in range(80)}

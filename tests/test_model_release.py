@@ -102,3 +102,25 @@ def test_a_crash_while_publishing_leaves_one_whole_version(spark, scratch_dir):
     assert [versions.read_published(spark, scratch_dir, t).count() for t in ("users", "items")] == [1, 1]
     versions.publish({"users": two, "items": two}, scratch_dir)
     assert [versions.read_published(spark, scratch_dir, t).count() for t in ("users", "items")] == [2, 2]
+
+
+def test_pairwise_error_from_files_equals_a_pair_join(spark, ratings_files, scratch_dir):
+    folder, rows = ratings_files
+    every = rows["a.csv"] + rows["b.dat"]
+    got = line_ingest.fit_and_evaluate_pairwise(spark, None, os.path.join(scratch_dir, "q"), text=folder).first()
+    scored = training.model_predictions(train_als(frame(spark, every)), frame(spark, every)).toPandas()
+    joined = scored[["user_id", "item_id", "rating"]].merge(scored[["user_id", "item_id", "prediction"]], on=["user_id", "item_id"])
+    assert (got["n_lines"], got["n_joined"]) == (len(every) + 6, len(joined))
+    assert got["mse"] == pytest.approx(((joined.rating - joined.prediction) ** 2).mean(), rel=1e-6)
+
+
+def test_exported_predictions_and_slices_have_the_training_error(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    whole = training.fit_and_evaluate_ratings(spark, folder).first()
+    rows = training.export_predictions(spark, folder, os.path.join(scratch_dir, "p")).toPandas()
+    assert len(rows) == whole["n_scored"] and ((rows.rating - rows.prediction) ** 2).mean() == pytest.approx(whole["mse"], rel=1e-6)
+    slices = {r["slice"]: r for r in training.slice_scaling_fit(spark, folder, 2).collect()}
+    ratings = read_ratings_table(spark, folder)
+    half = ratings.where(ratings.user_id <= ratings.agg({"user_id": "max"}).first()[0] / 2)
+    assert slices[2]["mse"] == pytest.approx(whole["mse"], rel=1e-6) and slices[2]["n_rows"] == len(rows)
+    assert slices[1]["n_rows"] == half.count() and slices[1]["mse"] == pytest.approx(training.fit_and_evaluate_frame(half).first()["mse"], rel=1e-6)

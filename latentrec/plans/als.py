@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from latentrec.functions.columns import dot, squared_norm
+from latentrec.functions.columns import dot, hashed_vector, squared_norm
 from latentrec.operators.blocks import RatingBlocks, Settings, ridge_solution
 from latentrec.operators.factors import init_factors
 from latentrec.operators.joins import attach_vectors
@@ -156,6 +156,21 @@ def train_als(
     return ALSModel(users, items, rank, reg, iterations, seed, layout_of_run.n_entities["user"], layout_of_run.n_entities["item"])
 
 
+def own_entities(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` with every group's users and items as entities of their own: ``user_id`` and ``item_id``
+    become a 64-bit hash of group and id. ``start_id`` keeps the item's id."""
+    entity = lambda side: F.xxhash64(F.lit(side), group, f"{side}_id")
+    return rows.withColumns({"start_id": F.col("item_id"), "user_id": entity("user"), "item_id": entity("item")})
+
+
+def train_each(own: DataFrame, rank: int = 10, reg: float = 0.01, iterations: int = 10, seed: int = 42) -> ALSModel:
+    """Train a model for every group of ``own``, a result of ``own_entities``, in one run. Each group gets
+    the vectors that its rows alone would give, as every item starts from the vector of its own id."""
+    start = own.select(F.col("item_id").alias("id"), "start_id").distinct()
+    start = start.select("id", hashed_vector(seed, "item", "start_id", rank).alias("features"))
+    return train_als(own.select("user_id", "item_id", "rating"), rank, reg, iterations, seed, initial_items=start)
+
+
 def training_objective(ratings: DataFrame, users: DataFrame, items: DataFrame, reg: float, rank: int,
                        n_users: int, n_items: int, broadcast_bytes: int | None = None) -> float:
     """J = sum over rows (repeats counted) of (rating - u.p)^2 + reg * (sum |u|^2 + sum |p|^2)

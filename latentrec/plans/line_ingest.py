@@ -17,11 +17,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentrec.functions.columns import SPLIT_NAMES, hashed_vector
+from latentrec.functions.columns import SPLIT_NAMES
 from latentrec.operators import scoring
 from latentrec.operators.prepare import max_user_id, nested_slices
 from latentrec.operators.profile import one_row
-from latentrec.plans.als import train_als
+from latentrec.plans.als import own_entities, train_als, train_each
 from latentrec.plans.training import ITERATIONS, RANK, REG, SEED, grid_errors, model_predictions, with_split
 from latentrec.sources import lines as L
 from latentrec.sources.sinks import fresh_output_path, write_ratings, write_table
@@ -122,6 +122,23 @@ def export_nested_slices(spark: SparkSession, folder: str | None, output: str |
         )
 
 
+def slice_text_files_and_fit(spark: SparkSession, text: str, rank: int = RANK, reg: float = REG, iterations: int = ITERATIONS,
+                             output: str | None = None, quarantine: str | None = None, n_slices: int = 5) -> DataFrame:
+    """Does training keep up as users are added? Cut the ratings text files at ``text`` into cumulative
+    user-range slices, write each as text under ``output``, and train on each written slice.
+
+    All slices are trained in one run. Returns slice, n_rows and mse (the training error) for every
+    slice that has lines."""
+    out = output or fresh_output_path(spark, "slices")
+    sizes = export_nested_slices(spark, None, out, quarantine=quarantine, n_slices=n_slices, text=text)
+    log.warning("the slices are in %s", out)
+    if sizes.where("n_rows > 0").isEmpty():
+        return spark.createDataFrame([], "slice int, n_rows bigint, mse double")
+    rows = own_entities(L.with_parsed_fields(spark.read.option("lineSep", "\n").text(out)), "slice")
+    errors = scoring.error_by(model_predictions(train_each(rows, rank, reg, iterations, SEED), rows), "slice")
+    return errors.select(F.col("slice").cast("int"), "n_rows", "mse")
+
+
 def fit_and_evaluate(spark: SparkSession, folder: str | None, quarantine: str | None = None, rank: int = RANK,
                      reg: float = REG, iterations: int = ITERATIONS, text: str | None = None) -> DataFrame:
     """Read raw lines, quarantine invalid ones, train a model on the valid ones and report the
@@ -169,13 +186,9 @@ def fit_each_uploaded_file(spark: SparkSession, folder: str | None, run_log: str
     ended to the table ``run_log``, which keeps the records of earlier runs."""
     started, record = time.monotonic(), run_log or fresh_output_path(spark, "run_log")
     with parsed_once(spark, folder, text, quarantine or fresh_output_path(spark, "files_quarantine")) as valid:
-        entity = lambda side: F.xxhash64(F.lit(side), "file", f"{side}_id")
-        rows = valid.select("file", F.col("item_id").alias("id"), entity("user").alias("user_id"), entity("item").alias("item_id"), "rating")
-        start = rows.select("item_id", "id").distinct().withColumn("features", hashed_vector(SEED, "item", "id", rank))
-        start = start.drop("id").withColumnRenamed("item_id", "id")
-        errors = []
+        rows, errors = own_entities(valid, "file"), []
         if not rows.isEmpty():
-            model = train_als(rows.select("user_id", "item_id", "rating"), rank, reg, iterations, SEED, initial_items=start)
+            model = train_each(rows, rank, reg, iterations, SEED)
             errors = scoring.error_by(model_predictions(model, rows), "file").select("file", "n_rows", "mse").collect()
     seconds = time.monotonic() - started
     report = spark.createDataFrame(

@@ -21,6 +21,7 @@ from latentrec.operators.blocks import RatingBlocks, ridge_equations, ridge_solu
 from latentrec.operators.catalog import approximate_top_k_items, top_k_items
 from latentrec.operators.factors import merge_factors
 from latentrec.operators.joins import fits_broadcast, join_small
+from latentrec.operators.newcomers import error_by_earlier_ratings
 from latentrec.plans.lineage import Materializer
 from latentrec.sources.sinks import fresh_output_path, write_table
 from latentrec.sources.tables import (
@@ -274,6 +275,12 @@ def fold_in_missing_users(spark: SparkSession, folder: str, reg: float = DEFAULT
     return _solved_vectors(missing, m.items, m.rank, "user_id", "item_id", reg)
 
 
+def cold_start_curve(spark: SparkSession, folder: str, reg: float = DEFAULT_REG) -> DataFrame:
+    """How the error of predicting a new user's next rating falls with each rating they give, against the
+    saved item vectors: n_before, n_users, mse. Shows how many ratings to ask a new user for."""
+    return error_by_earlier_ratings(read_ratings_table(spark, folder), read_factors(spark, folder, "item"), reg)
+
+
 def dense_item_factors(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """One row per id 0..max rated item id: the saved vector, or the hashed start."""
     m = load_saved_model(spark, folder)

@@ -17,12 +17,12 @@ from latentrec.functions.columns import SPLIT_NAMES, dot, split_col, time_bucket
 from latentrec.operators import scoring
 from latentrec.operators.catalog import top_k_items
 from latentrec.operators.joins import attach_vectors
-from latentrec.operators.prepare import max_user_id
-from latentrec.plans.als import ALSModel, RatingLayout, train_als, train_together, training_objective
+from latentrec.operators.prepare import max_user_id, nested_slices
+from latentrec.plans.als import ALSModel, RatingLayout, own_entities, train_als, train_each, train_together, training_objective
 from latentrec.plans.lineage import Materializer
 from latentrec.sources.sinks import fresh_output_path, write_table
-from latentrec.sources.versions import publish
-from latentrec.sources.tables import read_factors, read_ratings_table, read_table
+from latentrec.sources.tables import read_factors, read_movies, read_ratings_table, read_table
+from latentrec.sources.versions import publish, read_published
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +42,17 @@ def fit_and_evaluate_frame(ratings: DataFrame, rank: int = RANK, reg: float = RE
     return scoring.error_summary(model_predictions(model, ratings))
 
 
+def log_skipped_rows(raw: DataFrame) -> None:
+    """Report how many rows of the ratings table take no part in training."""
+    n_skipped = raw.where(~F.coalesce(valid_rating_row(), F.lit(False))).count()
+    log.warning("skipped %d invalid ratings rows", n_skipped)
+
+
 def fit_and_evaluate_ratings(spark: SparkSession, folder: str, rank: int = RANK, reg: float = REG,
                              iterations: int = ITERATIONS) -> DataFrame:
     """The flagship job: train a model on every valid rating and report its training error.
     The number of skipped invalid rows is logged."""
-    raw = read_table(spark, folder, "ratings")
-    n_skipped = raw.where(~F.coalesce(valid_rating_row(), F.lit(False))).count()
-    log.warning("skipped %d invalid ratings rows", n_skipped)
+    log_skipped_rows(read_table(spark, folder, "ratings"))
     return fit_and_evaluate_frame(read_ratings_table(spark, folder), rank, reg, iterations)
 
 
@@ -277,6 +281,26 @@ def retrain_and_promote(spark: SparkSession, folder: str, output: str | None = N
     )
 
 
+def publish_recommendations(spark: SparkSession, folder: str, output: str | None = None, n: int = 10) -> DataFrame:
+    """Train the default model on all ratings and publish, for everyone who rated, the ``n`` catalogue
+    movies they have no ratings row for that score highest: user_id, position, item_id, title, score.
+
+    The table ``recommendations`` under ``output`` is replaced in one step, so that readers never see
+    half of it (:func:`latentrec.sources.versions.read_published` reads it)."""
+    out = output or fresh_output_path(spark, "recommendations")
+    raw = read_table(spark, folder, "ratings")
+    log_skipped_rows(raw)
+    model = train_als(read_ratings_table(spark, folder), RANK, REG, ITERATIONS, SEED)
+    movies = read_movies(spark, folder).select("item_id", "title")
+    items = model.item_factors.withColumnRenamed("id", "item_id").join(movies, "item_id", "left_semi")
+    # Also rows that lack a rating or a time say that the user knows the movie.
+    rated = raw.select("user_id", "item_id").where(F.col("item_id").isNotNull()).distinct()
+    top = top_k_items(model.user_factors.withColumnRenamed("id", "user_id"), items, n, rated, digits=6)
+    publish({"recommendations": top.join(movies, "item_id").select("user_id", "position", "item_id", "title", "score")}, out)
+    log.warning("published the recommendations under %s", out)
+    return read_published(spark, out, "recommendations")
+
+
 def export_predictions(spark: SparkSession, folder: str, output: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Train on all ratings and write every rating next to its prediction."""
     ratings = read_ratings_table(spark, folder)
@@ -356,6 +380,26 @@ def slice_scaling_fit(spark: SparkSession, folder: str, n_slices: int = 5) -> Da
     return spark.createDataFrame(rows, "slice int, n_rows bigint, mse double")
 
 
+def slice_holdout_scaling(spark: SparkSession, folder: str, n_slices: int = 5) -> DataFrame:
+    """Do more users help? Train the default model on the train split of each cumulative user-range slice
+    and report its error on the slice's held-out ratings.
+
+    All slices are trained in one run. Returns slice, split, n_train, n_scored, n_dropped (rows without
+    both vectors) and mse, for every slice and both held-out splits."""
+    ratings = with_split(read_ratings_table(spark, folder))
+    rows = own_entities(nested_slices(ratings, n_slices), "slice")
+    train, held_out = rows.where(F.col("split") == "train"), rows.where(F.col("split") != "train")
+    n_train = {r["slice"]: r["n"] for r in train.groupBy("slice").agg(F.count(F.lit(1)).alias("n")).collect()}
+    scored = model_predictions(train_each(train, RANK, REG, ITERATIONS, SEED), held_out) if n_train else held_out.withColumn("prediction", F.lit(None).cast("double"))
+    errors = {(r["slice"], r["split"]): r for r in scored.groupBy("slice", "split").agg(*scoring.error_aggregates()).collect()}
+    report = []
+    for i in range(1, n_slices + 1):
+        for split in SPLIT_NAMES[1:]:
+            n_rows, n_scored, mse = errors[i, split][2:] if (i, split) in errors else (0, 0, None)
+            report.append((i, split, n_train.get(i, 0), n_scored, n_rows - n_scored, mse))
+    return spark.createDataFrame(report, "slice int, split string, n_train bigint, n_scored bigint, n_dropped bigint, mse double")
+
+
 def training_error_on(model: ALSModel, rows: DataFrame) -> DataFrame:
     """The trained model's error summary on ``rows``."""
     return scoring.error_summary(model_predictions(model, rows))

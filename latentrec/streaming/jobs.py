@@ -30,8 +30,8 @@ from latentrec.operators.factors import normal_equation_sums, solve_from_sums, s
 from latentrec.operators.joins import fits_broadcast
 from latentrec.sources import lines as L
 from latentrec.sources.sinks import fresh_output_path
-from latentrec.sources.tables import read_factors, read_target_users, table_path
-from latentrec.streaming.upserts import UpsertTable, read_written
+from latentrec.sources.tables import read_factors, read_ratings_table, read_target_users, table_path
+from latentrec.streaming.upserts import RankedTable, UpsertTable, read_written
 
 log = logging.getLogger(__name__)
 
@@ -325,3 +325,28 @@ def stream_refresh_recommendations(spark: SparkSession, folder: str, output: str
 
     _run(sums.writeStream.outputMode("update").foreachBatch(replace_lists), os.path.join(out, "_checkpoint"))
     return table.compact(spark).select("user_id", F.inline("list"))
+
+
+def stream_merge_uploads(spark: SparkSession, folder: str, output: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Merge arriving raw lines into the ratings table, which keeps one current rating per user and movie:
+    the one with the latest time, at equal times the highest.
+
+    A line older than the current rating changes nothing, so late and replayed lines do no harm and no
+    state is needed besides the table. Invalid lines go to ``quarantine`` under the output."""
+    out = _paths(spark, "merged_ratings", output)
+    table = RankedTable(os.path.join(out, "ratings"), ["user_id", "item_id"], "user_id bigint, item_id bigint, rating double, ts bigint", ["ts", "rating"])
+    table.start_from(read_ratings_table(spark, folder))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        parsed = L.parse_ratings(batch).persist()
+        try:
+            parsed.where(~F.col("is_valid")).select("line_id", "value").write.mode("overwrite").parquet(
+                os.path.join(out, "quarantine", f"batch={batch_id}"))
+            table.write(parsed.where("is_valid").select("user_id", "item_id", "rating", "ts"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    lines = _file_stream(spark, table_path(folder, "rating_lines"), LINES_SCHEMA, max_files)
+    _run(lines.writeStream.foreachBatch(merge), os.path.join(out, "_checkpoint"))
+    log.warning("invalid lines are in %s", os.path.join(out, "quarantine"))
+    return table.compact(spark).select("user_id", "item_id", "rating", "ts")

@@ -30,6 +30,12 @@ def latest(log: DataFrame, keys: list[str]) -> DataFrame:
     return rows.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def highest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row of every key that is largest by the columns ``order``."""
+    values = order + [c for c in rows.columns if c not in (*keys, *order, "batch")]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 class UpsertTable:
     """Rows by key, of which every batch of a stream replaces some.
 
@@ -51,6 +57,10 @@ class UpsertTable:
         rows.write.mode("overwrite").parquet(self._folder(batch_id))
         self._written.add(batch_id)
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """The row that each key keeps, out of ``rows`` with their ``batch``."""
+        return latest(rows, self.keys)
+
     def _log(self, spark: SparkSession) -> DataFrame:
         schema = f"{self.schema}, batch long"
         return read_written(spark, os.path.join(self.path, "log"), schema, given=schema)
@@ -59,9 +69,9 @@ class UpsertTable:
         """The table now."""
         version, log = newest(spark, self.path), self._log(spark)
         if version is None:
-            return latest(log, self.keys)
+            return self._winners(log)
         table = spark.read.parquet(os.path.join(self.path, version.folder, "rows"))
-        return latest(table.withColumn("batch", F.lit(-1).cast("long")).unionByName(log.where(F.col("batch") > version.mark)), self.keys)
+        return self._winners(table.withColumn("batch", F.lit(-1).cast("long")).unionByName(log.where(F.col("batch") > version.mark)))
 
     def compact(self, spark: SparkSession) -> DataFrame:
         """Merge all batches, once their stream has stopped, and return the table. The folders of the
@@ -78,3 +88,23 @@ class UpsertTable:
             folder = hadoop.Path(self._folder(batch_id))
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
         self._written.clear()
+
+
+class RankedTable(UpsertTable):
+    """Rows by key, where the row that is largest by the columns ``order`` stays, whichever batch brings it.
+    The result depends neither on the batches' sizes nor on their order."""
+
+    def __init__(self, path: str, keys: list[str], schema: str, order: list[str]):
+        super().__init__(path, keys, schema)
+        self.order = order
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return highest(rows, self.keys, self.order)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Begin with ``rows``, unless the table has begun already."""
+        if newest(rows.sparkSession, self.path) is None:
+            publish({"rows": highest(rows, self.keys, self.order)}, self.path, -1)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(highest(rows, self.keys, self.order), batch_id)

@@ -124,3 +124,52 @@ def test_exported_predictions_and_slices_have_the_training_error(spark, data_dir
     half = ratings.where(ratings.user_id <= ratings.agg({"user_id": "max"}).first()[0] / 2)
     assert slices[2]["mse"] == pytest.approx(whole["mse"], rel=1e-6) and slices[2]["n_rows"] == len(rows)
     assert slices[1]["n_rows"] == half.count() and slices[1]["mse"] == pytest.approx(training.fit_and_evaluate_frame(half).first()["mse"], rel=1e-6)
+
+
+def test_written_slices_are_trained_alone(spark, ratings_files, scratch_dir):
+    folder, rows = ratings_files
+    every, out = rows["a.csv"] + rows["b.dat"], os.path.join(scratch_dir, "s")
+    got = {r["slice"]: r for r in line_ingest.slice_text_files_and_fit(spark, folder, 2, 0.5, 3, out, os.path.join(scratch_dir, "q"), n_slices=3).collect()}
+    assert set(got) == {1, 2, 3} and spark.read.parquet(os.path.join(scratch_dir, "q")).count() > 0
+    for i, r in got.items():
+        own = [x for x in every if x[0] <= max(y[0] for y in every) * i / 3]
+        want = training.fit_and_evaluate_frame(frame(spark, own), 2, 0.5, 3).first()
+        assert r["n_rows"] == len(own) and r["mse"] == pytest.approx(want["mse"], rel=1e-9)
+        lines = spark.read.option("lineSep", "\r\n").text(os.path.join(out, f"slice={i}"))
+        assert sorted(x["value"] for x in lines.collect()) == sorted(",".join(map(str, x)) for x in own)
+
+
+def test_files_without_valid_lines_make_no_slices(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "a.csv"), "w") as f:
+        f.write(f"{HEADER}\nbroken line\n")
+    assert line_ingest.slice_text_files_and_fit(spark, scratch_dir, 2, 0.5, 3).collect() == []
+
+
+def test_slices_are_scored_on_their_own_held_out_ratings(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {(r["slice"], r["split"]): r for r in training.slice_holdout_scaling(spark, folder, 2).collect()}
+    assert len(got) == 4
+    rows = training.with_split(read_ratings_table(spark, folder))
+    for i in (1, 2):
+        own = rows.where(rows.user_id <= rows.agg({"user_id": "max"}).first()[0] * i / 2)
+        train = own.where("split = 'train'")
+        model = train_als(train)
+        for split in ("validation", "test"):
+            want, r = training.training_error_on(model, own.where(f"split = '{split}'")).first(), got[i, split]
+            assert (r["n_train"], r["n_scored"], r["n_dropped"]) == (train.count(), want["n_scored"], want["n_dropped"])
+            assert r["mse"] == pytest.approx(want["mse"], rel=1e-6)
+
+
+def test_published_lists_hold_the_best_unrated_movies(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {(r["user_id"], r["position"]): r for r in training.publish_recommendations(spark, folder, scratch_dir, 3).collect()}
+    model = train_als(read_ratings_table(spark, folder))
+    titles = {r["item_id"]: r["title"] for r in spark.read.parquet(os.path.join(folder, "movies.parquet")).collect()}
+    seen = {(r["user_id"], r["item_id"]) for r in spark.read.parquet(os.path.join(folder, "ratings.parquet")).collect()}
+    items = {r["id"]: np.array(r["features"]) for r in model.item_factors.collect() if r["id"] in titles}
+    want = {}
+    for r in model.user_factors.collect():
+        scores = {i: float(np.array(r["features"]) @ v) for i, v in items.items() if (r["id"], i) not in seen}
+        want |= {(r["id"], n): (i, scores[i]) for n, i in enumerate(sorted(scores, key=lambda i: (-round(scores[i], 6), i))[:3], 1)}
+    assert want and {k: (r["item_id"], r["title"]) for k, r in got.items()} == {k: (i, titles[i]) for k, (i, _) in want.items()}
+    assert all(r["score"] == pytest.approx(want[k][1], abs=1e-6) for k, r in got.items())

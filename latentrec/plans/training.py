@@ -1,6 +1,6 @@
 """Training jobs: fit a factor model by alternating least squares and measure it.
 
-Defaults follow the original recommender: rank 10, reg 0.01, 10 iterations, hashed
+Defaults: rank 10, reg 0.01, 10 iterations, hashed
 starting item vectors with seed 42. Every job reads the whole ratings table (valid rows
 only) and trains on all of the rows it selects.
 """
@@ -126,7 +126,7 @@ def split_errors(predicted: DataFrame) -> DataFrame:
     )
 
 
-# The search grid of the original tuning code: ranks, regularisations and iteration counts.
+# The default search grid: ranks, regularisations and iteration counts.
 GRID_RANKS = (8, 10)
 GRID_REGS = (0.1, 0.01)
 GRID_ITERATIONS = (7, 10)

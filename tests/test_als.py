@@ -242,3 +242,23 @@ def test_costs_counted_while_training_equal_plain_counts(spark, data_dir):
         sizes = ratings.groupby(f"{r['side']}_id").size()
         assert (r["n_rows"], r["n_entities"], r["max_entity_rows"]) == (len(ratings), len(sizes), sizes.max())
         assert r["n_entities"] <= r["n_partials"] <= r["n_rows"]
+
+
+def test_warm_start_and_objective_jobs(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(training, "ITERATIONS", 1)
+    ratings = read_ratings_table(spark, folder).toPandas()
+    saved = _as_dict(saved_model.load_saved_model(spark, folder).items)
+    items = {i: np.array(saved.get(i) or [_hashed("item", i, d) for d in range(10)]) for i in set(ratings.item_id)}
+    got = {r["id"]: r["features"] for r in training.warm_start_training(spark, folder).where("side = 'user'").collect()}
+    assert set(got) == set(ratings.user_id)
+    for user, own in ratings.groupby("user_id"):
+        y = np.array([items[i] for i in own.item_id])
+        np.testing.assert_allclose(got[user], np.linalg.solve(y.T @ y + 0.01 * np.eye(10), y.T @ own.rating.to_numpy()), rtol=1e-6, atol=1e-6)
+
+    _, item_step = training.objective_by_half_step(spark, folder).collect()
+    model = train_als(read_ratings_table(spark, folder), 10, 0.01, 1)
+    u, p = ({k: np.array(v) for k, v in _as_dict(f).items()} for f in (model.user_factors, model.item_factors))
+    loss = sum((r.rating - u[r.user_id] @ p[r.item_id]) ** 2 for r in ratings.itertuples())
+    assert item_step["side"] == "item"
+    assert item_step["objective"] == pytest.approx(loss + 0.01 * sum(v @ v for t in (u, p) for v in t.values()), rel=1e-6)

@@ -5,19 +5,19 @@ against the new user vectors; ``reg`` is added once per entity, not per rating,
 are no biases, centring or clipping. Starting item vectors are hashed from
 ``(seed, 'item', id, d)``, so a run is reproducible whatever the partitioning.
 
-The ratings are dealt into blocks once per side and cached (see
-:mod:`latentrec.operators.blocks`). A half-step ships each vector of the other side once to every
-block that needs it; the ratings never move again.
+The ratings are dealt into blocks of users once and cached (see
+:mod:`latentrec.operators.blocks`). An iteration ships each item's vector once to every block that
+needs it and gets back the block's share of the item's sums; the ratings never move again.
 
-Half-step results are cut from their lineage by a reliable checkpoint every second
-iteration and at the end (see :mod:`latentrec.plans.lineage`), keeping plans and recovery
-bounded across iterations.
+The items' vectors are cut from their lineage by a reliable checkpoint after every iteration (see
+:mod:`latentrec.plans.lineage`), keeping plans and recovery bounded across iterations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ from latentrec.operators.joins import attach_vectors
 from latentrec.plans.lineage import Materializer
 
 
+# Rows of a block of users. A task holds them, the vectors of their items and its share of the items' sums.
+USER_BLOCK_ROWS = 5_000_000
+
+
 @dataclass
 class ALSModel:
     """Trained vectors: ``user_factors`` and ``item_factors`` are ``(id, features)``."""
@@ -58,22 +62,44 @@ def check_params(rank: int, reg: float, iterations: int) -> None:
         raise ValueError("iterations must be at least 1")
 
 
+class _Blocks(dict):
+    """A side's blocks, dealt when first asked for."""
+
+    def __init__(self, deal: Callable[[str], RatingBlocks]):
+        super().__init__()
+        self.deal = deal
+
+    def __missing__(self, side: str) -> RatingBlocks:
+        self[side] = self.deal(side)
+        return self[side]
+
+
 class RatingLayout:
-    """Both sides' blocks of one ratings table. The table is read twice, to count the users' rows and
-    to deal them; the items' blocks are dealt from the users'."""
+    """One ratings table in blocks of users. The table is read twice, to count the users' rows and
+    to deal them. Blocks of items are only dealt, from the users', if something needs them."""
 
     def __init__(self, ratings: DataFrame, materialize: Materializer, partitions: int | None = None):
-        users = RatingBlocks(ratings, "user_id", "item_id", materialize, partitions)
+        # The fewer the blocks, the fewer copies of an item's vector and sums are shuffled.
+        few = partitions or ratings.sparkSession.sparkContext.defaultParallelism
+        users = RatingBlocks(ratings, "user_id", "item_id", materialize, few, USER_BLOCK_ROWS)
         if not users.n_rows:
             raise ValueError("no valid ratings to train on")
-        self.blocks = {"user": users, "item": RatingBlocks(users.ratings(), "item_id", "user_id", materialize, partitions)}
-        self.n_entities = {side: b.n_entities for side, b in self.blocks.items()}
+        self.blocks = _Blocks(lambda side: RatingBlocks(users.ratings(), "item_id", "user_id", materialize, partitions))
+        self.blocks["user"] = users
+        self.item_ids = users.routes.select("id")
+        self.n_entities = {"user": users.n_entities, "item": self.item_ids.count()}
 
     def half_step(self, side: str, fixed: DataFrame, settings: Settings, observed: tuple[Observation, Observation] | None = None) -> DataFrame:
         """Solve every entity of ``side`` against the other side's ``fixed(id, features)``."""
         solved = self.blocks[side].solve(fixed, [rank for rank, _ in settings], ridge_solution(settings), observed)
         return solved.select("id", F.col("result").alias("features"))
 
+    def next_items(self, items: DataFrame, settings: Settings, observed: tuple[Observation, Observation] | None = None) -> DataFrame:
+        """The items' vectors after a half-step of the users against ``items`` and one of the items. Not for
+        users spread over blocks."""
+        solved = self.blocks["user"].solve_both(items, [rank for rank, _ in settings], ridge_solution(settings), observed)
+        return solved.select("id", F.col("result").alias("features"))
+
 
 HalfStepHook = Callable[[int, str, DataFrame, DataFrame], None]
 
@@ -98,30 +124,36 @@ def train_together(
         check_params(rank, reg, iterations)
     materialize = Materializer(ratings.sparkSession)
     layout = layout or RatingLayout(ratings, materialize)
-    items = init_factors(layout.blocks["item"].ids, max(rank for rank, _ in settings), seed, "item")
+    items = init_factors(layout.item_ids, max(rank for rank, _ in settings), seed, "item")
     items = items.select("id", F.concat(*[F.slice("features", 1, rank) for rank, _ in settings]).alias("features"))
     if initial_items is not None:
         given = initial_items.select(F.col("id"), F.col("features").alias("_given"))
         items = items.join(given, "id", "left").select("id", F.coalesce("_given", "features").alias("features"))
-    items = materialize(items)
+    items = materialize(items, final=True)
 
-    def half_step(it: int, side: str, fixed: DataFrame) -> DataFrame:
+    def half_step(it: int, side: str, solve: Callable, fixed: DataFrame) -> DataFrame:
         observed = (Observation(), Observation()) if costs is not None else None
-        solved = materialize(layout.half_step(side, fixed, settings, observed), final=it == iterations or costs is not None)
+        solved = materialize(solve(fixed, settings, observed), final=True)
         if observed:
             costs.append({"iteration": it, "side": side} | observed[0].get | observed[1].get)
         return solved
 
+    solve_users = partial(layout.half_step, "user")
     users = None
     for it in range(start_iteration, iterations + 1):
-        users = half_step(it, "user", items)
+        # The users' vectors are written out only where someone reads them.
+        if it == iterations or on_half_step or costs is not None or layout.blocks["user"].has_spread:
+            users = half_step(it, "user", solve_users, items)
         if on_half_step:
             on_half_step(it, "user", users, items)
-        items = half_step(it, "item", users)
+        if layout.blocks["user"].has_spread:
+            items = half_step(it, "item", partial(layout.half_step, "item"), users)
+        else:
+            items = half_step(it, "item", layout.next_items, items)
         if on_half_step:
             on_half_step(it, "item", users, items)
     if users is None:
-        users = half_step(iterations, "user", items)
+        users = half_step(iterations, "user", solve_users, items)
     # Release the cached inputs and intermediate vectors; the returned tables are either
     # checkpointed or kept cached. A layout passed in belongs to the caller.
     materialize.release(keep=(users, items))

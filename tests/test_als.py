@@ -103,6 +103,30 @@ def test_hot_item_however_the_ratings_are_dealt(spark, rank):
                 np.testing.assert_allclose(got[k], side[k], rtol=1e-7, atol=1e-7)
 
 
+def test_hot_user_and_hot_item(spark):
+    # Made-up ratings where user 5 and item 7 hold about a third of the rows each.
+    rows = [(5 if k % 3 == 0 else k % 90, 7 if k % 3 == 1 else k % 41, float(1 + (k * 7) % 9) / 2, k) for k in range(900)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = numpy_als(df.toPandas(), 4, 0.1, 2)
+    for partitions, spread in ((2, False), (12, True)):
+        layout = RatingLayout(df, Materializer(spark), partitions)
+        assert layout.blocks["user"].has_spread == spread
+        model = train_als(df, 4, 0.1, 2, layout=layout)
+        for got, side in ((_as_dict(model.user_factors), want[0]), (_as_dict(model.item_factors), want[1])):
+            assert set(got) == set(side)
+            for k in got:
+                np.testing.assert_allclose(got[k], side[k], rtol=1e-7, atol=1e-7)
+
+
+def test_ratings_are_dealt_once_into_few_blocks(spark, data_dir):
+    ratings = read_ratings_table(spark, os.path.join(data_dir, "sf0.001"))
+    layout = RatingLayout(ratings, Materializer(spark))
+    train_als(ratings, 3, 0.1, 2, layout=layout)
+    assert list(layout.blocks) == ["user"]
+    # More shuffle partitions must not mean more copies of the items' vectors.
+    assert layout.blocks["user"].partitions == spark.sparkContext.defaultParallelism
+
+
 def test_learning_curve_matches_numpy_trainer(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     curve = {r["iteration"]: r for r in training.learning_curve(spark, folder).collect()}

@@ -91,3 +91,31 @@ def test_grid_of_the_callers_choice(spark, data_dir):
     rows = training.grid_search(spark, os.path.join(data_dir, "sf0.001"), (2, 3), (0.1,), (1, 2)).collect()
     assert [(r["rank"], r["reg"], r["iterations"]) for r in rows] == [(2, 0.1, 1), (2, 0.1, 2), (3, 0.1, 1), (3, 0.1, 2)]
     assert [r["mse"] for r in rows if r["is_best"]] == [min(r["mse"] for r in rows)]
+
+
+def test_rows_are_scored_alike_whatever_the_size_of_the_vectors(spark):
+    # Made-up ratings: user 1 holds half of them, some ids have no vector and some rows no id.
+    rows = [(1 if k % 2 else k % 37, None if k % 50 == 0 else k % 23, k % 9 / 2, k, f"row {k}") for k in range(600)] + [(None, 3, 1.0, k, None) for k in range(9)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint, note string")
+    pick = np.random.default_rng(7)
+    users, items = {i: pick.random(5) for i in range(30)}, {i: pick.random(5) for i in range(2, 40)}
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in t.items()], "id bigint, features array<double>") for t in (users, items)]
+    for how in ("left", "inner"):
+        want = {}
+        for u, i, _, ts, note in rows:
+            if u in users and i in items:
+                want[u, i, ts, note] = [users[u][:2] @ items[i][:2], users[u][2:] @ items[i][2:]]
+            elif how == "left":
+                want[u, i, ts, note] = [None, None]
+        for limit in (None, 0, 30 * 88):  # both tables broadcast, neither, only the users'
+            scored = scoring.score_models(df, *tables, [2, 3], how, 30, 38, limit).collect()
+            got = {(r["user_id"], r["item_id"], r["ts"], r["note"]): [r["_score0"], r["_score1"]] for r in scored}
+            assert len(scored) == len(want) and set(got) == set(want)
+            assert all(got[k] == (v if v[0] is None else pytest.approx(v)) for k, v in want.items())
+
+
+def test_scoring_shuffles_rows_without_vectors(spark):
+    rows = spark.range(200).selectExpr("id % 20 AS user_id", "id % 7 AS item_id", "1.0D AS rating")
+    vectors = spark.range(20).selectExpr("id", "array(1.0D, 2.0D) AS features")
+    plan = scoring.predict(rows, vectors, vectors, "left", 20, 20, 2, broadcast_bytes=0)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "_u#" not in plan

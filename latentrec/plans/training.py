@@ -13,10 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latentrec.functions.columns import SPLIT_NAMES, dot, split_col, time_bucket_col, valid_rating_row
+from latentrec.functions.columns import SPLIT_NAMES, split_col, time_bucket_col, valid_rating_row
 from latentrec.operators import scoring
 from latentrec.operators.catalog import top_k_items
-from latentrec.operators.joins import attach_vectors
 from latentrec.operators.prepare import max_user_id, nested_slices
 from latentrec.plans.als import ALSModel, RatingLayout, own_entities, train_als, train_each, train_together, training_objective
 from latentrec.plans.lineage import Materializer
@@ -135,11 +134,8 @@ GRID_ITERATIONS = (7, 10)
 def errors_side_by_side(rows: DataFrame, users: DataFrame, items: DataFrame, ranks: list[int], n_users: int, n_items: int) -> list[tuple[int, float | None]]:
     """Scored rows and mean squared error of each of the models whose vectors lie in a row in
     ``users`` and ``items``, from one pass over ``rows``."""
-    width = sum(ranks)
-    both = attach_vectors(rows, users, "user_id", "_u", "inner", n_users, width)
-    both = attach_vectors(both, items, "item_id", "_p", "inner", n_items, width)
-    starts = [1 + sum(ranks[:i]) for i in range(len(ranks))]
-    errors = [F.avg(F.pow(F.col("rating") - dot(F.slice("_u", s, r), F.slice("_p", s, r)), 2)) for s, r in zip(starts, ranks)]
+    both = scoring.score_models(rows, users, items, ranks, "inner", n_users, n_items)
+    errors = [F.avg(F.pow(F.col("rating") - F.col(f"_score{i}"), 2)) for i in range(len(ranks))]
     n, *mse = both.agg(F.count(F.lit(1)), *errors).first()
     return [(n, e) for e in mse]
 
@@ -437,9 +433,8 @@ def model_quality_vs_baseline(spark: SparkSession, folder: str, rank: int = 5, r
     evaluated = test.join(item_mean, "item_id").join(train_users, "user_id", "left_semi")
     scored = (
         evaluated.join(bi, "item_id").join(bu, "user_id")
-        .transform(lambda d: attach_vectors(d, model.user_factors, "user_id", "_u", "left", model.n_users, rank))
-        .transform(lambda d: attach_vectors(d, model.item_factors, "item_id", "_p", "left", model.n_items, rank))
-        .withColumn("pred", F.lit(g) + F.col("bi") + F.col("bu") + F.coalesce(dot("_u", "_p"), F.lit(0.0)))
+        .transform(lambda d: model_predictions(model, d))
+        .withColumn("pred", F.lit(g) + F.col("bi") + F.col("bu") + F.coalesce("prediction", F.lit(0.0)))
     )
     return scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_eval"),

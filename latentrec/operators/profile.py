@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from latentrec.functions.columns import SPLIT_NAMES, valid_rating_row
-from latentrec.operators.joins import join_small
+from latentrec.operators.joins import join_small, shuffle_partitions
+
+# Rows of a partition in which repeated rows and pairs are counted: a task holds the distinct ones.
+PROFILE_ROWS = 500_000
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
@@ -29,14 +32,16 @@ def ratings_profile(raw: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_v"), F.col("ts"))).alias("min_ts"),
         F.max(F.when(F.col("_v"), F.col("ts"))).alias("max_ts"),
     )
-    valid = flagged.where("_v").drop("_v")
-    # One row per distinct valid row with its multiplicity; distinct keys follow from it.
-    distinct_rows = valid.groupBy("user_id", "item_id", "rating", "ts").agg(F.count(F.lit(1)).alias("c"))
-    keys = distinct_rows.agg(
-        F.count(F.lit(1)).alias("_nd"),
+    # Equal rows and equal pairs meet in one partition of bounded size, and each pair is left as one row
+    # before its ids are told apart.
+    partitions = max(shuffle_partitions(raw), -(-raw.count() // PROFILE_ROWS))
+    valid = flagged.where("_v").drop("_v").repartition(partitions, "user_id", "item_id")
+    pairs = valid.distinct().groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
+    keys = pairs.agg(
+        F.coalesce(F.sum("c"), F.lit(0)).alias("_nd"),
         F.countDistinct("user_id").cast("bigint").alias("n_users"),
         F.countDistinct("item_id").cast("bigint").alias("n_items"),
-        F.countDistinct("user_id", "item_id").cast("bigint").alias("n_pairs"),
+        F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
     )
     both = one_row(totals, keys)
     nv = F.coalesce(F.col("_nv"), F.lit(0)).cast("bigint")

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from latentrec.operators import profile
 from latentrec.operators.factors import init_factors
 from latentrec.plans import saved_model
 from latentrec.plans.als import RatingLayout, train_als
@@ -51,3 +52,14 @@ def test_plan_size_does_not_grow_with_iterations(spark, data_dir):
         model = train_als(ratings, 3, 0.1, iterations)
         sizes.append(len(model.item_factors._jdf.queryExecution().analyzed().toString()))
     assert sizes[1] <= sizes[0] * 1.1
+
+
+def test_profile_counts_repeats_in_partitions_of_bounded_size(spark, monkeypatch):
+    rows = [(k % 90, k % 41, float(k % 2), k % 7) for k in range(9000)] * 2
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    monkeypatch.setattr(profile, "PROFILE_ROWS", 1000, raising=False)
+    found = profile.ratings_profile(ratings)
+    assert "hashpartitioning(user_id" in _plan(found) and ", 18), REPARTITION_BY_NUM" in _plan(found)
+    got = found.first()
+    assert (got["n_users"], got["n_items"]) == (90, 41)
+    assert (got["n_pairs"], got["n_repeats"]) == (len({r[:2] for r in rows}), len(rows) - len(set(rows)))

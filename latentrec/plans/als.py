@@ -10,7 +10,8 @@ The ratings are dealt into blocks of users once and cached (see
 needs it and gets back the block's share of the item's sums; the ratings never move again.
 
 The items' vectors are cut from their lineage by a reliable checkpoint after every iteration (see
-:mod:`latentrec.plans.lineage`), keeping plans and recovery bounded across iterations.
+:mod:`latentrec.plans.lineage`), keeping plans and recovery bounded across iterations. On large tables
+the shuffle files of an iteration are deleted before the next one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from latentrec.plans.lineage import Materializer
 
 # Rows of a block of users. A task holds them, the vectors of their items and its share of the items' sums.
 USER_BLOCK_ROWS = 5_000_000
+# Rows from which the shuffle files of an iteration are deleted before the next one.
+SWEEP_ROWS = 1_000_000
 
 
 @dataclass
@@ -152,6 +155,8 @@ def train_together(
             items = half_step(it, "item", layout.next_items, items)
         if on_half_step:
             on_half_step(it, "item", users, items)
+        if layout.blocks["user"].n_rows >= SWEEP_ROWS:
+            materialize.sweep()
     if users is None:
         users = half_step(iterations, "user", solve_users, items)
     # Release the cached inputs and intermediate vectors; the returned tables are either

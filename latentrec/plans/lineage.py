@@ -11,6 +11,8 @@ When no checkpoint folder is configured every result is persisted and materialis
 
 from __future__ import annotations
 
+import gc
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,12 @@ class Materializer:
         self._persisted.append(df)
         return df
 
+    def sweep(self) -> None:
+        """Let Spark delete the shuffle files of steps that nothing refers to any more. It does so once both
+        Python and the driver's JVM have collected their plans, which may be long after the last step."""
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
     def release(self, keep: tuple[DataFrame, ...] = ()) -> None:
         keep_ids = {id(k) for k in keep}
         for df in self._persisted + self._since_cut + self._before_cut:

@@ -4,13 +4,15 @@ training plan does not grow with the iteration count."""
 
 from __future__ import annotations
 
+import gc
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from latentrec.operators import profile
 from latentrec.operators.factors import init_factors
-from latentrec.plans import saved_model
+from latentrec.plans import als, saved_model
 from latentrec.plans.als import RatingLayout, train_als
 from latentrec.plans.lineage import Materializer
 from latentrec.sources.tables import read_ratings_table
@@ -63,3 +65,28 @@ def test_profile_counts_repeats_in_partitions_of_bounded_size(spark, monkeypatch
     got = found.first()
     assert (got["n_users"], got["n_items"]) == (90, 41)
     assert (got["n_pairs"], got["n_repeats"]) == (len({r[:2] for r in rows}), len(rows) - len(set(rows)))
+
+
+def test_shuffle_files_do_not_pile_up_over_iterations(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(als, "SWEEP_ROWS", 1, raising=False)
+    ratings = read_ratings_table(spark, os.path.join(data_dir, "sf0.001"))
+    files, seen = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(), []
+
+    def shuffles() -> set[str]:
+        names = files.getAllFiles().mkString("\n").split("\n")
+        return {n for n in names if os.path.basename(n).startswith("shuffle_") and n.endswith(".data")}
+
+    def after(it, side, users, items):
+        if side == "item":
+            time.sleep(0.5)  # files are deleted in the background
+            seen.append(shuffles())
+
+    # Without Python's own collection, which may come at any time, plans stay until training drops them.
+    gc.disable()
+    try:
+        train_als(ratings, 3, 0.1, 5, on_half_step=after)
+    finally:
+        gc.enable()
+    # The files of each iteration are gone when the next but one ends.
+    for before, own, later in zip(seen, seen[1:], seen[3:]):
+        assert own - before and not (own - before) & later

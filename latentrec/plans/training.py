@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from latentrec.functions.columns import SPLIT_NAMES, split_col, time_bucket_col, valid_rating_row
 from latentrec.operators import scoring
 from latentrec.operators.catalog import top_k_items
-from latentrec.operators.prepare import max_user_id, nested_slices
+from latentrec.operators.prepare import nested_slices
 from latentrec.plans.als import ALSModel, RatingLayout, own_entities, train_als, train_each, train_together, training_objective
 from latentrec.plans.lineage import Materializer
 from latentrec.sources.sinks import fresh_output_path, write_table
@@ -356,24 +356,14 @@ def train_als_restartable(spark: SparkSession, folder: str, state: str | None =
 
 def slice_scaling_fit(spark: SparkSession, folder: str, n_slices: int = 5) -> DataFrame:
     """Train the default model on each cumulative user-range slice; report its size and
-    training error."""
-    ratings = read_ratings_table(spark, folder)
-    max_user = max_user_id(ratings)
-    rows = []
-    for i in range(1, n_slices + 1):
-        if max_user is None:
-            rows.append((i, 0, None))
-            continue
-        # Slice i holds users up to max_user * i / n, computed in doubles, bound inclusive.
-        bound = F.lit(float(max_user)) * F.lit(float(i)) / F.lit(float(n_slices))
-        part = ratings.where(F.col("user_id").cast("double") <= bound)
-        n_rows = part.count()
-        if n_rows == 0:
-            rows.append((i, 0, None))
-            continue
-        res = fit_and_evaluate_frame(part).first()
-        rows.append((i, n_rows, res["mse"]))
-    return spark.createDataFrame(rows, "slice int, n_rows bigint, mse double")
+    training error. All slices are trained in one run."""
+    rows = own_entities(nested_slices(read_ratings_table(spark, folder), n_slices), "slice")
+    errors = {}
+    if not rows.isEmpty():
+        scored = model_predictions(train_each(rows, RANK, REG, ITERATIONS, SEED), rows)
+        errors = {r["slice"]: r for r in scoring.error_by(scored, "slice").collect()}
+    report = [(i, errors[i]["n_rows"], errors[i]["mse"]) if i in errors else (i, 0, None) for i in range(1, n_slices + 1)]
+    return spark.createDataFrame(report, "slice int, n_rows bigint, mse double")
 
 
 def slice_holdout_scaling(spark: SparkSession, folder: str, n_slices: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from latentrec.operators import scoring
-from latentrec.plans import line_ingest, training
+from latentrec.plans import als, line_ingest, training
 from latentrec.plans.als import train_als
 from latentrec.sources import versions
 from latentrec.sources.tables import read_factors, read_ratings_table
@@ -126,6 +126,13 @@ def test_exported_predictions_and_slices_have_the_training_error(spark, data_dir
     assert slices[1]["n_rows"] == half.count() and slices[1]["mse"] == pytest.approx(training.fit_and_evaluate_frame(half).first()["mse"], rel=1e-6)
 
 
+def test_all_user_range_slices_are_trained_in_one_run(spark, data_dir, monkeypatch):
+    runs, train = [], als.train_together
+    monkeypatch.setattr(als, "train_together", lambda *args, **more: runs.append(1) or train(*args, **more))
+    slices = training.slice_scaling_fit(spark, os.path.join(data_dir, "sf0.001"), 3).collect()
+    assert [r["slice"] for r in slices] == [1, 2, 3] and len(runs) == 1
+
+
 def test_written_slices_are_trained_alone(spark, ratings_files, scratch_dir):
     folder, rows = ratings_files
     every, out = rows["a.csv"] + rows["b.dat"], os.path.join(scratch_dir, "s")

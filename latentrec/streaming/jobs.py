@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from latentrec.functions.columns import dot, split_col, time_bucket_col, valid_rating_row
+from latentrec.functions.columns import split_col, time_bucket_col, valid_rating_row
+from latentrec.operators import scoring
 from latentrec.operators.catalog import top_k_items
 from latentrec.operators.factors import normal_equation_sums, solve_from_sums, spread_features
 from latentrec.operators.joins import fits_broadcast
@@ -151,21 +152,28 @@ def stream_running_id_bounds(spark: SparkSession, folder: str, output: str | Non
 
 def stream_score_arriving_ratings(spark: SparkSession, folder: str, output: str | None = None,
                                   max_files: int | None = None) -> DataFrame:
-    """Score arriving ratings with the saved model; running n_scored, n_dropped and error."""
+    """Score arriving ratings with the saved model; running n_scored, n_dropped and error.
+
+    Each micro-batch's sums are written under ``batch=<id>``, which a replay after a restart overwrites; the
+    running error adds them up."""
     out = _paths(spark, "stream_score", output)
-    users = read_factors(spark, folder, "user").select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
-    items = read_factors(spark, folder, "item").select(F.col("id").alias("item_id"), F.col("features").alias("_p"))
-    rank = _rank_of(items, "_p")
-    scored = _with_vectors(ratings_stream(spark, folder, max_files), users, "user_id", rank, "left")
-    scored = _with_vectors(scored, items, "item_id", rank, "left").withColumn("prediction", dot("_u", "_p"))
-    agg = scored.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("prediction").alias("n_scored"),
-        F.sum(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("sse"),
+    saved = {side: read_factors(spark, folder, side) for side in ("user", "item")}
+    n_users, n_items, rank = saved["user"].count(), saved["item"].count(), _rank_of(saved["item"], "features")
+    sums_path = os.path.join(out, "error")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        users, items = (read_factors(batch.sparkSession, folder, side) for side in ("user", "item"))
+        scored = scoring.predict(batch, users, items, "left", n_users, n_items, rank)
+        sums = scored.agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count("prediction").alias("n_scored"), F.sum(scoring.squared_error()).alias("sse")
+        )
+        sums.write.mode("overwrite").parquet(os.path.join(sums_path, f"batch={batch_id}"))
+
+    _run(ratings_stream(spark, folder, max_files).writeStream.foreachBatch(write), os.path.join(out, "_checkpoint"))
+    schema = "n_rows bigint, n_scored bigint, sse double, batch bigint"
+    e = read_written(spark, sums_path, schema, given=schema).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum("n_scored"), F.lit(0)).alias("n_scored"), F.sum("sse").alias("sse")
     )
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_complete_snapshot_writer(os.path.join(out, "error"))),
-         os.path.join(out, "_checkpoint"))
-    e = spark.read.parquet(os.path.join(out, "error"))
     mse = F.when(F.col("n_scored") > 0, F.col("sse") / F.col("n_scored"))
     return e.select(
         F.col("n_scored").cast("bigint"),

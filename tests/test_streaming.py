@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 
+from latentrec.operators import joins, scoring
 from latentrec.plans import line_ingest, ratings_reports, saved_model
 from latentrec.streaming import jobs as S
 from latentrec.sources.tables import read_factors, read_ratings_table, read_target_users, valid_ratings
@@ -64,6 +65,25 @@ def test_score_equals_batch_error(spark, folder, scratch_dir):
     assert got["mse"] == pytest.approx(want["mse"], rel=1e-9)
 
 
+def test_running_error_with_large_vector_tables(spark, folder, scratch_dir, monkeypatch):
+    # Several batches, and vector tables that are too large to broadcast.
+    staged = os.path.join(scratch_dir, "in")
+    for table in ("ratings", "user_factors", "item_factors"):
+        spark.read.parquet(os.path.join(folder, f"{table}.parquet")).repartition(3).write.parquet(os.path.join(staged, f"{table}.parquet"))
+    want = saved_model.mean_squared_error(spark, folder).first()
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_BYTES", 0)
+    shipped = []
+    in_blocks = scoring._scored_in_blocks
+    monkeypatch.setattr(scoring, "_scored_in_blocks", lambda *given: shipped.append(1) or in_blocks(*given))
+    out = os.path.join(scratch_dir, "e")
+    for _ in range(2):  # a rerun finds nothing new and counts nothing twice
+        got = S.stream_score_arriving_ratings(spark, staged, out, max_files=1).first()
+        assert (got["n_scored"], got["n_dropped"]) == (want["n_scored"], want["n_dropped"])
+        assert got["mse"] == pytest.approx(want["mse"], rel=1e-9)
+    # Each batch ships a vector once to a block, and never next to every row or in spare copies.
+    assert len(shipped) == 3
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark, folder, scratch_dir):
     # Re-stage the raw lines as several files so the stream sees several batches.
     staged = os.path.join(scratch_dir, "in")

@@ -16,7 +16,7 @@ the shuffle files of an iteration are deleted before the next one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -117,11 +117,13 @@ def train_together(
     start_iteration: int = 1,
     layout: RatingLayout | None = None,
     costs: list[dict] | None = None,
+    hook_iterations: Collection[int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Train a model for each (rank, reg) of ``settings`` in the same passes over the ratings.
 
     Returns the users' and the items' ``(id, features)``, with the models' vectors in a row; each
-    is what training the model alone gives. The other parameters are those of ``train_als``.
+    is what training the model alone gives. ``on_half_step`` is called in the ``hook_iterations``, by
+    default in all. The other parameters are those of ``train_als``.
     """
     for rank, reg in settings:
         check_params(rank, reg, iterations)
@@ -144,16 +146,17 @@ def train_together(
     solve_users = partial(layout.half_step, "user")
     users = None
     for it in range(start_iteration, iterations + 1):
+        hooked = on_half_step and (hook_iterations is None or it in hook_iterations)
         # The users' vectors are written out only where someone reads them.
-        if it == iterations or on_half_step or costs is not None or layout.blocks["user"].has_spread:
+        if it == iterations or hooked or costs is not None or layout.blocks["user"].has_spread:
             users = half_step(it, "user", solve_users, items)
-        if on_half_step:
+        if hooked:
             on_half_step(it, "user", users, items)
         if layout.blocks["user"].has_spread:
             items = half_step(it, "item", partial(layout.half_step, "item"), users)
         else:
             items = half_step(it, "item", layout.next_items, items)
-        if on_half_step:
+        if hooked:
             on_half_step(it, "item", users, items)
         if layout.blocks["user"].n_rows >= SWEEP_ROWS:
             materialize.sweep()

@@ -154,13 +154,13 @@ def grid_errors(train: DataFrame, held_out: DataFrame, ranks: tuple[int, ...], r
     scores, vectors = {}, {}
 
     def after(it, side, users, items):
-        if side == "item" and it in iteration_counts:
+        if side == "item":
             n = layout.n_entities
             # Read again once the run has gone on, so written out; the last ones are already.
             vectors[it] = tuple(v if it == max(iteration_counts) else v.checkpoint() if keep.reliable else keep.persist(v) for v in (users, items))
             scores[it] = errors_side_by_side(held_out, *vectors[it], [r for r, _ in settings], n["user"], n["item"])
 
-    train_together(train, settings, max(iteration_counts), SEED, on_half_step=after, layout=layout)
+    train_together(train, settings, max(iteration_counts), SEED, on_half_step=after, layout=layout, hook_iterations=iteration_counts)
     keep.release(keep=tuple(v for pair in vectors.values() for v in pair))
     return [(*s, it, *scores[it][i]) for i, s in enumerate(settings) for it in iteration_counts], vectors
 

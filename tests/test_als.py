@@ -257,6 +257,15 @@ def test_grid_errors_equal_separate_runs(spark, data_dir):
     assert [r["is_best"] for r in grid].index(True) == int(np.argmin([r["mse"] for r in grid]))
 
 
+def test_grid_solves_users_apart_only_where_models_are_scored(spark, monkeypatch):
+    rows = spark.createDataFrame([(u, p, float(1 + (u * p) % 5)) for u in range(12) for p in range(3)], "user_id long, item_id long, rating double")
+    solved, half_step = [], RatingLayout.half_step
+    monkeypatch.setattr(RatingLayout, "half_step", lambda self, side, *rest: solved.append(side) or half_step(self, side, *rest))
+    results, vectors = training.grid_errors(rows, rows, (2,), (0.1,), (2, 4))
+    assert solved == ["user", "user"]
+    assert [r[2:4] for r in results] == [(2, 36), (4, 36)] and sorted(vectors) == [2, 4]
+
+
 def test_costs_counted_while_training_equal_plain_counts(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     ratings = read_ratings_table(spark, folder).toPandas()
